@@ -12,7 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlake.operators import models
+from rxlake.operators import approx, clusters, marts, models, profiles, quality, reports
+from rxlake.sources import hospital
 from rxlake.plans.warehouse import Warehouse
 from rxlake.session import new_run_folder, read_table
 
@@ -87,3 +88,184 @@ def mart_top_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_brand_generic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_mart(spark, data_dir, "mart_brand_generic_summary")
+
+
+# ------------------------------------------------------ profiles and checks
+
+
+def raw_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.raw_row_count(raw_input(spark, data_dir))
+
+
+def raw_year_count(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    return profiles.raw_year_count(raw_input(spark, data_dir), year)
+
+
+def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.raw_profile(raw_input(spark, data_dir))
+
+
+def raw_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return profiles.raw_preview(raw_input(spark, data_dir), n)
+
+
+def top_brands_by_cost(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return profiles.top_brands_by_cost(raw_input(spark, data_dir), k)
+
+
+def null_profile_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.null_profile_raw(raw_input(spark, data_dir))
+
+
+def grain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.grain_violations(raw_input(spark, data_dir))
+
+
+def not_null_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The not-null checks over freshly built models."""
+    wh = attached_warehouse(spark, data_dir, "checks")
+    wh.materialize_marts()
+    built = {name: wh.model(name) for name, _ in quality.NOT_NULL_CHECKS}
+    return quality.not_null_suite(built)
+
+
+def cross_mart_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = attached_warehouse(spark, data_dir, "consistency")
+    built = wh.materialize_marts()
+    return quality.cross_mart_consistency(wh.model("fct_prescriptions"), built)
+
+
+# ------------------------------------------------------------------ reports
+
+
+def dim_prescriber(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.dim_prescriber(fact_input(spark, data_dir))
+
+
+def dim_drug(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.dim_drug(fact_input(spark, data_dir))
+
+
+def state_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.state_spend_ranking(marts.mart_drug_spend_by_state(fact_input(spark, data_dir)))
+
+
+def spend_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.spend_year_over_year(marts.mart_drug_spend_by_state(fact_input(spark, data_dir)))
+
+
+def high_cost_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.high_cost_regions(fact_input(spark, data_dir))
+
+
+def specialty_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.specialty_comparison(marts.mart_specialty_summary(fact_input(spark, data_dir)))
+
+
+def kpi_summary(spark: SparkSession, data_dir: str, years=None, states=None, specialties=None) -> DataFrame:
+    return reports.kpi_summary(fact_input(spark, data_dir), years, states, specialties)
+
+
+def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.drill_down(fact_input(spark, data_dir))
+
+
+def new_and_departed_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.new_and_departed_prescribers(fact_input(spark, data_dir))
+
+
+def top_generics_by_state(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return reports.top_generics_by_state(fact_input(spark, data_dir), k)
+
+
+def specialty_drug_mix(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return reports.specialty_drug_mix(fact_input(spark, data_dir), k)
+
+
+def prescriber_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.prescriber_attribute_changes(fact_input(spark, data_dir))
+
+
+def prescriber_ranking(spark: SparkSession, data_dir: str, measure: str = "spend", k: int = 10) -> DataFrame:
+    return reports.prescriber_ranking(fact_input(spark, data_dir), measure, k)
+
+
+def prescriber_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.prescriber_segments(fact_input(spark, data_dir))
+
+
+def prescriber_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.prescriber_year_over_year(fact_input(spark, data_dir))
+
+
+def brand_generic_cost_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.brand_generic_cost_split(marts.mart_brand_generic_summary(fact_input(spark, data_dir)))
+
+
+def generic_adoption_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.generic_adoption_trend(marts.mart_brand_generic_summary(fact_input(spark, data_dir)))
+
+
+def generic_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.generic_savings(marts.mart_brand_generic_summary(fact_input(spark, data_dir)))
+
+
+def drug_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.drug_cost_trend(fact_input(spark, data_dir))
+
+
+def approx_distinct_prescribers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_prescribers_by_state(fact_input(spark, data_dir))
+
+
+def approx_prescriber_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_prescriber_spend_quantiles(fact_input(spark, data_dir))
+
+
+def prescriber_peer_clusters(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    return clusters.prescriber_peer_clusters(fact_input(spark, data_dir), k)
+
+
+# ----------------------------------------------------------------- hospital
+
+
+def hospital_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, HOSPITAL_FEED_TABLE)
+
+
+def _hospital_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hospital.hospital_load(hospital_feed(spark, data_dir))
+
+
+def hospital_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the feed, quarantine rejected rows and store the hospital table."""
+    wh = new_warehouse(spark, "hospital")
+    feed = hospital_feed(spark, data_dir)
+    (hospital.hospital_rejects(feed).write.mode("overwrite")
+     .parquet(wh.quarantine_path("hospital_measure_rejects")))
+    return wh.store_table(hospital.hospital_load(feed), "hospital_measure", layer="raw")
+
+
+def hospital_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hospital.hospital_row_count(_hospital_table(spark, data_dir))
+
+
+def hospital_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hospital.hospital_profile(_hospital_table(spark, data_dir))
+
+
+def hospital_measures_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hospital.hospital_measures_by_state(_hospital_table(spark, data_dir))
+
+
+def hospital_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    return hospital.hospital_preview(_hospital_table(spark, data_dir), n)
+
+
+def hospital_quality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hospital.hospital_quality_kpis(_hospital_table(spark, data_dir))
+
+
+def state_health_overview(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    state_mart = marts.mart_drug_spend_by_state(fact_input(spark, data_dir))
+    return hospital.state_health_overview(state_mart, _hospital_table(spark, data_dir), year)
