@@ -13,7 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlake.operators import approx, clusters, marts, models, profiles, quality, reports
-from rxlake.sources import hospital
+from rxlake.operators import typed
+from rxlake.plans import ingest
+from rxlake.sources import hospital, lake, landing
 from rxlake.plans.warehouse import Warehouse
 from rxlake.session import new_run_folder, read_table
 
@@ -269,3 +271,119 @@ def hospital_quality_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_health_overview(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     state_mart = marts.mart_drug_spend_by_state(fact_input(spark, data_dir))
     return hospital.state_health_overview(state_mart, _hospital_table(spark, data_dir), year)
+
+
+# ---------------------------------------------------------------- ingestion
+
+
+def landing_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, LANDING_FILES_TABLE)
+
+
+def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, LANDING_LINES_TABLE)
+
+
+def seeded_warehouse(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
+    """A new warehouse whose raw table starts as a copy of the prescriber table."""
+    wh = new_warehouse(spark, name)
+    wh.load_raw(raw_input(spark, data_dir))
+    return wh
+
+
+def landing_inventory(spark: SparkSession, data_dir: str, years: list[int] | None = None) -> DataFrame:
+    return landing.landing_inventory(landing_listing(spark, data_dir), years)
+
+
+def header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.header_validation(landing_listing(spark, data_dir), landing_lines(spark, data_dir))
+
+
+def csv_dialect_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.csv_dialect_scan(landing_listing(spark, data_dir), landing_lines(spark, data_dir))
+
+
+def csv_year_scan(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    return landing.csv_year_scan(landing_listing(spark, data_dir), landing_lines(spark, data_dir), year)
+
+
+def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return typed.typed_load(csv_dialect_scan(spark, data_dir))
+
+
+def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected landing records, written to a quarantine table and read back."""
+    wh = new_warehouse(spark, "rejects")
+    return wh.store_table(typed.load_rejects(csv_dialect_scan(spark, data_dir)),
+                          "landing_rejects", layer="raw")
+
+
+def land_year_to_lake(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    wh = new_warehouse(spark, "lake")
+    root = ingest.lake_root(wh)
+    lake.land_year(csv_year_scan(spark, data_dir, year).drop("report_year"), root, year)
+    return lake.read_year(spark, root, year)
+
+
+def partition_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every landing year with CSV files, then register the lake's year
+    folders with the catalog; rows readable per year."""
+    wh = new_warehouse(spark, "recovery")
+    wh.create_namespaces()
+    files, lines = landing_listing(spark, data_dir), landing_lines(spark, data_dir)
+    for year in ingest.landing_years(files):
+        lake.land_year(landing.csv_year_scan(files, lines, year).drop("report_year"),
+                       ingest.lake_root(wh), year)
+    return lake.register_lake(spark, ingest.lake_table(wh), ingest.lake_root(wh))
+
+
+def raw_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the raw table, load it, create it again (a no-op) and report
+    the schema the catalog holds."""
+    wh = new_warehouse(spark, "create")
+    wh.create_raw_table()
+    wh.replace_years(raw_input(spark, data_dir))
+    wh.create_raw_table()
+    return wh.raw_schema()
+
+
+def ingest_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    wh = seeded_warehouse(spark, data_dir, "ingest")
+    return ingest.ingest_year(wh, landing_listing(spark, data_dir), landing_lines(spark, data_dir), year)
+
+
+def ingest_landing_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = seeded_warehouse(spark, data_dir, "zone")
+    return ingest.ingest_landing_zone(wh, landing_listing(spark, data_dir), landing_lines(spark, data_dir))
+
+
+def reload_year(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
+    wh = seeded_warehouse(spark, data_dir, "reload")
+    return ingest.reload_year(wh, landing_listing(spark, data_dir), landing_lines(spark, data_dir), year)
+
+
+def delete_year(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    wh = seeded_warehouse(spark, data_dir, "delete")
+    return ingest.delete_year(wh, year)
+
+
+def lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.lake_reconciliation(landing_listing(spark, data_dir), landing_lines(spark, data_dir),
+                                      raw_input(spark, data_dir))
+
+
+def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = new_warehouse(spark, "build")
+    wh.attach_raw(f"{data_dir.rstrip('/')}/{PRESCRIBER_TABLE}.parquet")
+    return ingest.build_models(wh)
+
+
+def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = seeded_warehouse(spark, data_dir, "refresh")
+    return ingest.refresh_end_to_end(wh, landing_listing(spark, data_dir), landing_lines(spark, data_dir))
+
+
+def revision_diff(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
+    files, lines = landing_listing(spark, data_dir), landing_lines(spark, data_dir)
+    new_rows = typed.typed_load(landing.csv_dialect_scan(files, lines, year))
+    return ingest.revision_diff(raw_input(spark, data_dir), new_rows, year)

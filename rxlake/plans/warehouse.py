@@ -134,7 +134,6 @@ class Warehouse:
         other years untouched.  Atomic per job: on failure no year changes."""
         (
             rows.select(*RAW_NAMES)
-            .repartition("report_year", "prscrbr_npi")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("report_year")
@@ -144,10 +143,10 @@ class Warehouse:
 
     def empty_year(self, year: int) -> None:
         """Remove every row of ``year`` and the partition itself."""
-        data = ", ".join(RAW_NAMES[1:])
+        nothing = ", ".join(f"CAST(NULL AS {t.upper()}) AS {n}" for n, t in RAW_COLUMNS[1:])
         self.spark.sql(
             f"INSERT OVERWRITE TABLE {self.raw_table} PARTITION (report_year={int(year)}) "
-            f"SELECT {data} FROM {self.raw_table} WHERE false"
+            f"SELECT {nothing} WHERE false"
         )
         self.spark.sql(
             f"ALTER TABLE {self.raw_table} DROP IF EXISTS PARTITION (report_year={int(year)})"

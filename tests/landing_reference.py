@@ -1,0 +1,49 @@
+"""Brute-force reading of landing files with Python's csv module, to test the
+distributed reader against."""
+
+from __future__ import annotations
+
+import csv
+import io
+import re
+from collections import defaultdict
+
+from rxlake.schemas import SOURCE_NAMES
+
+NULL_TOKENS = {"", "NULL", "null"}
+
+
+def files_text(con) -> dict[str, str]:
+    listed = {p for (p,) in con.execute("SELECT path FROM rx_landing_files").fetchall()}
+    lines = defaultdict(list)
+    for path, number, line in con.execute(
+        "SELECT file_path, line_number, line FROM rx_landing_lines ORDER BY file_path, line_number"
+    ).fetchall():
+        lines[path].append(line)
+    out = {}
+    for path in listed:
+        if not re.match(r"^landing/year=[0-9]+/", path) or not path.lower().endswith(".csv"):
+            continue
+        if path not in lines:
+            continue
+        text = [re.sub("\r$", "", x) for x in lines[path]]
+        text[0] = text[0].lstrip("﻿")
+        out[path] = "\n".join(text)
+    return out
+
+
+def parsed_records(con) -> list[tuple]:
+    rows = []
+    for path, text in files_text(con).items():
+        year = int(re.match(r"^landing/year=([0-9]+)/", path).group(1))
+        reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True)
+        for i, fields in enumerate(reader):
+            if i == 0:
+                continue
+            fields = (fields + [None] * 22)[:22]
+            fields = [None if f is None or f in NULL_TOKENS else f for f in fields]
+            rows.append((path, i, year, *fields))
+    return rows
+
+
+COLUMNS = ["file_path", "record_number", "report_year", *SOURCE_NAMES]
