@@ -296,3 +296,34 @@ def revision_diff(raw: DataFrame, new_rows: DataFrame, year: int) -> DataFrame:
         F.when(F.col("old_rows") > 0, F.col("old_cents") / 100.0).cast("double").alias("old_cost"),
         F.when(F.col("new_rows") > 0, F.col("new_cents") / 100.0).cast("double").alias("new_cost"),
     )
+
+
+# Reference SQL over ``rx_prescriber_drug`` for deleting 2023.
+DELETE_YEAR_SQL = """
+SELECT CAST(2023 AS INTEGER) AS report_year,
+       COUNT(*) FILTER (WHERE report_year = 2023) AS rows_deleted,
+       COUNT(*) FILTER (WHERE report_year <> 2023) AS rows_remaining
+FROM rx_prescriber_drug
+"""
+
+
+def _build_models_sql() -> str:
+    from rxlake.operators import marts, models
+
+    parts = [
+        ("stg_prescribers", "view", models.STG_PRESCRIBERS_SQL),
+        ("fct_prescriptions", "view", models.FCT_PRESCRIPTIONS_SQL),
+        ("dim_geography", "view", models.DIM_GEOGRAPHY_SQL),
+        ("dim_specialty", "view", models.DIM_SPECIALTY_SQL),
+        ("mart_drug_spend_by_state", "table", marts.MART_DRUG_SPEND_BY_STATE_SQL),
+        ("mart_specialty_summary", "table", marts.MART_SPECIALTY_SUMMARY_SQL),
+        ("mart_top_prescribers", "table", marts.MART_TOP_PRESCRIBERS_SQL),
+        ("mart_brand_generic_summary", "table", marts.MART_BRAND_GENERIC_SUMMARY_SQL),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS model, '{kind}' AS kind, COUNT(*) AS rows FROM ({sql})"
+        for name, kind, sql in parts
+    )
+
+
+BUILD_MODELS_SQL = _build_models_sql()

@@ -227,3 +227,11 @@ class Warehouse:
     def model(self, name: str) -> DataFrame:
         """A built model, read through the catalog."""
         return self.spark.table(self.model_name(name))
+
+
+# Reference SQL: the raw table's schema as created.
+RAW_TABLE_CREATE_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{n}' AS column_name, '{t}' AS data_type, "
+    f"TRUE AS nullable, {'TRUE' if n == 'report_year' else 'FALSE'} AS is_partition"
+    for i, (n, t) in enumerate(RAW_COLUMNS)
+)

@@ -144,8 +144,7 @@ def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = blocked.withColumn("lp", F.coalesce(F.sum("p").over(before), F.lit(0)) % 2)
-    # For either parity at the block's entry: records started so far in the
-    # block, and the last line that started one.
+    # For either parity at the block's entry: records started so far in the block.
     local = local.select(
         "*",
         F.sum((F.col("lp") == 0).cast("int")).over(upto).alias("c0"),
@@ -188,6 +187,21 @@ def parse_fields(text: Column) -> list[Column]:
     ]
 
 
+def records_from_lines(
+    lines: DataFrame, root: str = LANDING_ROOT, block_lines: int = DEFAULT_BLOCK_LINES
+) -> DataFrame:
+    """Data records of the CSV files whose lines are given: file_path,
+    record_number, report_year and the 22 fields as text."""
+    records = assemble_records(lines.select("file_path", "line_number", "line"), block_lines)
+    data = records.where((F.col("ordinal") > 1) & (F.col("text") != ""))
+    return data.select(
+        "file_path",
+        (F.col("ordinal") - 1).cast("bigint").alias("record_number"),
+        folder_year(F.col("file_path"), root).alias("report_year"),
+        *parse_fields(F.col("text")),
+    )
+
+
 def csv_dialect_scan(
     files: DataFrame,
     lines: DataFrame,
@@ -197,19 +211,12 @@ def csv_dialect_scan(
 ) -> DataFrame:
     """Every data record of the listed CSV files (of one year, if given):
     file_path, record_number, report_year and the 22 fields as text."""
-    listed = csv_files(files, root, year).select("file_path", "report_year")
+    listed = csv_files(files, root, year).select("file_path")
     mine = lines
     if year is not None:
         mine = mine.where(F.col("file_path").startswith(f"{root.rstrip('/')}/year={int(year)}/"))
-    mine = mine.join(listed.select("file_path"), "file_path", "left_semi")
-    records = assemble_records(mine.select("file_path", "line_number", "line"), block_lines)
-    data = records.where((F.col("ordinal") > 1) & (F.col("text") != ""))
-    return data.select(
-        "file_path",
-        (F.col("ordinal") - 1).cast("bigint").alias("record_number"),
-        folder_year(F.col("file_path"), root).alias("report_year"),
-        *parse_fields(F.col("text")),
-    )
+    mine = mine.join(listed, "file_path", "left_semi")
+    return records_from_lines(mine, root, block_lines)
 
 
 def csv_year_scan(
@@ -222,3 +229,33 @@ def csv_year_scan(
     """One year's records as the 23 untyped columns the lake stores."""
     scanned = csv_dialect_scan(files, lines, year, root, block_lines)
     return scanned.select(F.lit(int(year)).cast("int").alias("report_year"), *SOURCE_NAMES)
+
+
+# Reference SQL over ``rx_landing_files`` and ``rx_landing_lines``.
+LANDING_INVENTORY_SQL = """
+WITH years AS (SELECT range AS year FROM range(2019, 2025)),
+listed AS (
+  SELECT CAST(regexp_extract(path, '^landing/year=([0-9]+)/', 1) AS INTEGER) AS year, path, size_bytes
+  FROM rx_landing_files WHERE regexp_matches(path, '^landing/year=[0-9]+/'))
+SELECT CAST(y.year AS INTEGER) AS year, l.path, CAST(l.size_bytes AS BIGINT) AS size_bytes,
+       l.size_bytes / 1073741824.0 AS size_gib,
+       CASE WHEN l.path IS NULL THEN 'missing'
+            WHEN lower(l.path) LIKE '%.csv' AND l.size_bytes > 0 THEN 'ok'
+            WHEN lower(l.path) LIKE '%.csv' THEN 'empty' ELSE 'not_csv' END AS status
+FROM years y LEFT JOIN listed l ON l.year = y.year
+"""
+
+HEADER_VALIDATION_SQL = f"""
+WITH csv AS (
+  SELECT path FROM rx_landing_files
+  WHERE regexp_matches(path, '^landing/year=[0-9]+/') AND lower(path) LIKE '%.csv'),
+heads AS (
+  SELECT file_path, string_split(regexp_replace(regexp_replace(line, '^\\x{{FEFF}}', ''), '\\r$', ''), ',') AS fields
+  FROM rx_landing_lines WHERE line_number = 1),
+extent AS (SELECT file_path, COUNT(*) AS n FROM rx_landing_lines GROUP BY file_path)
+SELECT h.file_path, CAST(regexp_extract(h.file_path, '^landing/year=([0-9]+)/', 1) AS INTEGER) AS report_year,
+       CAST(len(h.fields) AS INTEGER) AS header_fields,
+       list_transform(h.fields, lambda x: lower(x)) = {[n for n in SOURCE_NAMES]} AS header_ok,
+       e.n = 1 AS header_only
+FROM heads h JOIN csv c ON c.path = h.file_path JOIN extent e ON e.file_path = h.file_path
+"""
