@@ -86,20 +86,15 @@ def ingest_year(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int,
     rows_read = lake.land_year(records.select(*SOURCE_NAMES), lake_root(wh), year)
     lake.register_lake(wh.spark, lake_table(wh), lake_root(wh))
 
-    checked = typed.with_types(records)
     rejected_seen = Observation(f"rejected_{year}")
     (
-        checked.where(F.size("failing_columns") > 0)
-        .select("file_path", "record_number", "report_year", "failing_columns",
-                "raw_tot_clms", "raw_tot_drug_cst")
+        typed.load_rejects(records)
         .observe(rejected_seen, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_year").parquet(wh.quarantine_path("landing_rejects"))
     )
     loaded_seen = Observation(f"loaded_{year}")
-    good = checked.where(F.size("failing_columns") == 0).select(*RAW_NAMES).observe(
-        loaded_seen, F.count(F.lit(1)).alias("rows")
-    )
+    good = typed.typed_load(records).observe(loaded_seen, F.count(F.lit(1)).alias("rows"))
     wh.replace_years(good)
     rows_loaded = int(loaded_seen.get.get("rows", 0))
     if rows_loaded == 0:

@@ -307,14 +307,28 @@ def csv_year_scan(spark: SparkSession, data_dir: str, year: int = 2024) -> DataF
     return landing.csv_year_scan(landing_listing(spark, data_dir), landing_lines(spark, data_dir), year)
 
 
+def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a new folder under the shared root and read
+    it back: cuts the lineage before work that reads it repeatedly."""
+    path = new_run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def staged_records(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
+    """Parsed landing records (of one year, if given), staged as Parquet."""
+    files, lines = landing_listing(spark, data_dir), landing_lines(spark, data_dir)
+    return staged(spark, landing.csv_dialect_scan(files, lines, year), "landing-records")
+
+
 def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return typed.typed_load(csv_dialect_scan(spark, data_dir))
+    return typed.typed_load(staged_records(spark, data_dir))
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected landing records, written to a quarantine table and read back."""
     wh = new_warehouse(spark, "rejects")
-    return wh.store_table(typed.load_rejects(csv_dialect_scan(spark, data_dir)),
+    return wh.store_table(typed.load_rejects(staged_records(spark, data_dir)),
                           "landing_rejects", layer="raw")
 
 
@@ -384,6 +398,5 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revision_diff(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
-    files, lines = landing_listing(spark, data_dir), landing_lines(spark, data_dir)
-    new_rows = typed.typed_load(landing.csv_dialect_scan(files, lines, year))
+    new_rows = typed.typed_load(staged_records(spark, data_dir, year))
     return ingest.revision_diff(raw_input(spark, data_dir), new_rows, year)

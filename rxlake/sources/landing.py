@@ -37,7 +37,7 @@ from rxlake.schemas import SOURCE_NAMES, SOURCE_TEXT_SCHEMA
 
 LANDING_ROOT = "landing"
 NULL_TOKENS = ["", "NULL", "null"]
-DEFAULT_BLOCK_LINES = 1 << 20
+DEFAULT_BLOCK_LINES = 1 << 16
 EXPECTED_YEARS = list(range(2019, 2025))
 CSV_OPTIONS = {
     "sep": ",",

@@ -86,21 +86,19 @@ class LandingLoader:
             seen.where(F.col("load_batch") < batch_id).select("file_path"), "file_path", "left_anti"
         )
         records = landing.records_from_lines(fresh, self.root, self.block_lines)
-        checked = typed.with_types(records).withColumn("load_batch", F.lit(batch_id).cast("bigint"))
-        # Stage the checked batch once; the three writes below read it back.
+        # Stage the parsed batch once; the writes below read it back.
         staged_path = f"{self.out}/staging/load_batch={batch_id}"
-        checked.drop("load_batch").write.mode("overwrite").parquet(staged_path)
-        staged = spark.read.parquet(staged_path).withColumn("load_batch", F.lit(batch_id).cast("bigint"))
+        records.write.mode("overwrite").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+        batch_col = F.lit(batch_id).cast("bigint").alias("load_batch")
         (
-            staged.where(F.size("failing_columns") == 0)
-            .select("file_path", "record_number", *RAW_NAMES[1:], "report_year", "load_batch")
+            typed.typed_load(staged, keep=("file_path", "record_number"))
+            .select("file_path", "record_number", *RAW_NAMES[1:], "report_year", batch_col)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("report_year", "load_batch").parquet(f"{self.out}/table")
         )
         (
-            staged.where(F.size("failing_columns") > 0)
-            .select("file_path", "record_number", "report_year", "failing_columns",
-                    "raw_tot_clms", "raw_tot_drug_cst", "load_batch")
+            typed.load_rejects(staged).select("*", batch_col)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_batch").parquet(f"{self.out}/quarantine")
         )
