@@ -108,7 +108,8 @@ def ingest_year(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int,
 
 def landing_years(files: DataFrame) -> list[int]:
     """Years with at least one listed CSV file."""
-    return sorted(r["report_year"] for r in landing.csv_files(files).select("report_year").distinct().collect())
+    years = landing.csv_files(files).where(F.col("report_year").isNotNull()).select("report_year")
+    return sorted(r["report_year"] for r in years.distinct().collect())
 
 
 def listing_fingerprint(files: DataFrame) -> str:
@@ -188,13 +189,16 @@ def delete_year(wh: Warehouse, year: int) -> DataFrame:
 def lake_reconciliation(files: DataFrame, lines: DataFrame, raw: DataFrame,
                         block_lines: int = landing.DEFAULT_BLOCK_LINES) -> DataFrame:
     """Per year: landing files and records against table rows, and bad headers."""
-    headers = landing.header_validation(files, lines).groupBy("report_year").agg(
+    headers = landing.header_validation(files, lines).where(F.col("report_year").isNotNull()).groupBy(
+        "report_year").agg(
         F.count(F.lit(1)).alias("landing_files"),
         F.count_if(~F.col("header_ok")).alias("bad_headers"),
     )
-    records = landing.csv_dialect_scan(files, lines, block_lines=block_lines).groupBy(
-        "report_year").agg(F.count(F.lit(1)).alias("landing_records"))
-    listed_years = landing.csv_files(files).select("report_year").distinct()
+    records = landing.csv_dialect_scan(files, lines, block_lines=block_lines).where(
+        F.col("report_year").isNotNull()).groupBy("report_year").agg(
+        F.count(F.lit(1)).alias("landing_records"))
+    listed_years = landing.csv_files(files).where(F.col("report_year").isNotNull()).select(
+        "report_year").distinct()
     table = raw.groupBy("report_year").agg(F.count(F.lit(1)).alias("table_rows"))
     years = listed_years.unionByName(table.select("report_year")).distinct()
     out = years.join(headers, "report_year", "left").join(records, "report_year", "left").join(

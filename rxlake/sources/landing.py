@@ -65,12 +65,13 @@ def is_csv_name(path: Column) -> Column:
 
 
 def csv_files(files: DataFrame, root: str = LANDING_ROOT, year: int | None = None) -> DataFrame:
-    """Listed CSV files inside year folders: path, year, size_bytes."""
+    """Listed CSV files: file_path, report_year (from a ``year=YYYY`` folder,
+    null outside one) and size_bytes.  With ``year``, only that year's folder."""
     listed = files.select(
         F.col("path").alias("file_path"),
         folder_year(F.col("path"), root).alias("report_year"),
         "size_bytes",
-    ).where(F.col("report_year").isNotNull() & is_csv_name(F.col("file_path")))
+    ).where(is_csv_name(F.col("file_path")))
     if year is not None:
         listed = listed.where(F.col("report_year") == F.lit(int(year)))
     return listed
@@ -246,14 +247,12 @@ FROM years y LEFT JOIN listed l ON l.year = y.year
 """
 
 HEADER_VALIDATION_SQL = f"""
-WITH csv AS (
-  SELECT path FROM rx_landing_files
-  WHERE regexp_matches(path, '^landing/year=[0-9]+/') AND lower(path) LIKE '%.csv'),
+WITH csv AS (SELECT path FROM rx_landing_files WHERE lower(path) LIKE '%.csv'),
 heads AS (
   SELECT file_path, string_split(regexp_replace(regexp_replace(line, '^\\x{{FEFF}}', ''), '\\r$', ''), ',') AS fields
   FROM rx_landing_lines WHERE line_number = 1),
 extent AS (SELECT file_path, COUNT(*) AS n FROM rx_landing_lines GROUP BY file_path)
-SELECT h.file_path, CAST(regexp_extract(h.file_path, '^landing/year=([0-9]+)/', 1) AS INTEGER) AS report_year,
+SELECT h.file_path, TRY_CAST(NULLIF(regexp_extract(h.file_path, '^landing/year=([0-9]+)/', 1), '') AS INTEGER) AS report_year,
        CAST(len(h.fields) AS INTEGER) AS header_fields,
        list_transform(h.fields, lambda x: lower(x)) = {[n for n in SOURCE_NAMES]} AS header_ok,
        e.n = 1 AS header_only

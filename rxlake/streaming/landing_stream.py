@@ -77,10 +77,8 @@ class LandingLoader:
         spark = batch.sparkSession
         if self._done(spark, batch_id):
             return
-        csv_lines = batch.where(
-            landing.folder_year(F.col("file_path"), self.root).isNotNull()
-            & landing.is_csv_name(F.col("file_path"))
-        ).dropDuplicates(["file_path", "line_number"])
+        csv_lines = batch.where(landing.is_csv_name(F.col("file_path"))).dropDuplicates(
+            ["file_path", "line_number"])
         seen = spark.read.schema("file_path string, load_batch bigint").parquet(f"{self.out}/files")
         fresh = csv_lines.join(
             seen.where(F.col("load_batch") < batch_id).select("file_path"), "file_path", "left_anti"

@@ -22,7 +22,7 @@ def files_text(con) -> dict[str, str]:
         lines[path].append(line)
     out = {}
     for path in listed:
-        if not re.match(r"^landing/year=[0-9]+/", path) or not path.lower().endswith(".csv"):
+        if not path.lower().endswith(".csv"):
             continue
         if path not in lines:
             continue
@@ -35,7 +35,8 @@ def files_text(con) -> dict[str, str]:
 def parsed_records(con) -> list[tuple]:
     rows = []
     for path, text in files_text(con).items():
-        year = int(re.match(r"^landing/year=([0-9]+)/", path).group(1))
+        m = re.match(r"^landing/year=([0-9]+)/", path)
+        year = int(m.group(1)) if m else None
         reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True)
         for i, fields in enumerate(reader):
             if i == 0:

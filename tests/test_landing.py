@@ -194,3 +194,20 @@ def test_revision_diff(spark, odd):
                        a and (a[2] / 100 if a[2] is not None else None),
                        b and (b[2] / 100 if b[2] is not None else None))
     assert normalise(got.items()) == normalise(expected.items())
+
+
+def test_csv_outside_year_folders_is_scanned_without_a_year(spark):
+    # Made-up listing and lines for the test.
+    header = ",".join(n.upper() for n in SOURCE_NAMES)
+    lines = spark.createDataFrame(
+        [("landing/misc/extra.CSV", 1, header), ("landing/misc/extra.CSV", 2, "9,A,B,C,TX"),
+         ("landing/year=2021/notes.txt", 1, "hello")],
+        "file_path string, line_number bigint, line string")
+    files = spark.createDataFrame(
+        [("landing/misc/extra.CSV", 40), ("landing/year=2021/notes.txt", 5)], "path string, size_bytes bigint")
+    heads = landing.header_validation(files, lines).collect()
+    assert [(h["file_path"], h["report_year"], h["header_ok"]) for h in heads] == \
+        [("landing/misc/extra.CSV", None, True)]
+    recs = landing.csv_dialect_scan(files, lines).collect()
+    assert len(recs) == 1 and recs[0]["report_year"] is None and recs[0]["prscrbr_state_abrvtn"] == "TX"
+    assert ingest.landing_years(files) == []
