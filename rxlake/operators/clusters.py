@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.functions.measures import money_sum, ratio
+from rxlake.session import stage_parquet
 
 FEATURES = ["log_spend", "log_claims", "log_cost_per_claim", "generic_claim_share", "log_drugs"]
 
@@ -54,8 +55,11 @@ def fit_peer_clusters(profiles: DataFrame, k: int = 8, seed: int = 7) -> Pipelin
 
 
 def prescriber_peer_clusters(fct: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
-    """Each prescriber-year with its profile and peer cluster number."""
-    profiles = prescriber_profiles(fct)
+    """Each prescriber-year with its profile and peer cluster number.
+
+    k-means reads its input once per iteration, so the profiles are written
+    to the shared folder first instead of being re-aggregated every pass."""
+    profiles = stage_parquet(prescriber_profiles(fct), "peer-profiles")
     model = fit_peer_clusters(profiles, k, seed)
     return model.transform(profiles).select(
         "prscrbr_npi", "report_year", "spend", "claims", "cost_per_claim",

@@ -17,7 +17,7 @@ from rxlake.operators import typed
 from rxlake.plans import ingest
 from rxlake.sources import hospital, lake, landing
 from rxlake.plans.warehouse import Warehouse
-from rxlake.session import new_run_folder, read_table
+from rxlake.session import new_run_folder, read_table, stage_parquet
 
 PRESCRIBER_TABLE = "rx_prescriber_drug"
 LANDING_FILES_TABLE = "rx_landing_files"
@@ -307,18 +307,10 @@ def csv_year_scan(spark: SparkSession, data_dir: str, year: int = 2024) -> DataF
     return landing.csv_year_scan(landing_listing(spark, data_dir), landing_lines(spark, data_dir), year)
 
 
-def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet in a new folder under the shared root and read
-    it back: cuts the lineage before work that reads it repeatedly."""
-    path = new_run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def staged_records(spark: SparkSession, data_dir: str, year: int | None = None) -> DataFrame:
     """Parsed landing records (of one year, if given), staged as Parquet."""
     files, lines = landing_listing(spark, data_dir), landing_lines(spark, data_dir)
-    return staged(spark, landing.csv_dialect_scan(files, lines, year), "landing-records")
+    return stage_parquet(landing.csv_dialect_scan(files, lines, year), "landing-records")
 
 
 def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,3 +41,13 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from ``folder`` (``name.parquet``)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def stage_parquet(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a new folder under the shared root and read
+    it back.  Cuts the lineage before work that reads the rows many times;
+    unlike a cache, the written copy survives the loss of executors."""
+    spark = df.sparkSession
+    path = new_run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
