@@ -133,3 +133,26 @@ DIM_SPECIALTY_SQL = f"""
 SELECT specialty, {taxonomy.specialty_group_sql('specialty')} AS specialty_group
 FROM (SELECT DISTINCT COALESCE(prscrbr_type, 'Unknown') AS specialty FROM rx_prescriber_drug)
 """
+
+
+def join_geography(fct: DataFrame, geography: DataFrame) -> DataFrame:
+    """The fact with state_name and region from the geography dimension.
+
+    A left join on the state code: a NULL or unknown code keeps its row with
+    NULL attributes.  The dimension holds one row per distinct code; adaptive
+    execution broadcasts it when its measured size allows."""
+    geo = geography.select(
+        F.col("state_code").alias("_geo_code"), "state_name", "region"
+    )
+    return fct.join(geo, fct["prscrbr_state_abrvtn"] == geo["_geo_code"], "left").drop("_geo_code")
+
+
+def join_specialty(fct: DataFrame, specialty: DataFrame) -> DataFrame:
+    """The fact with specialty_group from the specialty dimension."""
+    spec = specialty.select(F.col("specialty").alias("_spec"), "specialty_group")
+    return fct.join(spec, fct["prscrbr_type"] == spec["_spec"], "left").drop("_spec")
+
+
+def join_star(fct: DataFrame, geography: DataFrame, specialty: DataFrame) -> DataFrame:
+    """The fact with both dimensions' attributes."""
+    return join_specialty(join_geography(fct, geography), specialty)
