@@ -7,7 +7,7 @@ from rxlake.plans import ingest, jobs
 from rxlake.schemas import RAW_NAMES, SOURCE_NAMES
 from rxlake.sources import lake, landing
 from tests.landing_reference import parsed_records, typed_records
-from tests.oracle import assert_same, duck, normalise, spark_rows
+from tests.oracle import duck, normalise, spark_rows
 
 
 def _inputs(spark, folder):
