@@ -67,6 +67,14 @@ def stage_year(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int,
     )
 
 
+def staged_records(wh: Warehouse) -> DataFrame:
+    """Every landing record staged by the loads of this warehouse."""
+    return wh.spark.read.schema(
+        "file_path string, record_number bigint, "
+        + ", ".join(f"{n} string" for n in SOURCE_NAMES) + ", report_year int"
+    ).parquet(f"{wh.root}/staging/landing_records")
+
+
 def ingest_year(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int,
                 block_lines: int = landing.DEFAULT_BLOCK_LINES,
                 rows_before: int | None = None) -> DataFrame:
@@ -187,15 +195,20 @@ def delete_year(wh: Warehouse, year: int) -> DataFrame:
 
 
 def lake_reconciliation(files: DataFrame, lines: DataFrame, raw: DataFrame,
-                        block_lines: int = landing.DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Per year: landing files and records against table rows, and bad headers."""
+                        block_lines: int = landing.DEFAULT_BLOCK_LINES,
+                        records: DataFrame | None = None) -> DataFrame:
+    """Per year: landing files and records against table rows, and bad headers.
+
+    ``records`` may pass landing records already parsed (for instance those a
+    load staged) to avoid parsing the files again."""
     headers = landing.header_validation(files, lines).where(F.col("report_year").isNotNull()).groupBy(
         "report_year").agg(
         F.count(F.lit(1)).alias("landing_files"),
         F.count_if(~F.col("header_ok")).alias("bad_headers"),
     )
-    records = landing.csv_dialect_scan(files, lines, block_lines=block_lines).where(
-        F.col("report_year").isNotNull()).groupBy("report_year").agg(
+    parsed = records if records is not None else landing.csv_dialect_scan(
+        files, lines, block_lines=block_lines)
+    records = parsed.where(F.col("report_year").isNotNull()).groupBy("report_year").agg(
         F.count(F.lit(1)).alias("landing_records"))
     listed_years = landing.csv_files(files).where(F.col("report_year").isNotNull()).select(
         "report_year").distinct()
@@ -241,8 +254,10 @@ def refresh_end_to_end(wh: Warehouse, files: DataFrame, lines: DataFrame, run_id
     built = build_models(wh)
     checks = quality.not_null_suite({name: wh.model(name) for name, _ in quality.NOT_NULL_CHECKS})
     checks.write.mode("overwrite").parquet(f"{run}/null_checks")
-    lake_reconciliation(files, lines, wh.raw(), block_lines).write.mode("overwrite").parquet(
-        f"{run}/reconciliation")
+    staged = staged_records(wh).join(
+        landing.csv_files(files).select(F.col("file_path")), "file_path", "left_semi")
+    lake_reconciliation(files, lines, wh.raw(), block_lines, records=staged).write.mode(
+        "overwrite").parquet(f"{run}/reconciliation")
     failures = wh.spark.read.parquet(f"{run}/null_checks").groupBy("model").agg(
         F.sum("failures").alias("null_check_failures"))
     return built.join(failures, "model", "left").select(

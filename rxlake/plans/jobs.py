@@ -332,14 +332,12 @@ def land_year_to_lake(spark: SparkSession, data_dir: str, year: int = 2024) -> D
 
 
 def partition_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every landing year with CSV files, then register the lake's year
-    folders with the catalog; rows readable per year."""
+    """Land every landing year with CSV files (one parse, one write), then
+    register the lake's year folders with the catalog; rows readable per year."""
     wh = new_warehouse(spark, "recovery")
     wh.create_namespaces()
     files, lines = landing_listing(spark, data_dir), landing_lines(spark, data_dir)
-    for year in ingest.landing_years(files):
-        lake.land_year(landing.csv_year_scan(files, lines, year).drop("report_year"),
-                       ingest.lake_root(wh), year)
+    lake.land_years(landing.csv_dialect_scan(files, lines), ingest.lake_root(wh))
     return lake.register_lake(spark, ingest.lake_table(wh), ingest.lake_root(wh))
 
 

@@ -20,6 +20,10 @@ prefix count is computed in blocks of ``block_lines`` lines:
 3. joined back, every line knows whether it starts a record and the
    ordinal of the record it belongs to.
 
+The parity rule reads a quote anywhere in a line as opening or closing a
+quoted field, as in files that quote whole fields only; a stray quote inside
+an unquoted field would join that line with the next.
+
 Only lines of records that span several lines are grouped and joined with
 line breaks; all other lines are records by themselves.  Fields are then
 split with Spark's own CSV parser (``from_csv``): comma separated, optional

@@ -211,3 +211,22 @@ def test_csv_outside_year_folders_is_scanned_without_a_year(spark):
     recs = landing.csv_dialect_scan(files, lines).collect()
     assert len(recs) == 1 and recs[0]["report_year"] is None and recs[0]["prscrbr_state_abrvtn"] == "TX"
     assert ingest.landing_years(files) == []
+
+
+def test_refresh_agrees_with_the_single_jobs(spark, sf0001):
+    from rxlake.operators import quality
+
+    files, lines = _inputs(spark, sf0001)
+    wh = jobs.seeded_warehouse(spark, sf0001, "refresh-test")
+    out = {r["model"]: tuple(r) for r in ingest.refresh_end_to_end(wh, files, lines, run_id="t1").collect()}
+    built = {r["model"]: r["rows"] for r in ingest.build_models(wh).collect()}
+    checks = quality.not_null_suite({m: wh.model(m) for m, _ in quality.NOT_NULL_CHECKS}).collect()
+    failures = Counter()
+    for c in checks:
+        failures[c["model"]] += c["failures"]
+    assert {m: (r[2], r[3]) for m, r in out.items()} == {m: (built[m], failures.get(m, 0)) for m in built}
+    stored = spark.read.parquet(f"{wh.root}/runs/t1/reconciliation")
+    fresh = ingest.lake_reconciliation(files, lines, wh.raw())
+    assert normalise(spark_rows(stored)) == normalise(spark_rows(fresh.select(*stored.columns)))
+    again = {r["model"]: tuple(r) for r in ingest.refresh_end_to_end(wh, files, lines, run_id="t1").collect()}
+    assert again == out
