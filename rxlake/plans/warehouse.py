@@ -131,9 +131,14 @@ class Warehouse:
 
     def replace_years(self, rows: DataFrame) -> None:
         """Replace the years present in ``rows`` (23 raw columns) and leave all
-        other years untouched.  Atomic per job: on failure no year changes."""
+        other years untouched.  Atomic per job: on failure no year changes.
+
+        Each task sorts its rows by year, state and NPI before writing (no
+        shuffle), so Parquet min/max statistics let state and prescriber
+        filters skip row groups."""
         (
             rows.select(*RAW_NAMES)
+            .sortWithinPartitions("report_year", "prscrbr_state_abrvtn", "prscrbr_npi")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("report_year")
