@@ -704,3 +704,84 @@ SELECT c.gnrc_name, CAST(c.report_year AS INTEGER) AS report_year, c.spend, c.cl
 FROM g c LEFT JOIN g p
   ON c.gnrc_name IS NOT DISTINCT FROM p.gnrc_name AND p.report_year = c.report_year - 1
 """
+
+
+# ----------------------------------------------------- 65+ and day supply
+
+
+def ge65_share_by_state(raw: DataFrame) -> DataFrame:
+    """Per state code and year: the share of claims and spend for
+    beneficiaries aged 65 and over.
+
+    65+ figures are published only where they are not suppressed, so the
+    shares are taken over rows whose 65+ claims are not flagged
+    (``ge65_sprsn_flag`` null); ``suppressed_rows`` counts the others."""
+    open_rows = F.col("ge65_sprsn_flag").isNull()
+    agg = raw.groupBy(F.col("prscrbr_state_abrvtn").alias("state_code"), "report_year").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~open_rows).alias("suppressed_rows"),
+        F.sum(F.when(open_rows, F.col("tot_clms"))).alias("open_claims"),
+        F.sum(F.when(open_rows, F.col("ge65_tot_clms"))).alias("ge65_claims"),
+        F.sum(F.when(open_rows, to_minor_units("tot_drug_cst"))).alias("open_cents"),
+        F.sum(F.when(open_rows, to_minor_units("ge65_tot_drug_cst"))).alias("ge65_cents"),
+    )
+    return agg.select(
+        "state_code", F.col("report_year").cast("int"), F.col("rows").cast("bigint"),
+        F.col("suppressed_rows").cast("bigint"),
+        F.col("ge65_claims").cast("bigint"),
+        from_minor_units("ge65_cents").alias("ge65_spend"),
+        ratio("ge65_claims", "open_claims").alias("ge65_claim_share"),
+        ratio("ge65_cents", "open_cents").alias("ge65_spend_share"),
+    )
+
+
+def day_supply_by_drug(fct_days: DataFrame) -> DataFrame:
+    """Per generic name and year: days supplied, 30-day fills and spend, with
+    days per claim and cost per 30-day fill.  Input: ``fct_with_day_supply``
+    extended with ``tot_30day_fills`` (see ``day_supply_input``)."""
+    agg = fct_days.groupBy("gnrc_name", "report_year").agg(
+        F.sum("total_day_supply").cast("bigint").alias("total_day_supply"),
+        F.sum("total_claims").cast("bigint").alias("total_claims"),
+        F.sum("tot_30day_fills").alias("total_30day_fills"),
+        money_sum("total_drug_cost").alias("total_drug_spend"),
+    )
+    return agg.select(
+        "gnrc_name", F.col("report_year").cast("int"), "total_day_supply", "total_claims",
+        "total_30day_fills", "total_drug_spend",
+        ratio("total_day_supply", "total_claims").alias("days_per_claim"),
+        ratio("total_drug_spend", "total_30day_fills").alias("cost_per_30day_fill"),
+    )
+
+
+def day_supply_input(raw: DataFrame) -> DataFrame:
+    """The fact with days supplied and 30-day fills carried along."""
+    from rxlake.operators import models
+
+    with_days = raw.withColumn("total_day_supply", F.col("tot_day_suply").cast("bigint"))
+    return models.fct_prescriptions(
+        models.stg_prescribers(with_days, extra=("total_day_supply", "tot_30day_fills"))
+    )
+
+
+GE65_SHARE_BY_STATE_SQL = f"""
+SELECT prscrbr_state_abrvtn AS state_code, CAST(report_year AS INTEGER) AS report_year,
+       COUNT(*) AS rows, COUNT(ge65_sprsn_flag) AS suppressed_rows,
+       CAST(SUM(CASE WHEN ge65_sprsn_flag IS NULL THEN ge65_tot_clms END) AS BIGINT) AS ge65_claims,
+       {money_sum_sql('CASE WHEN ge65_sprsn_flag IS NULL THEN ge65_tot_drug_cst END')} AS ge65_spend,
+       CAST(SUM(CASE WHEN ge65_sprsn_flag IS NULL THEN ge65_tot_clms END) AS DOUBLE)
+         / NULLIF(SUM(CASE WHEN ge65_sprsn_flag IS NULL THEN tot_clms END), 0) AS ge65_claim_share,
+       {money_sum_sql('CASE WHEN ge65_sprsn_flag IS NULL THEN ge65_tot_drug_cst END')}
+         / NULLIF({money_sum_sql('CASE WHEN ge65_sprsn_flag IS NULL THEN tot_drug_cst END')}, 0) AS ge65_spend_share
+FROM rx_prescriber_drug GROUP BY prscrbr_state_abrvtn, report_year
+"""
+
+DAY_SUPPLY_BY_DRUG_SQL = f"""
+SELECT gnrc_name, CAST(report_year AS INTEGER) AS report_year,
+       CAST(SUM(tot_day_suply) AS BIGINT) AS total_day_supply,
+       CAST(SUM(tot_clms) AS BIGINT) AS total_claims,
+       SUM(tot_30day_fills) AS total_30day_fills,
+       {money_sum_sql('tot_drug_cst')} AS total_drug_spend,
+       CAST(SUM(tot_day_suply) AS DOUBLE) / NULLIF(SUM(tot_clms), 0) AS days_per_claim,
+       {money_sum_sql('tot_drug_cst')} / NULLIF(SUM(tot_30day_fills), 0) AS cost_per_30day_fill
+FROM rx_prescriber_drug GROUP BY gnrc_name, report_year
+"""

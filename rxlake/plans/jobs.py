@@ -390,3 +390,11 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_diff(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
     new_rows = typed.typed_load(staged_records(spark, data_dir, year))
     return ingest.revision_diff(raw_input(spark, data_dir), new_rows, year)
+
+
+def ge65_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.ge65_share_by_state(raw_input(spark, data_dir))
+
+
+def day_supply_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.day_supply_by_drug(reports.day_supply_input(raw_input(spark, data_dir)))

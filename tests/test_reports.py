@@ -41,6 +41,8 @@ CASES = [
     (jobs.hospital_measures_by_state, hospital.HOSPITAL_MEASURES_BY_STATE_SQL),
     (jobs.hospital_quality_kpis, hospital.HOSPITAL_QUALITY_KPIS_SQL),
     (jobs.state_health_overview, hospital.STATE_HEALTH_OVERVIEW_SQL),
+    (jobs.ge65_share_by_state, reports.GE65_SHARE_BY_STATE_SQL),
+    (jobs.day_supply_by_drug, reports.DAY_SUPPLY_BY_DRUG_SQL),
 ]
 
 
