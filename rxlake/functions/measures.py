@@ -44,5 +44,5 @@ def count_if(condition: Column) -> Column:
 
 
 def money_sum_sql(column: str, scale: int = MONEY_SCALE) -> str:
-    """SQL text of ``money_sum`` for reference queries."""
+    """SQL text of ``money_sum``, for the plain-SQL versions of queries."""
     return f"CAST(SUM(CAST(ROUND({column} * {10 ** scale}) AS BIGINT)) / {float(10 ** scale)} AS DOUBLE)"

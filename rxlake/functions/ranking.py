@@ -53,9 +53,9 @@ def positions(
         "_pid", *group, "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    # ``offsets`` has at most partitions x groups rows, a bound fixed by the
-    # caller's partition count, so it is broadcast.
-    joined = sorted_df.join(F.broadcast(offsets), on=["_pid", *group], how="inner")
+    # ``offsets`` has at most partitions x groups rows; adaptive execution
+    # broadcasts it once its measured size is known.
+    joined = sorted_df.join(offsets, on=["_pid", *group], how="inner")
     return joined.withColumn(
         name, (F.col("_offset") + F.col("_local") - F.col("_first") + 1).cast("bigint")
     ).drop("_pid", "_local", "_first", "_offset")

@@ -135,7 +135,7 @@ def build_mart(name: str, fct: DataFrame) -> DataFrame:
     }[name](fct)
 
 
-# Reference SQL over the raw table ``rx_prescriber_drug``: each mart written
+# Plain SQL of the same results over the raw table ``rx_prescriber_drug``: each mart written
 # the plain way, as the fact joined to its dimension and grouped.
 FACT_SQL = """
 SELECT prscrbr_npi, prscrbr_last_org_name, prscrbr_first_name,

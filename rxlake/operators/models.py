@@ -89,7 +89,7 @@ def dim_specialty(fct: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over the raw table ``rx_prescriber_drug``, used to test the
+# Plain SQL of the same results over the raw table ``rx_prescriber_drug``, used to test the
 # models above.
 STG_PRESCRIBERS_SQL = """
 SELECT prscrbr_npi, prscrbr_last_org_name, prscrbr_first_name, prscrbr_type, prscrbr_city,

@@ -103,7 +103,7 @@ def grain_violations(raw: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over ``rx_prescriber_drug``.
+# Plain SQL of the same results over ``rx_prescriber_drug``.
 RAW_ROW_COUNT_SQL = "SELECT COUNT(*) AS row_count FROM rx_prescriber_drug"
 
 RAW_YEAR_COUNT_SQL = """

@@ -118,6 +118,6 @@ def _cross_mart_consistency_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-# Reference SQL over ``rx_prescriber_drug``.
+# Plain SQL of the same results over ``rx_prescriber_drug``.
 NOT_NULL_SUITE_SQL = _not_null_suite_sql()
 CROSS_MART_CONSISTENCY_SQL = _cross_mart_consistency_sql()

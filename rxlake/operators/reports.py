@@ -292,8 +292,8 @@ def prescriber_segments(
         [F.desc_nulls_last("total_drug_spend"), F.asc("prscrbr_npi")],
         partitions=partitions,
     )
-    # ``counted`` holds one row per year.
-    labelled = ranked.join(F.broadcast(counted), "report_year").withColumn(
+    # ``counted`` holds one row per year; adaptive execution broadcasts it.
+    labelled = ranked.join(counted, "report_year").withColumn(
         "segment",
         F.when(F.col("position") <= F.ceil(F.col("n") * F.lit(top)), F.lit("top_1pct"))
         .when(F.col("position") <= F.ceil(F.col("n") * F.lit(next_)), F.lit("next_9pct"))
@@ -463,7 +463,7 @@ def drug_cost_trend(fct: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL over ``rx_prescriber_drug``, written the direct way (windows
+# Plain SQL of the same results over ``rx_prescriber_drug``, written the direct way (windows
 # over whole years, self-joins) to test the reports above.
 _NPI_YEAR_SQL = f"""
 SELECT prscrbr_npi, report_year, {money_sum_sql('total_drug_cost')} AS total_drug_spend,

@@ -121,12 +121,18 @@ def landing_years(files: DataFrame) -> list[int]:
 
 
 def listing_fingerprint(files: DataFrame) -> str:
-    """A short digest of the landing listing, naming a run over it."""
-    digest = files.select(
-        F.sha2(F.concat_ws("|", "path", F.col("size_bytes").cast("string"),
-                           F.col("modified_at").cast("string")), 256).alias("h")
-    ).agg(F.sha2(F.concat_ws(",", F.array_sort(F.collect_list("h"))), 256).alias("d")).first()["d"]
-    return hashlib.sha1((digest or "").encode()).hexdigest()[:16]
+    """A short digest of the landing listing, naming a run over it.
+
+    Order-independent and computed with plain partial aggregates: the count
+    of files and two sums of 64-bit hashes of (path, size, modified time)."""
+    entry = F.concat_ws("|", "path", F.col("size_bytes").cast("string"),
+                        F.col("modified_at").cast("string"))
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(entry).cast("decimal(38,0)")).alias("a"),
+        F.sum(F.hash(entry).cast("decimal(38,0)")).alias("b"),
+    ).first()
+    return hashlib.sha1(f"{row['n']}:{row['a']}:{row['b']}".encode()).hexdigest()[:16]
 
 
 def _ledger(wh: Warehouse) -> tuple[str, str]:
@@ -312,7 +318,7 @@ def revision_diff(raw: DataFrame, new_rows: DataFrame, year: int) -> DataFrame:
     )
 
 
-# Reference SQL over ``rx_prescriber_drug`` for deleting 2023.
+# Plain SQL of the same results over ``rx_prescriber_drug`` for deleting 2023.
 DELETE_YEAR_SQL = """
 SELECT CAST(2023 AS INTEGER) AS report_year,
        COUNT(*) FILTER (WHERE report_year = 2023) AS rows_deleted,

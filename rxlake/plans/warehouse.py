@@ -234,7 +234,7 @@ class Warehouse:
         return self.spark.table(self.model_name(name))
 
 
-# Reference SQL: the raw table's schema as created.
+# Plain SQL of the same result, used by the tests: the raw table's schema as created.
 RAW_TABLE_CREATE_SQL = "\nUNION ALL\n".join(
     f"SELECT CAST({i + 1} AS INTEGER) AS position, '{n}' AS column_name, '{t}' AS data_type, "
     f"TRUE AS nullable, {'TRUE' if n == 'report_year' else 'FALSE'} AS is_partition"

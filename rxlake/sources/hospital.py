@@ -150,7 +150,7 @@ def state_health_overview(state_mart: DataFrame, hospital: DataFrame, year: int
     ).withColumn("worse_share", ratio("worse_rows", "compared_rows"))
 
 
-# Reference SQL over the raw feed ``hospital_measure_feed``.
+# Plain SQL of the same results over the raw feed ``hospital_measure_feed``.
 HOSPITAL_TYPED_SQL = r"""
 SELECT facility_id, facility_name, address, city_town, state, zip_code, county_parish,
        telephone_number, measure_id, measure_name, compared_to_national,

@@ -236,7 +236,7 @@ def csv_year_scan(
     return scanned.select(F.lit(int(year)).cast("int").alias("report_year"), *SOURCE_NAMES)
 
 
-# Reference SQL over ``rx_landing_files`` and ``rx_landing_lines``.
+# Plain SQL of the same results over ``rx_landing_files`` and ``rx_landing_lines``.
 LANDING_INVENTORY_SQL = """
 WITH years AS (SELECT range AS year FROM range(2019, 2025)),
 listed AS (

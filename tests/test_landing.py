@@ -6,7 +6,7 @@ from rxlake.operators import typed
 from rxlake.plans import ingest, jobs
 from rxlake.schemas import RAW_NAMES, SOURCE_NAMES
 from rxlake.sources import lake, landing
-from tests.landing_reference import parsed_records, typed_records
+from tests.csv_brute_force import parsed_records, typed_records
 from tests.oracle import duck, normalise, spark_rows
 
 

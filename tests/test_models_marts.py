@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0001", "odd"])
-def test_matches_reference_sql(spark, request, scale, job, sql):
+def test_matches_plain_sql(spark, request, scale, job, sql):
     folder = request.getfixturevalue(scale)
     assert_same(job(spark, folder), duck(folder), sql)
 
