@@ -198,8 +198,14 @@ def drill_down(fct: DataFrame) -> DataFrame:
     """Subtotals from the grand total (level 0) down to year, region, state,
     specialty and generic (level 5).
 
-    Rows are first folded to one row per finest cell and NPI, so the rollup's
-    six-fold expansion runs on those sums instead of on every fact row."""
+    Rows are first folded to one row per finest cell and NPI (partial
+    aggregation first, so even a very busy prescriber collapses map-side).
+    The folded cells are then hashed by NPI: each task holds all cells of its
+    prescribers, so the rollup's per-level distinct step collapses coarser
+    levels inside the task and only their distinct (level, keys, NPI) rows are
+    shuffled, instead of six copies of every cell.  A prescriber has at most
+    one cell per year, state, specialty and drug, which bounds that hash
+    partitioning even for the busiest NPI."""
     cells = fct.select(
         "report_year",
         taxonomy.region("prscrbr_state_abrvtn").alias("region"),
@@ -211,7 +217,7 @@ def drill_down(fct: DataFrame) -> DataFrame:
         "total_claims",
     ).groupBy(*DRILL_LEVELS, "prscrbr_npi").agg(
         F.sum("cents").alias("cents"), F.sum("total_claims").alias("claims")
-    )
+    ).repartition("prscrbr_npi")
     level = sum((1 - F.grouping(c) for c in DRILL_LEVELS), F.lit(0))
     return cells.rollup(*DRILL_LEVELS).agg(
         level.cast("int").alias("level"),
