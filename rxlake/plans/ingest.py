@@ -192,8 +192,7 @@ def delete_year(wh: Warehouse, year: int) -> DataFrame:
     """Remove one year; report the rows it held and the rows that remain."""
     wh.create_raw_table()
     deleted = wh.year_count(year)
-    if deleted:
-        wh.empty_year(year)
+    wh.empty_year(year)
     remaining = wh.raw().count()
     return wh.spark.createDataFrame(
         [(int(year), deleted, remaining)], "report_year int, rows_deleted bigint, rows_remaining bigint"
@@ -260,8 +259,10 @@ def refresh_end_to_end(wh: Warehouse, files: DataFrame, lines: DataFrame, run_id
     built = build_models(wh)
     checks = quality.not_null_suite({name: wh.model(name) for name, _ in quality.NOT_NULL_CHECKS})
     checks.write.mode("overwrite").parquet(f"{run}/null_checks")
-    staged = staged_records(wh).join(
-        landing.csv_files(files).select(F.col("file_path")), "file_path", "left_semi")
+    staged = None
+    if landing_years(files):
+        staged = staged_records(wh).join(
+            landing.csv_files(files).select(F.col("file_path")), "file_path", "left_semi")
     lake_reconciliation(files, lines, wh.raw(), block_lines, records=staged).write.mode(
         "overwrite").parquet(f"{run}/reconciliation")
     failures = wh.spark.read.parquet(f"{run}/null_checks").groupBy("model").agg(

@@ -105,6 +105,10 @@ class LandingLoader:
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_batch").parquet(f"{self.out}/files")
         )
+        self.commit(spark, batch_id)
+
+    def commit(self, spark: SparkSession, batch_id: int) -> None:
+        """Record the batch as done; only now would a replay skip it."""
         spark.createDataFrame([(batch_id,)], "load_batch bigint").write.mode("append").parquet(
             f"{self.out}/batches")
 
