@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from rxlake.functions import taxonomy
 from rxlake.operators import marts as mart_ops
 from rxlake.operators import models
-from rxlake.schemas import RAW_COLUMNS, RAW_NAMES
+from rxlake.schemas import RAW_COLUMNS, RAW_COMMENTS, RAW_NAMES
 
 RAW_TABLE = "rx_prescriber_drug"
 VIEW_LAYERS = {
@@ -88,7 +88,9 @@ class Warehouse:
         """Create the namespaces and the 23-column raw table, partitioned by
         report_year, if absent.  An existing table is left as it is."""
         self.create_namespaces()
-        columns = ", ".join(f"{n} {t.upper()}" for n, t in RAW_COLUMNS)
+        columns = ", ".join(
+            f"{n} {t.upper()} COMMENT '{RAW_COMMENTS[n]}'" for n, t in RAW_COLUMNS
+        )
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.raw_table} ({columns}) "
             f"USING parquet PARTITIONED BY (report_year) LOCATION '{self.raw_path}'"

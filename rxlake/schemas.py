@@ -33,6 +33,33 @@ RAW_COLUMNS: list[tuple[str, str]] = [
     ("ge65_tot_benes", "bigint"),
 ]
 
+# What each raw column holds, stored as column comments of the raw table.
+RAW_COMMENTS: dict[str, str] = {
+    "report_year": "Year of the published file the row was loaded from",
+    "prscrbr_npi": "National provider identifier of the prescriber",
+    "prscrbr_last_org_name": "Prescriber last name or organization name",
+    "prscrbr_first_name": "Prescriber first name",
+    "prscrbr_city": "Prescriber city",
+    "prscrbr_state_abrvtn": "Prescriber state code",
+    "prscrbr_state_fips": "Prescriber state FIPS code",
+    "prscrbr_type": "Prescriber specialty",
+    "prscrbr_type_src": "Source of the specialty",
+    "brnd_name": "Brand name of the drug",
+    "gnrc_name": "Generic name of the drug",
+    "tot_clms": "Claims, including refills",
+    "tot_30day_fills": "Standardized 30-day fills",
+    "tot_day_suply": "Days supplied",
+    "tot_drug_cst": "Total drug cost paid, in dollars",
+    "tot_benes": "Beneficiaries, suppressed when under 11",
+    "ge65_sprsn_flag": "Suppression flag of the 65 and over figures",
+    "ge65_tot_clms": "Claims for beneficiaries 65 and over",
+    "ge65_tot_30day_fills": "30-day fills for beneficiaries 65 and over",
+    "ge65_tot_drug_cst": "Drug cost for beneficiaries 65 and over",
+    "ge65_tot_day_suply": "Days supplied for beneficiaries 65 and over",
+    "ge65_bene_sprsn_flag": "Suppression flag of the 65 and over beneficiaries",
+    "ge65_tot_benes": "Beneficiaries 65 and over",
+}
+
 RAW_NAMES: list[str] = [name for name, _ in RAW_COLUMNS]
 SOURCE_NAMES: list[str] = RAW_NAMES[1:]
 RAW_TYPES: dict[str, str] = dict(RAW_COLUMNS)
