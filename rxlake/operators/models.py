@@ -1,7 +1,8 @@
 """Staging, fact and dimension models over the raw prescriber table.
 
-All four are lazy projections: Catalyst inlines them into whatever reads
-them, so no model costs a pass over the data by itself.
+Staging and fact are lazy projections that Catalyst inlines into whatever
+reads them, so they cost no pass over the data of their own.  The dimensions
+are distinct values of one column, classified after the distinct.
 """
 
 from __future__ import annotations

@@ -12,12 +12,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlake.operators import approx, clusters, marts, models, profiles, quality, reports
-from rxlake.operators import typed
+from rxlake.operators import approx, clusters, marts, models, profiles, quality, reports, typed
 from rxlake.plans import ingest
-from rxlake.sources import hospital, lake, landing
 from rxlake.plans.warehouse import Warehouse
 from rxlake.session import new_run_folder, read_table, stage_parquet
+from rxlake.sources import hospital, lake, landing
 
 PRESCRIBER_TABLE = "rx_prescriber_drug"
 LANDING_FILES_TABLE = "rx_landing_files"
