@@ -8,6 +8,8 @@ written by the same batch code as a yearly load (``foreachBatch``):
 * accepted records go to ``<out>/table``, partitioned by report_year and by
   the micro-batch that loaded them;
 * rejected records go to ``<out>/quarantine`` with their failing columns;
+* the batch's running-state increment goes to ``<out>/state``: rows, claims
+  and exact spend per (report_year, state, NPI), partitioned by micro-batch;
 * every loaded file is logged in ``<out>/files``, so a file delivered again
   later is skipped;
 * the batch id is recorded in ``<out>/batches`` last.
@@ -15,15 +17,13 @@ written by the same batch code as a yearly load (``foreachBatch``):
 The streaming checkpoint fixes which input files belong to which batch id.
 A batch that was already recorded is skipped when Spark replays it after a
 restart; one that was not is redone, and since each of its writes replaces
-exactly that batch's partitions, a redo leaves no partial or doubled rows.
-Files only appear in ``table`` when a batch's write job commits, so the
-table is itself a clean stream source for the running totals.
-
-``start_state_totals`` keeps per state and year: accepted rows, claims and
-exact spend (a streaming aggregation) and distinct prescribers (streaming
-de-duplication of (year, state, NPI) feeding a count).  Both keep their state
-in Spark's checkpointed state store and rewrite a small snapshot table after
-every trigger.
+exactly that batch's partitions, a redo leaves no partial or doubled rows,
+in the table or in the running state.
+
+``state_totals`` folds the running state into totals per state and year:
+accepted rows, claims, exact spend and distinct prescribers (an NPI seen in
+several batches counts once).  It can be read after any batch; the state
+holds one row per (year, state, NPI) and batch, far fewer than the records.
 """
 
 from __future__ import annotations
@@ -38,6 +38,11 @@ from rxlake.schemas import RAW_COLUMNS, RAW_NAMES
 from rxlake.sources import landing
 
 LINES_SCHEMA = "file_path string, line_number bigint, line string, received_at timestamp"
+STATE_KEYS = ["report_year", "prscrbr_state_abrvtn", "prscrbr_npi"]
+STATE_SCHEMA = (
+    "report_year int, prscrbr_state_abrvtn string, prscrbr_npi string, rows bigint, "
+    "claims bigint, cents bigint, load_batch bigint"
+)
 LOADED_COLUMNS = ["file_path", "record_number", *RAW_NAMES]
 TABLE_SCHEMA = (
     "file_path string, record_number bigint, "
@@ -66,7 +71,8 @@ class LandingLoader:
     def prepare(self, spark: SparkSession) -> None:
         """Create the batch and file logs so they can be read before the first batch."""
         for path, schema in ((f"{self.out}/batches", "load_batch bigint"),
-                             (f"{self.out}/files", "file_path string, load_batch bigint")):
+                             (f"{self.out}/files", "file_path string, load_batch bigint"),
+                             (f"{self.out}/state", STATE_SCHEMA)):
             spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
     def _done(self, spark: SparkSession, batch_id: int) -> bool:
@@ -100,6 +106,15 @@ class LandingLoader:
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_batch").parquet(f"{self.out}/quarantine")
         )
+        (
+            typed.typed_load(staged).groupBy(*STATE_KEYS).agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.sum("tot_clms").alias("claims"),
+                F.sum(to_minor_units("tot_drug_cst")).alias("cents"),
+            ).select("*", batch_col)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_batch").parquet(f"{self.out}/state")
+        )
         (
             fresh.select("file_path").distinct().withColumn("load_batch", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -137,56 +152,13 @@ def quarantined_records(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root.rstrip('/')}/quarantine").drop("load_batch")
 
 
-def _snapshot(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
-def start_state_totals(spark: SparkSession, out_root: str, totals_root: str,
-                       available_now: bool = False) -> list[StreamingQuery]:
-    """Start the running totals per (report_year, state) over the records the
-    landing load commits to ``out_root``."""
-    totals = totals_root.rstrip("/")
-    records = spark.readStream.schema(TABLE_SCHEMA).parquet(f"{out_root.rstrip('/')}/table")
-    keys = ["report_year", "prscrbr_state_abrvtn"]
-    sums = records.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("tot_clms").alias("total_claims"),
-        F.sum(to_minor_units("tot_drug_cst")).alias("cents"),
-    )
-    prescribers = records.dropDuplicates([*keys, "prscrbr_npi"]).groupBy(*keys).agg(
-        F.count("prscrbr_npi").alias("total_prescribers")
-    )
-    queries = []
-    for name, frame in (("sums", sums), ("prescribers", prescribers)):
-        writer = (
-            frame.writeStream.outputMode("complete")
-            .foreachBatch(_snapshot(f"{totals}/{name}"))
-            .option("checkpointLocation", f"{totals}/_checkpoints/{name}")
-        )
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        queries.append(writer.start())
-    return queries
-
-
-def state_totals(spark: SparkSession, totals_root: str) -> DataFrame:
-    """The latest running totals per report year and state."""
-    totals = totals_root.rstrip("/")
-    sums = spark.read.parquet(f"{totals}/sums")
-    prescribers = spark.read.parquet(f"{totals}/prescribers")
-    joined = sums.join(
-        prescribers,
-        sums["report_year"].eqNullSafe(prescribers["report_year"])
-        & sums["prscrbr_state_abrvtn"].eqNullSafe(prescribers["prscrbr_state_abrvtn"]),
-        "left",
-    )
-    return joined.select(
-        sums["report_year"].cast("int").alias("report_year"),
-        sums["prscrbr_state_abrvtn"],
-        sums["rows"].cast("bigint").alias("rows"),
-        sums["total_claims"].cast("bigint").alias("total_claims"),
-        from_minor_units(sums["cents"]).alias("total_drug_spend"),
-        F.coalesce(prescribers["total_prescribers"], F.lit(0)).cast("bigint").alias("total_prescribers"),
-    )
+def state_totals(spark: SparkSession, out_root: str) -> DataFrame:
+    """Running totals per report year and state from the load's state."""
+    state = spark.read.schema(STATE_SCHEMA).parquet(f"{out_root.rstrip('/')}/state")
+    return state.groupBy("report_year", "prscrbr_state_abrvtn").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("claims").cast("bigint").alias("total_claims"),
+        from_minor_units(F.sum("cents")).alias("total_drug_spend"),
+        F.count_distinct("prscrbr_npi").alias("total_prescribers"),
+    ).select(F.col("report_year").cast("int"), "prscrbr_state_abrvtn", "rows", "total_claims",
+             "total_drug_spend", F.col("total_prescribers").cast("bigint"))

@@ -36,8 +36,9 @@ def test_redone_batch_is_written_once(spark, tmp_path):
              .option("checkpointLocation", ck).trigger(availableNow=True).start())
     with pytest.raises(Exception):
         query.awaitTermination()
-    # The rows of the failed batch are already in the table.
+    # The rows and the state increment of the failed batch are already written.
     assert landing_stream.loaded_records(spark, out).count() == 5
+    assert landing_stream.state_totals(spark, out).collect()[0]["rows"] == 5
 
     more = [(p, n, line, when) for p, n, line in _lines("landing/year=2023/b.csv", 3)]
     spark.createDataFrame(more, landing_stream.LINES_SCHEMA).write.mode("append").parquet(drop)
@@ -47,3 +48,7 @@ def test_redone_batch_is_written_once(spark, tmp_path):
     got = landing_stream.loaded_records(spark, out)
     assert got.count() == 8
     assert got.select("file_path", "record_number").distinct().count() == 8
+    totals = {r["report_year"]: r for r in landing_stream.state_totals(spark, out).collect()}
+    assert totals[2024]["rows"] == 5 and totals[2023]["rows"] == 3
+    assert totals[2024]["total_claims"] == sum(i + 10 for i in range(5))
+    assert totals[2024]["total_prescribers"] == 5
