@@ -791,3 +791,38 @@ SELECT gnrc_name, CAST(report_year AS INTEGER) AS report_year,
        {money_sum_sql('tot_drug_cst')} / NULLIF(SUM(tot_30day_fills), 0) AS cost_per_30day_fill
 FROM rx_prescriber_drug GROUP BY gnrc_name, report_year
 """
+
+
+def specialty_state_mix(fct: DataFrame) -> DataFrame:
+    """Per state code, year and specialty: spend, claims, distinct
+    prescribers and the specialty's share of the state's spend that year.
+
+    A NULL state code is its own group, as in the state mart."""
+    agg = fct.groupBy(
+        F.col("prscrbr_state_abrvtn").alias("state_code"), "report_year",
+        F.col("prscrbr_type").alias("specialty"),
+    ).agg(
+        F.sum(to_minor_units("total_drug_cost")).alias("cents"),
+        F.sum("total_claims").cast("bigint").alias("total_claims"),
+        F.count_distinct("prscrbr_npi").alias("total_prescribers"),
+    )
+    state_year = Window.partitionBy("state_code", "report_year")
+    return agg.select(
+        "state_code", F.col("report_year").cast("int"), "specialty",
+        from_minor_units("cents").alias("total_drug_spend"), "total_claims", "total_prescribers",
+        ratio(F.col("cents"), F.sum("cents").over(state_year)).alias("spend_share"),
+    )
+
+
+SPECIALTY_STATE_MIX_SQL = f"""
+WITH g AS (
+  SELECT prscrbr_state_abrvtn AS state_code, report_year, prscrbr_type AS specialty,
+         {money_sum_sql('total_drug_cost')} AS total_drug_spend,
+         CAST(SUM(total_claims) AS BIGINT) AS total_claims,
+         COUNT(DISTINCT prscrbr_npi) AS total_prescribers
+  FROM ({FACT_SQL}) GROUP BY prscrbr_state_abrvtn, report_year, prscrbr_type)
+SELECT state_code, CAST(report_year AS INTEGER) AS report_year, specialty, total_drug_spend,
+       total_claims, total_prescribers,
+       total_drug_spend / NULLIF(SUM(total_drug_spend) OVER (PARTITION BY state_code, report_year), 0) AS spend_share
+FROM g
+"""

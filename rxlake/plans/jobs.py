@@ -397,3 +397,7 @@ def ge65_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_supply_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.day_supply_by_drug(reports.day_supply_input(raw_input(spark, data_dir)))
+
+
+def specialty_state_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.specialty_state_mix(fact_input(spark, data_dir))

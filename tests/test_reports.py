@@ -43,6 +43,7 @@ CASES = [
     (jobs.state_health_overview, hospital.STATE_HEALTH_OVERVIEW_SQL),
     (jobs.ge65_share_by_state, reports.GE65_SHARE_BY_STATE_SQL),
     (jobs.day_supply_by_drug, reports.DAY_SUPPLY_BY_DRUG_SQL),
+    (jobs.specialty_state_mix, reports.SPECIALTY_STATE_MIX_SQL),
 ]
 
 
