@@ -401,3 +401,7 @@ def day_supply_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def specialty_state_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.specialty_state_mix(fact_input(spark, data_dir))
+
+
+def hospital_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hospital.hospital_quality_trend(_hospital_table(spark, data_dir))

@@ -9,7 +9,7 @@ the other 13 columns, score included, are copied as delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlake.functions.measures import count_if, ratio
@@ -114,6 +114,24 @@ def hospital_quality_kpis(hospital: DataFrame) -> DataFrame:
     )
 
 
+def hospital_quality_trend(hospital: DataFrame) -> DataFrame:
+    """Per facility, measure and measurement period: the mean numeric score
+    and its change from the facility's previous period of that measure.
+
+    Periods are ordered by end date, then start date; the window per facility
+    and measure holds one row per period, a handful at most."""
+    numeric = F.when(F.col("score").rlike(DECIMAL_PATTERN), F.col("score").try_cast("double"))
+    periods = hospital.groupBy("facility_id", "measure_id", "start_date", "end_date").agg(
+        F.avg(numeric).alias("score"), F.count(F.lit(1)).alias("rows")
+    )
+    w = Window.partitionBy("facility_id", "measure_id").orderBy(
+        F.asc_nulls_first("end_date"), F.asc_nulls_first("start_date"))
+    return periods.select(
+        "facility_id", "measure_id", "start_date", "end_date", "rows", "score",
+        F.lag("score").over(w).alias("prev_score"),
+    ).withColumn("score_change", F.col("score") - F.col("prev_score"))
+
+
 def hospital_state_summary(hospital: DataFrame) -> DataFrame:
     """Per non-null state: hospitals, rows worse than the national rate and
     rows with a Better / No Different / Worse comparison."""
@@ -227,3 +245,16 @@ FROM rx FULL OUTER JOIN h ON rx.state_code = h.state
 
 
 STATE_HEALTH_OVERVIEW_SQL = _state_health_overview_sql()
+
+HOSPITAL_QUALITY_TREND_SQL = rf"""
+WITH p AS (
+  SELECT facility_id, measure_id, start_date, end_date, COUNT(*) AS rows,
+         AVG(CASE WHEN regexp_matches(score, '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$') THEN CAST(score AS DOUBLE) END) AS score
+  FROM ({HOSPITAL_LOAD_SQL}) GROUP BY facility_id, measure_id, start_date, end_date)
+SELECT facility_id, measure_id, start_date, end_date, rows, score,
+       LAG(score) OVER (PARTITION BY facility_id, measure_id
+                        ORDER BY end_date ASC NULLS FIRST, start_date ASC NULLS FIRST) AS prev_score,
+       score - LAG(score) OVER (PARTITION BY facility_id, measure_id
+                                ORDER BY end_date ASC NULLS FIRST, start_date ASC NULLS FIRST) AS score_change
+FROM p
+"""

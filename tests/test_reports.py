@@ -44,6 +44,7 @@ CASES = [
     (jobs.ge65_share_by_state, reports.GE65_SHARE_BY_STATE_SQL),
     (jobs.day_supply_by_drug, reports.DAY_SUPPLY_BY_DRUG_SQL),
     (jobs.specialty_state_mix, reports.SPECIALTY_STATE_MIX_SQL),
+    (jobs.hospital_quality_trend, hospital.HOSPITAL_QUALITY_TREND_SQL),
 ]
 
 
