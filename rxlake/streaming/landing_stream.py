@@ -43,6 +43,10 @@ STATE_SCHEMA = (
     "report_year int, prscrbr_state_abrvtn string, prscrbr_npi string, rows bigint, "
     "claims bigint, cents bigint, load_batch bigint"
 )
+QUARANTINE_SCHEMA = (
+    "file_path string, record_number bigint, report_year int, failing_columns array<string>, "
+    "raw_tot_clms string, raw_tot_drug_cst string, load_batch bigint"
+)
 LOADED_COLUMNS = ["file_path", "record_number", *RAW_NAMES]
 TABLE_SCHEMA = (
     "file_path string, record_number bigint, "
@@ -69,10 +73,12 @@ class LandingLoader:
         self.block_lines = block_lines
 
     def prepare(self, spark: SparkSession) -> None:
-        """Create the batch and file logs so they can be read before the first batch."""
+        """Create the logs, the state and the quarantine so that they can be
+        read before the first batch."""
         for path, schema in ((f"{self.out}/batches", "load_batch bigint"),
                              (f"{self.out}/files", "file_path string, load_batch bigint"),
-                             (f"{self.out}/state", STATE_SCHEMA)):
+                             (f"{self.out}/state", STATE_SCHEMA),
+                             (f"{self.out}/quarantine", QUARANTINE_SCHEMA)):
             spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
     def _done(self, spark: SparkSession, batch_id: int) -> bool:
@@ -149,7 +155,9 @@ def loaded_records(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def quarantined_records(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root.rstrip('/')}/quarantine").drop("load_batch")
+    """Records the load rejected, with their failing columns."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(
+        f"{out_root.rstrip('/')}/quarantine").drop("load_batch")
 
 
 def state_totals(spark: SparkSession, out_root: str) -> DataFrame:

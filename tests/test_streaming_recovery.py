@@ -52,3 +52,4 @@ def test_redone_batch_is_written_once(spark, tmp_path):
     assert totals[2024]["rows"] == 5 and totals[2023]["rows"] == 3
     assert totals[2024]["total_claims"] == sum(i + 10 for i in range(5))
     assert totals[2024]["total_prescribers"] == 5
+    assert landing_stream.quarantined_records(spark, out).count() == 0
