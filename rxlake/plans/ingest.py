@@ -24,6 +24,7 @@ reports what an uninterrupted run would.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -94,14 +95,14 @@ def ingest_year(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int,
     rows_read = lake.land_year(records.select(*SOURCE_NAMES), lake_root(wh), year)
     lake.register_lake(wh.spark, lake_table(wh), lake_root(wh))
 
-    rejected_seen = Observation(f"rejected_{year}")
+    rejected_seen = Observation(f"rejected_{year}_{uuid.uuid4().hex}")
     (
         typed.load_rejects(records)
         .observe(rejected_seen, F.count(F.lit(1)).alias("rows"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_year").parquet(wh.quarantine_path("landing_rejects"))
     )
-    loaded_seen = Observation(f"loaded_{year}")
+    loaded_seen = Observation(f"loaded_{year}_{uuid.uuid4().hex}")
     good = typed.typed_load(records).observe(loaded_seen, F.count(F.lit(1)).alias("rows"))
     wh.replace_years(good)
     rows_loaded = int(loaded_seen.get.get("rows", 0))
