@@ -49,3 +49,39 @@ def test_hospital_rejects_name_their_columns(spark):
     assert len(loaded) == 2 and {r["denominator"] for r in loaded} == {40, None}
     rejects = sorted(tuple(r["failing_columns"]) for r in hospital.hospital_rejects(feed).collect())
     assert rejects == [("denominator",), ("lower_estimate", "start_date")]
+
+
+def test_segments_with_ties_and_null_spend(spark):
+    from rxlake.operators import reports
+
+    # Made-up fact rows: 20 prescribers in one year, equal spends and one NULL.
+    spends = [100.0, 100.0, 90.0] + [10.0] * 16 + [None]
+    rows = [(f"{1000 + i}", 2023, s, 1) for i, s in enumerate(spends)]
+    fct = spark.createDataFrame(rows, "prscrbr_npi string, report_year int, total_drug_cost double, total_claims bigint")
+    fct = fct.selectExpr("*", "CAST(NULL AS BIGINT) AS total_beneficiaries")
+    got = {r["segment"]: r for r in reports.prescriber_segments(fct, partitions=3).collect()}
+    # n = 20: the top 1 percent is position 1 (NPI 1000 wins the tie by NPI),
+    # the next 9 percent position 2, the rest 18 prescribers.
+    assert got["top_1pct"]["prescribers"] == 1 and got["top_1pct"]["total_drug_spend"] == 100.0
+    assert got["next_9pct"]["prescribers"] == 1 and got["next_9pct"]["total_drug_spend"] == 100.0
+    assert got["rest"]["prescribers"] == 18 and got["rest"]["total_drug_spend"] == 250.0
+    assert abs(sum(r["spend_share"] for r in got.values()) - 1.0) < 1e-12
+
+
+def test_ranking_by_other_measures(spark):
+    import os
+
+    from rxlake.operators import reports
+    from rxlake.plans import jobs
+
+    fct = jobs.fact_input(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    totals = [tuple(r) for r in reports.prescriber_year_totals(fct).collect()]
+    for measure, idx in (("claims", 3), ("beneficiaries", 4)):
+        got = [(r["report_year"], r["rank"], r["prscrbr_npi"])
+               for r in reports.prescriber_ranking(fct, measure=measure, k=3).collect()]
+        want = []
+        for year in sorted({t[1] for t in totals}):
+            ranked = sorted((t for t in totals if t[1] == year),
+                            key=lambda t: (t[idx] is None, -(t[idx] or 0), t[0]))
+            want += [(year, i + 1, t[0]) for i, t in enumerate(ranked[:3])]
+        assert sorted(got) == sorted(want)
