@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.llm import repeated_passages
+from rxlake.llm import near_duplicates, repeated_passages
 from rxlake.session import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -22,3 +22,9 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeated_passages.remove_repeated_passages(read_table(spark, data_dir, "documents"))
     kept = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), WHITE_SPACE, " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share at least 80 percent of their four-word
+    shingles, and mark the one to keep of each group."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, similarity=80)
