@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.llm import near_duplicates, repeated_passages
+from rxlake.llm import near_duplicates, packing, repeated_passages
 from rxlake.session import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -28,3 +28,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that share at least 80 percent of their four-word
     shingles, and mark the one to keep of each group."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, similarity=80)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of at most 2,048 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"))

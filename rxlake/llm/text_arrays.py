@@ -81,7 +81,10 @@ class TextBlock:
 
     def word_hashes(self, lower: bool = False) -> np.ndarray:
         """A 64-bit hash per word; ``lower`` folds A-Z to a-z first."""
-        starts, ends = self.spans
+        return self.span_hashes(*self.spans, lower=lower)
+
+    def span_hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+        """A 64-bit hash of each of the byte ranges, which follow each other."""
         out = np.empty(len(starts), np.uint64)
         at = 0
         while at < len(starts):
