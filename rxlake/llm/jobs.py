@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.llm import near_duplicates, packing, repeated_passages
+from rxlake.llm import near_duplicates, packing, repeated_passages, sharding
 from rxlake.session import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -33,3 +33,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of at most 2,048 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all documents into 40 shards whose row counts differ by one at most."""
+    placed = sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
