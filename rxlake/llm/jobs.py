@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.llm import near_duplicates, packing, repeated_passages, sharding
+from rxlake.llm import (near_duplicates, packing, quality_classifier, quality_rules, repeated_passages,
+                        sharding)
 from rxlake.session import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -40,3 +41,16 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of all documents, and whether each is worth keeping."""
+    return quality_classifier.score_quality(read_table(spark, data_dir, "documents"))
+
+
+def rule_filtered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh the votes of quality rules on all documents; the counts behind the
+    votes, the probability that a document is good, and whether it is kept."""
+    return quality_rules.filter_by_rules(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "quality")
