@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.llm import (near_duplicates, packing, quality_classifier, quality_rules, repeated_passages,
-                        sharding)
+from rxlake.llm import (language_id, near_duplicates, packing, quality_classifier, quality_rules,
+                        repeated_passages, sharding)
 from rxlake.session import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -54,3 +54,12 @@ def rule_filtered_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.filter_by_rules(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "quality")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of all documents.  A quarter of them, chosen by their
+    doc_id, is held out from learning, to measure the model on."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.fit_language_model(docs.where(~held_out))
+    return language_id.identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
