@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.llm import (language_id, near_duplicates, packing, quality_classifier, quality_rules,
-                        repeated_passages, sharding)
+from rxlake.llm import (decontamination, language_id, near_duplicates, packing, quality_classifier,
+                        quality_rules, repeated_passages, sharding)
 from rxlake.session import read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -63,3 +63,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     model = language_id.fit_language_model(docs.where(~held_out))
     return language_id.identify_language(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look for the passages of the benchmark in all documents: the pairs found,
+    with the share of the item's words that the document has in order."""
+    return decontamination.find_benchmark_passages(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
