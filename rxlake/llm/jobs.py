@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.llm import (decontamination, language_id, near_duplicates, packing, quality_classifier,
-                        quality_rules, repeated_passages, sharding)
-from rxlake.session import read_table
+                        quality_rules, repeated_passages, sharding, token_totals, tokens)
+from rxlake.session import new_run_folder, read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -70,3 +70,13 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     with the share of the item's words that the document has in order."""
     return decontamination.find_benchmark_passages(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def token_count_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all documents into new running totals, as one batch: documents and
+    tokens by source, language and tokenizer version."""
+    versions = {name.partition(".")[0]: tokens.tokenizer_file(name)
+                for name in (tokens.BYTE_BPE, tokens.BYTE_BPE_MULTILINGUAL)}
+    totals = token_totals.TokenTotals(spark, new_run_folder(spark, "token-totals"))
+    totals.commit("documents", added=token_totals.token_counts(read_table(spark, data_dir, "documents"), versions))
+    return totals.totals()
