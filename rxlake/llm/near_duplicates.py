@@ -15,17 +15,16 @@ Buckets are resolved without listing all their pairs:
 * documents with equal sets are one entry from the start;
 * in each bucket only the smallest entry is compared with the others, on their
   full sets, and what is linked is joined into groups;
-* a bucket whose entries are not all in one group by then is compared further:
-  pairs from different groups whose signatures agree well enough, first the
-  most alike, then every one that is left.
+* in a bucket whose entries are not all in one group by then, each entry outside
+  its largest group is compared with all others, and the links that join two
+  groups are returned.
 
-So a group of thousands of near copies costs about one comparison per copy,
-and no link that could join two groups is skipped.
+So a group of thousands of near copies gives about one row per copy, and no
+link that could join two groups is skipped.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,7 +41,7 @@ from rxlake.session import stage_parquet
 BANDS, BAND_ROWS = 40, 6
 COORDINATES = BANDS * BAND_ROWS
 _MEMBERS_PER_TASK_GROUP = 64
-_BLOCK_ROWS = 1000
+_BLOCK_ROWS, _BLOCK_BYTES = 1000, 4 << 20
 
 
 def shingle_sets(block: TextBlock, words_each: int) -> list[np.ndarray]:
@@ -88,39 +87,33 @@ def _bands(signature: np.ndarray) -> np.ndarray:
 
 
 def _described(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per document: the size and a fingerprint of its set, its bucket keys and
-    the low byte of each coordinate."""
+    """Per document: the size and a fingerprint of its set, and its bucket keys."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, keys, sketches = [], [], [], []
+            sizes, prints, keys = [], [], []
             for _, block in text_blocks(batch.column(1)):
                 sets = shingle_sets(block, shingle_words)
                 size = np.array([len(s) for s in sets])
                 sizes.append(size)
                 some = [s for s in sets if len(s)]
                 print_, key = np.zeros((len(sets), 2), np.uint64), np.zeros((len(sets), BANDS), np.uint64)
-                sketch = np.zeros((len(sets), COORDINATES), np.uint8)
                 if some:
-                    signature = signatures(some)
-                    key[size > 0] = _bands(signature)
-                    sketch[size > 0] = signature.astype(np.uint8)
+                    key[size > 0] = _bands(signatures(some))
                     print_[size > 0] = [[s.sum(), mix64(s).sum()] for s in some]
                 prints.append(print_)
                 keys.append(key)
-                sketches += [row.tobytes() for row in sketch]
             if not sizes:
                 continue
             size, prints_, key = np.concatenate(sizes), np.concatenate(prints), np.concatenate(keys)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size.astype(np.int64)),
                  *(pa.array(np.ascontiguousarray(prints_[:, i]).view(np.int64)) for i in (0, 1)),
-                 list_column(key.reshape(-1).view(np.int64), np.full(len(size), BANDS)),
-                 pa.array(sketches, pa.binary())],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "keys", "sketch"])
+                 list_column(key.reshape(-1).view(np.int64), np.full(len(size), BANDS))],
+                names=["doc_id", "n_shingles", "set_a", "set_b", "keys"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        describe, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<bigint>, sketch binary")
+        describe, "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<bigint>")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
@@ -156,39 +149,44 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, similarit
     return rows.mapInArrow(compare, "a bigint, b bigint")
 
 
-def _alike_across_groups(open_buckets: DataFrame, similarity: int, most: int | None) -> DataFrame:
-    """Pairs of bucket entries from different groups whose signatures agree as
-    those of similar sets do.  ``most``: only the so many best of an entry.
+def _links_between_groups(open_buckets: DataFrame, texts: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
+    """Links (a, b) that join different groups of the same bucket, as many as it
+    takes to join them.
 
     Large buckets are split into blocks that meet pairwise, in separate tasks.
     """
-    share = similarity / 100
-    least = share - 6 * math.sqrt(share * (1 - share) / COORDINATES)
+    sized = open_buckets.join(texts.select(F.col("doc_id").alias("entry"), F.octet_length("text").alias("size")), "entry")
+    blocks = sized.groupBy("key").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / _BLOCK_ROWS, F.sum("size") / _BLOCK_BYTES)).cast("int").alias("blocks"))
     blocked = (
-        open_buckets.withColumn("blocks", F.ceil(F.col("n") / _BLOCK_ROWS).cast("int"))
+        open_buckets.join(blocks, "key")
         .withColumn("own", F.expr("cast(pmod(xxhash64(entry), blocks) as int)"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("key", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"),
-                "entry", "component", "sketch")
+        .select("key", F.least("own", "other").alias("lo"), F.greatest("own", "other").alias("hi"), "entry", "component")
+        .join(texts, F.col("entry") == F.col("doc_id"))
+        .select("key", "lo", "hi", "entry", "component", "text")
     )
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        entries, groups = rows["entry"].to_numpy(), rows["component"].to_numpy()
-        sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-        names, sizes = np.unique(groups, return_counts=True)
+        entries, groups = rows["entry"].to_numpy(), pd.factorize(rows["component"])[0]
+        sets = [s for _, block in text_blocks(pa.array(rows["text"], pa.string())) for s in shingle_sets(block, shingle_words)]
+        sizes = np.array([len(s) for s in sets])
+        starts = np.cumsum(sizes) - sizes
+        shingles, names = pd.factorize(np.concatenate(sets))
         found = []
-        # Pairs inside the largest group need no look, so the others start.
-        for i in np.flatnonzero(groups != names[sizes.argmax()]):
-            agree = (sketch == sketch[i]).mean(axis=1)
-            partners = np.flatnonzero((groups != groups[i]) & (agree >= least))
-            if most:
-                partners = partners[np.argsort(-agree[partners], kind="stable")[:most]]
-            found.append(np.stack([np.full(len(partners), entries[i]), entries[partners]]))
-        a, b = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.int64)
-        return pd.DataFrame({"a": a, "b": b})
+        # Nothing in the largest group is news to the rest of it.
+        for i in np.flatnonzero(groups != np.bincount(groups).argmax()):
+            own = np.zeros(len(names), bool)
+            own[shingles[starts[i] : starts[i] + sizes[i]]] = True
+            both = np.add.reduceat(own[shingles], starts, dtype=np.int64)
+            linked = 100 * both >= similarity * (sizes + sizes[i] - both)
+            for j in np.flatnonzero(linked & (groups != groups[i])):
+                if groups[j] != groups[i]:
+                    found.append((entries[i], entries[j]))
+                    groups[groups == groups[j]] = groups[i]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    pairs = blocked.groupBy("key", "lo", "hi").applyInPandas(meet, "a bigint, b bigint")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return blocked.groupBy("key", "lo", "hi").applyInPandas(meet, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
@@ -205,7 +203,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
     equal = ["set_a", "set_b", "n_shingles"]
     entries = stage_parquet(
         described.where("n_shingles > 0 and doc_id is not null").groupBy(*equal).agg(
-            F.min("doc_id").alias("entry"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")),
+            F.min("doc_id").alias("entry"), F.first("keys").alias("keys")),
         "entries")
 
     keyed = entries.select("entry", F.explode("keys").alias("key"))
@@ -219,13 +217,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
     pairs = buckets.where("entry != first").select(F.col("first").alias("a"), F.col("entry").alias("b")).distinct()
     links = stage_parquet(_confirmed(pairs, texts, shingle_words, similarity), "links")
     groups = stage_parquet(connected_components(links), "groups")
-    for most in (4, None):
-        open_buckets = stage_parquet(_open_buckets(buckets, groups, entries), "open-buckets")
-        if open_buckets.isEmpty():
-            break
-        more = _confirmed(_alike_across_groups(open_buckets, similarity, most), texts, shingle_words, similarity)
-        links = links.unionByName(stage_parquet(more, "links"))
-        groups = stage_parquet(connected_components(links), "groups")
+    open_buckets = stage_parquet(_open_buckets(buckets, groups), "open-buckets")
+    if not open_buckets.isEmpty():
+        more = stage_parquet(_links_between_groups(open_buckets, texts, shingle_words, similarity), "links")
+        groups = stage_parquet(connected_components(links.unionByName(more)), "groups")
 
     named = entries.select(*equal, "entry").join(groups, F.col("entry") == F.col("node"), "left").select(
         *equal, F.coalesce("component", "entry").alias("component"))
@@ -235,7 +230,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
         F.coalesce(F.coalesce("component", "doc_id") == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def _open_buckets(buckets: DataFrame, groups: DataFrame, entries: DataFrame) -> DataFrame:
+def _open_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """Entries of the buckets of three or more that still hold several groups;
     of buckets with the same entries, one."""
     grouped = buckets.where("n > 2").join(groups, F.col("entry") == F.col("node"), "left").select(
@@ -247,7 +242,7 @@ def _open_buckets(buckets: DataFrame, groups: DataFrame, entries: DataFrame) ->
         .where("lo != hi")
         .groupBy("n", "members").agg(F.min("key").alias("key"))
     )
-    return grouped.join(still.select("key"), "key").join(entries.select("entry", "sketch"), "entry")
+    return grouped.join(still.select("key"), "key").select("key", "entry", "component")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
