@@ -28,10 +28,10 @@ from rxlake.llm.text_arrays import TextBlock, text_blocks
 from rxlake.session import stage_parquet
 
 PASSAGE_WORDS, PASSAGE_STEP = 32, 8
-ITEMS_PER_BLOCK = 10_000
+ITEMS_PER_BLOCK = 1000
 LEAST_ITEM_WORDS = 5
 LEAST_COSINE = 0.45
-#: Words are hashed to so many coordinates before the SVD.
+#: The words of a block of items share at most so many coordinates.
 PLACES = 1 << 14
 RANK = 256
 
@@ -90,7 +90,7 @@ def _look_up(vocabulary: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.
 
 def _tf_idf(words: np.ndarray, vocabulary: np.ndarray, weights: np.ndarray) -> np.ndarray:
     at, _ = _look_up(vocabulary, words)
-    row = np.bincount((vocabulary[at] % np.uint64(PLACES)).astype(np.int64), weights[at], PLACES)
+    row = np.bincount(at % PLACES, weights[at], min(PLACES, len(vocabulary)))
     return row / max(float(np.linalg.norm(row)), 1e-12)
 
 
@@ -98,14 +98,16 @@ def _latent_axes(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray,
     """The leading right singular vectors of the items' TF-IDF matrix, by a
     randomised range finder with one power iteration."""
 
+    places = min(PLACES, len(vocabulary))
+
     def summed(right: np.ndarray, both: bool) -> np.ndarray:
         """The sum of A' A right over all items (or of right' A' A right)."""
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((right.shape[1] if both else PLACES, right.shape[1]))
+            total = np.zeros((right.shape[1] if both else places, right.shape[1]))
             for batch in batches:
                 for _, block in text_blocks(batch.column(0), 1 << 16):
                     hashes, first = block.word_hashes(lower=True), block.first_word
-                    rows = np.stack([_tf_idf(hashes[a:b], vocabulary, weights) if b > a else np.zeros(PLACES)
+                    rows = np.stack([_tf_idf(hashes[a:b], vocabulary, weights) if b > a else np.zeros(places)
                                      for a, b in zip(first[:-1], first[1:], strict=True)])
                     found = rows @ right
                     total += (found if both else rows).T @ found
@@ -114,7 +116,7 @@ def _latent_axes(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray,
         parts = items.select("text").coalesce(4).mapInArrow(multiply, "sum binary").collect()
         return sum(np.frombuffer(p["sum"], np.float32) for p in parts).reshape(-1, right.shape[1]).astype(np.float64)
 
-    base = np.random.default_rng(0).standard_normal((PLACES, rank))
+    base = np.random.default_rng(0).standard_normal((places, rank))
     for _ in range(2):
         base = np.linalg.qr(summed(base, False))[0]
     values, vectors = np.linalg.eigh(summed(base, True))
@@ -162,7 +164,7 @@ def _candidates(block: TextBlock, words: np.ndarray, items: _Items) -> Iterator[
     hi = np.minimum(lo + PASSAGE_WORDS, first[rows + 1])
     total = np.maximum(mass[hi] - mass[lo], 1e-12)
     likely = np.flatnonzero((on_items[hi] - on_items[lo] >= LEAST_COSINE**2 * total))
-    place = (items.vocabulary[at] % np.uint64(PLACES)).astype(np.int64)
+    place = at % PLACES
     for part in np.split(likely, range(512, len(likely), 512)):
         latent = np.zeros((len(part), items.axes.shape[1]), np.float32)
         for i, p in enumerate(part):
@@ -173,12 +175,16 @@ def _candidates(block: TextBlock, words: np.ndarray, items: _Items) -> Iterator[
             yield int(rows[part[i]]), int(lo[part[i]]), int(item)
 
 
-def _coverage(words: np.ndarray, lo: int, hi: int, at: int, item: np.ndarray, answer: int) -> tuple[float, float]:
+def _coverage(words: np.ndarray, lo: int, hi: int, at: int, item: np.ndarray, answer: int,
+              least_share: float) -> tuple[float, float]:
     """The best share of an item, and there of its answer, that is found in one
-    stretch of about its length around word ``at`` of the document ``lo:hi``."""
+    stretch of about its length around word ``at`` of the document ``lo:hi``.
+    Where too few of its words occur at all, both are 0."""
     span = len(item) * 5 // 4 + 1
     begin, end = max(lo, at - len(item)), min(hi, at + PASSAGE_WORDS + len(item))
     best = (0.0, 0.0)
+    if np.isin(item, words[begin:end]).mean() < least_share:
+        return best
     for start in range(begin, max(begin + 1, end - len(item) + 1), max(1, len(item) // 8)):
         part = words[start : min(start + span, end)]
         share = common_subsequence(item, part) / len(item)
@@ -223,7 +229,8 @@ def _found(docs: DataFrame, items: _Items, least_share: float, least_answer: flo
                     key = ids[at + row].as_py(), items.ids[item]
                     if out.get(key, 0) >= least_share:
                         continue
-                    share, answer = _coverage(words, first[row], first[row + 1], start, items.words[item], items.answers[item])
+                    share, answer = _coverage(words, first[row], first[row + 1], start, items.words[item],
+                                              items.answers[item], least_share)
                     if share >= least_share and answer >= least_answer:
                         out[key] = share
             yield pa.RecordBatch.from_arrays(
