@@ -89,7 +89,8 @@ def _look_up(vocabulary: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def _tf_idf(words: np.ndarray, vocabulary: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    at, _ = _look_up(vocabulary, words)
+    at, known = _look_up(vocabulary, words)
+    at = at[known]
     row = np.bincount(at % PLACES, weights[at], min(PLACES, len(vocabulary)))
     return row / max(float(np.linalg.norm(row)), 1e-12)
 
