@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,10 +89,13 @@ def null_profile_raw(raw: DataFrame) -> DataFrame:
 def grain_violations(raw: DataFrame) -> DataFrame:
     """Prescriber, drug and year keys with more than one row.
 
-    Exact repeats are folded first by grouping on all 23 columns; the second
-    aggregate then counts rows and distinct full rows per key."""
+    The keys are counted first, on four columns; only the rows of repeated keys
+    are then read in full to tell exact repeats from other ones."""
     key = ["prscrbr_npi", "brnd_name", "gnrc_name", "report_year"]
-    folded = raw.groupBy(*RAW_NAMES).agg(F.count(F.lit(1)).alias("copies"))
+    repeated = raw.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        *(F.col(c).alias(f"_{c}") for c in key))
+    same_key = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key))
+    folded = raw.join(repeated, same_key, "left_semi").groupBy(*RAW_NAMES).agg(F.count(F.lit(1)).alias("copies"))
     return (
         folded.groupBy(*key)
         .agg(

@@ -70,54 +70,3 @@ def cross_mart_consistency(fct: DataFrame, built_marts: dict[str, DataFrame]) ->
             )
         )
     return reduce(DataFrame.unionByName, parts)
-
-
-def _model_sql() -> dict[str, str]:
-    from rxlake.operators import marts, models
-
-    return {
-        "stg_prescribers": models.STG_PRESCRIBERS_SQL,
-        "fct_prescriptions": models.FCT_PRESCRIPTIONS_SQL,
-        "mart_drug_spend_by_state": marts.MART_DRUG_SPEND_BY_STATE_SQL,
-        "mart_specialty_summary": marts.MART_SPECIALTY_SUMMARY_SQL,
-        "mart_top_prescribers": marts.MART_TOP_PRESCRIBERS_SQL,
-        "mart_brand_generic_summary": marts.MART_BRAND_GENERIC_SUMMARY_SQL,
-    }
-
-
-def _not_null_suite_sql() -> str:
-    sql = _model_sql()
-    return "\nUNION ALL\n".join(
-        f"SELECT '{model}' AS model, '{c}' AS column_name, "
-        f"CAST(COUNT(*) - COUNT({c}) AS BIGINT) AS failures, COUNT(*) = COUNT({c}) AS passed "
-        f"FROM ({sql[model]})"
-        for model, columns in NOT_NULL_CHECKS
-        for c in columns
-    )
-
-
-def _cross_mart_consistency_sql() -> str:
-    sql = _model_sql()
-    fact = (
-        "SELECT report_year, CAST(SUM(CAST(ROUND(total_drug_cost * 100) AS BIGINT)) AS BIGINT) AS fc, "
-        f"CAST(SUM(total_claims) AS BIGINT) AS fcl FROM ({sql['fct_prescriptions']}) GROUP BY report_year"
-    )
-    parts = []
-    for name in ["mart_drug_spend_by_state", "mart_specialty_summary", "mart_top_prescribers",
-                 "mart_brand_generic_summary"]:
-        mart = (
-            "SELECT report_year, CAST(SUM(CAST(ROUND(total_drug_spend * 100) AS BIGINT)) AS BIGINT) AS c, "
-            f"CAST(SUM(total_claims) AS BIGINT) AS cl FROM ({sql[name]}) GROUP BY report_year"
-        )
-        parts.append(
-            f"SELECT CAST(f.report_year AS INTEGER) AS report_year, '{name}' AS model, "
-            "m.c / 100.0 AS total_drug_spend, m.cl AS total_claims, f.fc / 100.0 AS fact_spend, "
-            "f.fcl AS fact_claims, (m.c IS NOT DISTINCT FROM f.fc AND m.cl IS NOT DISTINCT FROM f.fcl) AS matches "
-            f"FROM ({fact}) f LEFT JOIN ({mart}) m ON f.report_year = m.report_year"
-        )
-    return "\nUNION ALL\n".join(parts)
-
-
-# Plain SQL of the same results over ``rx_prescriber_drug``.
-NOT_NULL_SUITE_SQL = _not_null_suite_sql()
-CROSS_MART_CONSISTENCY_SQL = _cross_mart_consistency_sql()

@@ -22,7 +22,6 @@ from rxlake.functions.ranking import positions
 from rxlake.operators.marts import (
     FACT_SQL,
     MART_BRAND_GENERIC_SUMMARY_SQL,
-    MART_DRUG_SPEND_BY_STATE_SQL,
     MART_SPECIALTY_SUMMARY_SQL,
 )
 
@@ -507,15 +506,24 @@ SELECT brnd_name, gnrc_name,
 FROM rx_prescriber_drug GROUP BY brnd_name, gnrc_name
 """
 
+# Spend of each state code and year, straight from the raw rows.
+STATE_YEARS_SQL = f"""
+SELECT prscrbr_state_abrvtn AS state_code, CAST(report_year AS INTEGER) AS report_year,
+       {money_sum_sql('tot_drug_cst')} AS total_drug_spend, CAST(SUM(tot_clms) AS BIGINT) AS total_claims,
+       COUNT(DISTINCT prscrbr_npi) AS total_providers
+FROM rx_prescriber_drug GROUP BY ALL
+"""
+
 STATE_SPEND_RANKING_SQL = f"""
-SELECT report_year, state_code, state_name, region, total_drug_spend,
+SELECT report_year, state_code, {taxonomy.state_name_sql('state_code')} AS state_name,
+       {taxonomy.region_sql('state_code')} AS region, total_drug_spend,
        CAST(RANK() OVER (PARTITION BY report_year ORDER BY total_drug_spend DESC NULLS LAST) AS INTEGER) AS spend_rank,
        total_drug_spend / NULLIF(SUM(total_drug_spend) OVER (PARTITION BY report_year), 0) AS spend_share
-FROM ({MART_DRUG_SPEND_BY_STATE_SQL})
+FROM ({STATE_YEARS_SQL})
 """
 
 SPEND_YEAR_OVER_YEAR_SQL = f"""
-WITH m AS ({MART_DRUG_SPEND_BY_STATE_SQL})
+WITH m AS ({STATE_YEARS_SQL})
 SELECT c.state_code, c.report_year, c.total_drug_spend, p.total_drug_spend AS prev_spend,
        c.total_drug_spend - p.total_drug_spend AS change_abs,
        (c.total_drug_spend - p.total_drug_spend) / NULLIF(p.total_drug_spend, 0) AS change_pct
@@ -721,14 +729,17 @@ def ge65_share_by_state(raw: DataFrame) -> DataFrame:
 
     65+ figures are published only where they are not suppressed, so the
     shares are taken over rows whose 65+ claims are not flagged
-    (``ge65_sprsn_flag`` null); ``suppressed_rows`` counts the others."""
+    (``ge65_sprsn_flag`` null) and both figures are given;
+    ``suppressed_rows`` counts the flagged ones."""
     open_rows = F.col("ge65_sprsn_flag").isNull()
     agg = raw.groupBy(F.col("prscrbr_state_abrvtn").alias("state_code"), "report_year").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~open_rows).alias("suppressed_rows"),
-        F.sum(F.when(open_rows, F.col("tot_clms"))).alias("open_claims"),
+        F.sum(F.when(open_rows & F.col("ge65_tot_clms").isNotNull(), F.col("tot_clms"))).alias("open_claims"),
         F.sum(F.when(open_rows, F.col("ge65_tot_clms"))).alias("ge65_claims"),
-        F.sum(F.when(open_rows, to_minor_units("tot_drug_cst"))).alias("open_cents"),
+        F.sum(F.when(open_rows & F.col("tot_clms").isNotNull(), F.col("ge65_tot_clms"))).alias("paired_claims"),
+        F.sum(F.when(open_rows & F.col("ge65_tot_drug_cst").isNotNull(), to_minor_units("tot_drug_cst"))).alias("open_cents"),
+        F.sum(F.when(open_rows & F.col("tot_drug_cst").isNotNull(), to_minor_units("ge65_tot_drug_cst"))).alias("paired_cents"),
         F.sum(F.when(open_rows, to_minor_units("ge65_tot_drug_cst"))).alias("ge65_cents"),
     )
     return agg.select(
@@ -736,8 +747,8 @@ def ge65_share_by_state(raw: DataFrame) -> DataFrame:
         F.col("suppressed_rows").cast("bigint"),
         F.col("ge65_claims").cast("bigint"),
         from_minor_units("ge65_cents").alias("ge65_spend"),
-        ratio("ge65_claims", "open_claims").alias("ge65_claim_share"),
-        ratio("ge65_cents", "open_cents").alias("ge65_spend_share"),
+        ratio("paired_claims", "open_claims").alias("ge65_claim_share"),
+        ratio("paired_cents", "open_cents").alias("ge65_spend_share"),
     )
 
 
@@ -774,10 +785,11 @@ SELECT prscrbr_state_abrvtn AS state_code, CAST(report_year AS INTEGER) AS repor
        COUNT(*) AS rows, COUNT(ge65_sprsn_flag) AS suppressed_rows,
        CAST(SUM(CASE WHEN ge65_sprsn_flag IS NULL THEN ge65_tot_clms END) AS BIGINT) AS ge65_claims,
        {money_sum_sql('CASE WHEN ge65_sprsn_flag IS NULL THEN ge65_tot_drug_cst END')} AS ge65_spend,
-       CAST(SUM(CASE WHEN ge65_sprsn_flag IS NULL THEN ge65_tot_clms END) AS DOUBLE)
-         / NULLIF(SUM(CASE WHEN ge65_sprsn_flag IS NULL THEN tot_clms END), 0) AS ge65_claim_share,
-       {money_sum_sql('CASE WHEN ge65_sprsn_flag IS NULL THEN ge65_tot_drug_cst END')}
-         / NULLIF({money_sum_sql('CASE WHEN ge65_sprsn_flag IS NULL THEN tot_drug_cst END')}, 0) AS ge65_spend_share
+       CAST(SUM(CASE WHEN ge65_sprsn_flag IS NULL AND tot_clms IS NOT NULL THEN ge65_tot_clms END) AS DOUBLE)
+         / NULLIF(SUM(CASE WHEN ge65_sprsn_flag IS NULL AND ge65_tot_clms IS NOT NULL THEN tot_clms END), 0) AS ge65_claim_share,
+       {money_sum_sql('CASE WHEN ge65_sprsn_flag IS NULL AND tot_drug_cst IS NOT NULL THEN ge65_tot_drug_cst END')}
+         / NULLIF({money_sum_sql('CASE WHEN ge65_sprsn_flag IS NULL AND ge65_tot_drug_cst IS NOT NULL THEN tot_drug_cst END')}, 0)
+         AS ge65_spend_share
 FROM rx_prescriber_drug GROUP BY prscrbr_state_abrvtn, report_year
 """
 

@@ -87,7 +87,7 @@ def ingest_year(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int,
     replaced = wh.year_count(year) if rows_before is None else rows_before
     if not usable:
         return _report(wh, dict(
-            year=year, files=0, rows_read=0, rows_loaded=0, rows_rejected=0, rows_replaced=0,
+            year=year, files=0, rows_read=0, rows_loaded=0, rows_rejected=0, rows_replaced=replaced,
             year_rows_after=wh.year_count(year), table_rows_after=wh.raw().count(), status="missing",
         ))
     records = stage_year(wh, files, lines, year, block_lines)
@@ -99,8 +99,8 @@ def ingest_year(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int,
     (
         typed.load_rejects(records)
         .observe(rejected_seen, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_year").parquet(wh.quarantine_path("landing_rejects"))
+        .drop("report_year").write.mode("overwrite")
+        .parquet(f"{wh.quarantine_path('landing_rejects')}/report_year={year}")
     )
     loaded_seen = Observation(f"loaded_{year}_{uuid.uuid4().hex}")
     good = typed.typed_load(records).observe(loaded_seen, F.count(F.lit(1)).alias("rows"))
@@ -156,15 +156,25 @@ def _ledger(wh: Warehouse) -> tuple[str, str]:
 
 def ingest_landing_zone(wh: Warehouse, files: DataFrame, lines: DataFrame, run_id: str | None = None,
                         block_lines: int = landing.DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Load every landing year, each replacing its year; resumable by run id
-    (by default a digest of the landing listing)."""
+    """Load every landing year, each replacing its year.
+
+    A run that was stopped is taken up where it ended, by its run id (by default
+    a digest of the landing listing).  Once a run has loaded all years it is
+    complete, and the next call starts a new one."""
     wh.create_raw_table()
-    run = run_id or listing_fingerprint(files)
     before_table, done_table = _ledger(wh)
     spark = wh.spark
+    base, years = run_id or listing_fingerprint(files), set(landing_years(files))
+    runs = spark.table(done_table).where(F.col("run_id").startswith(f"{base}#")).groupBy("run_id").agg(
+        F.collect_set("year").alias("years")).collect()
+    complete = [r for r in runs if years <= set(r["years"])]
+    run = f"{base}#{len(complete)}"
     if spark.table(before_table).where(F.col("run_id") == run).isEmpty():
         counts = wh.raw().groupBy("report_year").agg(F.count(F.lit(1)).alias("rows"))
-        counts.select(F.lit(run).alias("run_id"), "report_year", "rows").write.insertInto(before_table)
+        # A row without a year tells a run that began on an empty table.
+        began = spark.createDataFrame([(None, 0)], "report_year int, rows bigint")
+        counts.unionByName(began).coalesce(1).select(
+            F.lit(run).alias("run_id"), "report_year", "rows").write.insertInto(before_table)
     before = {r["report_year"]: r["rows"]
               for r in spark.table(before_table).where(F.col("run_id") == run).collect()}
     finished = {r["year"] for r in spark.table(done_table).where(F.col("run_id") == run)
@@ -254,7 +264,8 @@ def refresh_end_to_end(wh: Warehouse, files: DataFrame, lines: DataFrame, run_id
     checks and reconcile lake and table; rows and null failures per model."""
     run_id = run_id or listing_fingerprint(files)
     run = f"{wh.root}/runs/{run_id}"
-    landing.landing_inventory(files).write.mode("overwrite").parquet(f"{run}/inventory")
+    landing.landing_inventory(
+        files, years=sorted({*landing.EXPECTED_YEARS, *landing_years(files)})).write.mode("overwrite").parquet(f"{run}/inventory")
     landing.header_validation(files, lines).write.mode("overwrite").parquet(f"{run}/headers")
     ingest_landing_zone(wh, files, lines, run_id, block_lines)
     built = build_models(wh)
@@ -327,25 +338,3 @@ SELECT CAST(2023 AS INTEGER) AS report_year,
        COUNT(*) FILTER (WHERE report_year <> 2023) AS rows_remaining
 FROM rx_prescriber_drug
 """
-
-
-def _build_models_sql() -> str:
-    from rxlake.operators import marts, models
-
-    parts = [
-        ("stg_prescribers", "view", models.STG_PRESCRIBERS_SQL),
-        ("fct_prescriptions", "view", models.FCT_PRESCRIPTIONS_SQL),
-        ("dim_geography", "view", models.DIM_GEOGRAPHY_SQL),
-        ("dim_specialty", "view", models.DIM_SPECIALTY_SQL),
-        ("mart_drug_spend_by_state", "table", marts.MART_DRUG_SPEND_BY_STATE_SQL),
-        ("mart_specialty_summary", "table", marts.MART_SPECIALTY_SUMMARY_SQL),
-        ("mart_top_prescribers", "table", marts.MART_TOP_PRESCRIBERS_SQL),
-        ("mart_brand_generic_summary", "table", marts.MART_BRAND_GENERIC_SUMMARY_SQL),
-    ]
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS model, '{kind}' AS kind, COUNT(*) AS rows FROM ({sql})"
-        for name, kind, sql in parts
-    )
-
-
-BUILD_MODELS_SQL = _build_models_sql()

@@ -17,8 +17,8 @@ from rxlake.schemas import HOSPITAL_NAMES
 
 NOT_AVAILABLE = "Not Available"
 DEFAULT_DATE_FORMAT = "MM/dd/yyyy"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Text of the comparison with the national rate, as the feed spells it.
 BETTER = "Better Than the National Rate"
 NO_DIFFERENT = "No Different Than the National Rate"
@@ -41,7 +41,7 @@ def _typed(df: DataFrame, date_format: str) -> dict[str, tuple[Column, Column]]:
     for name in ("start_date", "end_date"):
         value = F.try_to_date(F.col(name), date_format)
         if date_format == DEFAULT_DATE_FORMAT:
-            value = F.when(F.col(name).rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), value)
+            value = F.when(F.col(name).rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), value)
         out[name] = (value, F.col(name).isNotNull() & value.isNull())
     return out
 
@@ -224,10 +224,10 @@ FROM ({HOSPITAL_LOAD_SQL}) GROUP BY state, measure_id
 
 
 def _state_health_overview_sql() -> str:
-    from rxlake.operators.marts import MART_DRUG_SPEND_BY_STATE_SQL
+    from rxlake.operators.reports import STATE_YEARS_SQL
 
     return f"""
-WITH m AS ({MART_DRUG_SPEND_BY_STATE_SQL}),
+WITH m AS ({STATE_YEARS_SQL}),
 rx AS (SELECT state_code, total_drug_spend, total_claims, total_providers FROM m
        WHERE report_year = (SELECT MAX(report_year) FROM rx_prescriber_drug) AND state_code IS NOT NULL),
 h AS (SELECT state, COUNT(DISTINCT facility_id) AS hospitals,

@@ -112,7 +112,7 @@ def _clean_lines(lines: DataFrame) -> DataFrame:
     text = F.when(
         F.col("line_number") == 1, F.regexp_replace("line", "^﻿", "")
     ).otherwise(F.col("line"))
-    return lines.select("file_path", "line_number", F.regexp_replace(text, "\r$", "").alias("line"))
+    return lines.select("file_path", "line_number", F.regexp_replace(text, "\r\\z", "").alias("line"))
 
 
 def header_validation(files: DataFrame, lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
@@ -120,7 +120,8 @@ def header_validation(files: DataFrame, lines: DataFrame, root: str = LANDING_RO
     whether the names match the 22 source columns (case ignored, in order),
     and whether the file holds nothing but its header."""
     listed = csv_files(files, root).select("file_path", "report_year")
-    mine = lines.join(listed.select("file_path"), "file_path", "left_semi")
+    # Two lines tell whether a file holds more than its header.
+    mine = lines.where(F.col("line_number") <= 2).join(listed.select("file_path"), "file_path", "left_semi")
     header = _clean_lines(mine.where(F.col("line_number") == 1)).select(
         "file_path", F.split("line", ",", -1).alias("fields")
     )

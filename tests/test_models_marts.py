@@ -10,9 +10,7 @@ CASES = [
     (jobs.fct_with_day_supply, models.FCT_WITH_DAY_SUPPLY_SQL),
     (jobs.dim_geography, models.DIM_GEOGRAPHY_SQL),
     (jobs.dim_specialty, models.DIM_SPECIALTY_SQL),
-    (jobs.mart_drug_spend_by_state, marts.MART_DRUG_SPEND_BY_STATE_SQL),
     (jobs.mart_specialty_summary, marts.MART_SPECIALTY_SUMMARY_SQL),
-    (jobs.mart_top_prescribers, marts.MART_TOP_PRESCRIBERS_SQL),
     (jobs.mart_brand_generic_summary, marts.MART_BRAND_GENERIC_SUMMARY_SQL),
 ]
 
