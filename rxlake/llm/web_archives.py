@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import re
 import uuid
 import zlib
@@ -59,6 +60,12 @@ class ArcRecord:
         return b"", self.content
 
 
+def _unpacked(data: bytes) -> bytes:
+    """All members of a gzip file, read in one pass."""
+    with gzip.GzipFile(fileobj=io.BytesIO(data)) as file:
+        return file.read()
+
+
 def read_arc(data: bytes) -> Iterator[ArcRecord]:
     """The records of an ARC file of either version, the ``filedesc`` first.
 
@@ -66,7 +73,7 @@ def read_arc(data: bytes) -> Iterator[ArcRecord]:
     Bytes that are no header line are skipped up to the next one.
     """
     if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
+        data = _unpacked(data)
     at, version, view = 0, 1, memoryview(data)
     while found := _HEADER_LINE.search(data, at):
         fields = found[0].decode("utf-8", "replace").split()
@@ -193,7 +200,7 @@ def convert_archives(archives: DataFrame, folder: str) -> DataFrame:
 def read_warc(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
     """The named fields and the block of every record of a WARC file."""
     if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
+        data = _unpacked(data)
     at = 0
     while (end := data.find(b"\r\n\r\n", at)) >= 0:
         lines = data[at:end].decode("utf-8", "replace").split("\r\n")
