@@ -3,7 +3,6 @@ hospital measure table."""
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructField, StructType, StringType
 
 # The 23 columns of the raw prescriber-by-drug table, in table order, with
 # their Spark SQL types.  The source CSV files carry the last 22 of them.
@@ -69,8 +68,6 @@ COUNT_COLUMNS: list[str] = [n for n, t in RAW_COLUMNS if t == "bigint"]
 AMOUNT_COLUMNS: list[str] = [n for n, t in RAW_COLUMNS if t == "double"]
 
 RAW_DDL = ", ".join(f"{n} {t}" for n, t in RAW_COLUMNS)
-SOURCE_TEXT_SCHEMA = StructType([StructField(n, StringType()) for n in SOURCE_NAMES])
-
 # The 18 columns of the typed hospital measure table.
 HOSPITAL_COLUMNS: list[tuple[str, str]] = [
     ("facility_id", "string"),

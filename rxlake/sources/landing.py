@@ -6,30 +6,29 @@ file has one header line with the 22 source column names and then one record
 per line, except that a double-quoted field may hold line breaks, so one
 record can span several physical lines.
 
-Records are rebuilt from lines without giving any task a whole file.  A line
-break is data exactly when an odd number of quote characters precede it in
-the file (doubled quotes inside a quoted field count twice), so a line
-starts a record when the quote count of all earlier lines is even.  That
-prefix count is computed in blocks of ``block_lines`` lines:
-
-1. inside each block, a window over its lines gives every line its local
-   quote parity and running counts of "would start a record" for both
-   possible parities at the block's entry;
-2. a small per-block table (one row per block) chains the blocks of a file:
-   entry parity, records started before the block;
-3. joined back, every line knows whether it starts a record and the
-   ordinal of the record it belongs to.
-
-The parity rule reads a quote anywhere in a line as opening or closing a
-quoted field, as in files that quote whole fields only; a stray quote inside
-an unquoted field would join that line with the next.
-
-Only lines of records that span several lines are grouped and joined with
-line breaks; all other lines are records by themselves.  Fields are then
-split with Spark's own CSV parser (``from_csv``): comma separated, optional
-double quotes, a doubled quote inside quotes is one quote.  Empty, ``NULL``
-and ``null`` become null; everything else is kept exactly, spaces included.
-Short records are padded with nulls and extra fields dropped.
+A double quote opens a field only as its first character, and is text
+anywhere else.  Inside a quoted field a doubled quote is one quote; what
+follows the closing quote, up to the next comma, is text again.
+
+Records are rebuilt from lines without giving any task a whole file and
+without sorting the text:
+
+1. A line without quotes leaves an open field open and a closed one closed.
+   For the others, two patterns tell whether a field is open after the line,
+   if none was open before it and if one was.  Only these few facts are
+   sorted, in blocks of ``block_lines`` lines, and the blocks are chained.
+2. That gives the line ranges of records that span several lines, and with
+   them how far record numbers lag behind line numbers after each range.
+3. The lines are joined with these ranges.  Lines outside them are records by
+   themselves; the others are grouped and joined with line breaks.
+
+A field still open at the end of its file, or after ``max_record_lines`` lines,
+was opened by a stray quote.  Each line from there on is then a record by
+itself, so that one bad character cannot swallow the rest of a file.
+
+Empty fields, ``NULL`` and ``null`` become null; everything else is kept
+exactly, spaces included.  Short records are padded with nulls and extra
+fields dropped.
 """
 
 from __future__ import annotations
@@ -37,20 +36,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxlake.schemas import SOURCE_NAMES, SOURCE_TEXT_SCHEMA
+from rxlake.schemas import SOURCE_NAMES
 
 LANDING_ROOT = "landing"
 NULL_TOKENS = ["", "NULL", "null"]
 DEFAULT_BLOCK_LINES = 1 << 16
 EXPECTED_YEARS = list(range(2019, 2025))
-CSV_OPTIONS = {
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+MAX_RECORD_LINES = 10_000
+#: Lines looked up together when lines are joined with record ranges.
+_RANGE_LINES = 1 << 12
+
+# Parts of a CSV line.  Possessive repeats keep long texts off the stack.
+_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
+_CLOSED_FIELDS = rf'(?:(?:"{_INSIDE}"[^,]*+|[^",][^,]*+|),)*+'
+_OPENS = rf'{_CLOSED_FIELDS}"{_INSIDE}\z'
+OPEN_IF_CLOSED_BEFORE = rf"\A{_OPENS}"
+OPEN_IF_OPEN_BEFORE = rf'\A{_INSIDE}(?:\z|"[^,]*+,{_OPENS})'
+#: One field with the comma before it.
+FIELD_PATTERN = rf',(?:"{_INSIDE}(?:"[^,]*+)?+|[^,]*+)'
 
 
 def _year_pattern(root: str) -> str:
@@ -109,10 +112,10 @@ def landing_inventory(
 def _clean_lines(lines: DataFrame) -> DataFrame:
     """Drop a byte-order mark before the first line and a carriage return at
     the end of every line."""
-    text = F.when(
-        F.col("line_number") == 1, F.regexp_replace("line", "^﻿", "")
-    ).otherwise(F.col("line"))
-    return lines.select("file_path", "line_number", F.regexp_replace(text, "\r\\z", "").alias("line"))
+    line = F.col("line")
+    text = F.when((F.col("line_number") == 1) & line.startswith("\ufeff"), F.substr(line, F.lit(2))).otherwise(line)
+    return lines.select("file_path", "line_number", text.alias("line")).withColumn(
+        "line", F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
 
 
 def header_validation(files: DataFrame, lines: DataFrame, root: str = LANDING_ROOT) -> DataFrame:
@@ -136,61 +139,98 @@ def header_validation(files: DataFrame, lines: DataFrame, root: str = LANDING_RO
     )
 
 
-def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+def _with_state(rows: DataFrame, within: list[str], order: str) -> DataFrame:
+    """Adds whether a field is open before each row, if none was open at the start
+    of its group (``from_closed``) and if one was (``from_open``).
+
+    Each row tells what it leaves behind a closed field (``if_closed``) and an open
+    one (``if_open``), as 0 or 1.  A row where both are the same settles the state;
+    one that turns both round counts as a flip."""
+    upto = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    flip = (F.col("if_closed") > F.col("if_open")).cast("int")
+    settled = F.when(F.col("if_closed") == F.col("if_open"), (F.col("if_closed") + F.col("flips")) % 2)
+    last = F.last(settled, ignorenulls=True).over(before)
+    flips = F.col("flips") - flip
+    return rows.withColumn("flips", F.sum(flip).over(upto)).select(
+        *rows.columns,
+        ((F.coalesce(last, F.lit(0)) + flips) % 2).alias("from_closed"),
+        ((F.coalesce(last, F.lit(1)) + flips) % 2).alias("from_open"))
+
+
+def _after(before: Column) -> Column:
+    return F.when(before == 0, F.col("if_closed")).otherwise(F.col("if_open"))
+
+
+def spanning_ranges(clean: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
+                    max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+    """Line ranges (file_path, first, last) of the records that span several lines."""
+    quoted = clean.where(F.col("line").contains('"')).select(
+        "file_path", "line_number",
+        F.floor((F.col("line_number") - 1) / F.lit(int(block_lines))).alias("block"),
+        F.col("line").rlike(OPEN_IF_CLOSED_BEFORE).cast("int").alias("if_closed"),
+        F.col("line").rlike(OPEN_IF_OPEN_BEFORE).cast("int").alias("if_open"))
+    local = _with_state(quoted, ["file_path", "block"], "line_number")
+    blocks = local.groupBy("file_path", "block").agg(
+        F.max_by(_after(F.col("from_closed")), "line_number").alias("if_closed"),
+        F.max_by(_after(F.col("from_open")), "line_number").alias("if_open"))
+    entries = _with_state(blocks, ["file_path"], "block").select(
+        "file_path", "block", F.col("from_closed").alias("entry"))
+    was = F.when(F.col("entry") == 0, F.col("from_closed")).otherwise(F.col("from_open"))
+    turns = local.join(entries, ["file_path", "block"]).withColumn("was", was).select(
+        "file_path", "line_number", "was", _after(F.col("was")).alias("now")).where("was <> now")
+    # Two rows per record that spans lines are left: where it opens and where it closes.
+    following = F.lead("line_number").over(Window.partitionBy("file_path").orderBy("line_number"))
+    return turns.select("file_path", F.col("line_number").alias("first"), following.alias("last"), "now").where(
+        (F.col("now") == 1) & (F.col("last") - F.col("first") < F.lit(int(max_record_lines)))).drop("now")
+
+
+def _part(line_number: str) -> Column:
+    return F.floor(F.col(line_number) / F.lit(_RANGE_LINES))
+
+
+def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
+                     max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
     """Physical lines (file_path, line_number, line) to records
     (file_path, ordinal, text); ordinal 1 is the file's first record."""
     clean = _clean_lines(lines)
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    blocked = clean.select(
-        "file_path", "line_number", "line",
-        (quotes % 2).cast("int").alias("p"),
-        F.floor((F.col("line_number") - 1) / F.lit(int(block_lines))).alias("block"),
-    )
-    in_block = Window.partitionBy("file_path", "block").orderBy("line_number")
-    before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = blocked.withColumn("lp", F.coalesce(F.sum("p").over(before), F.lit(0)) % 2)
-    # For either parity at the block's entry: records started so far in the block.
-    local = local.select(
-        "*",
-        F.sum((F.col("lp") == 0).cast("int")).over(upto).alias("c0"),
-        F.sum((F.col("lp") == 1).cast("int")).over(upto).alias("c1"),
-    )
-    blocks = local.groupBy("file_path", "block").agg(
-        (F.sum("p") % 2).alias("bp"),
-        F.sum((F.col("lp") == 0).cast("int")).alias("n0"),
-        F.sum((F.col("lp") == 1).cast("int")).alias("n1"),
-    )
-    chain = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("entry", F.coalesce(F.sum("bp").over(chain), F.lit(0)) % 2)
-    blocks = blocks.withColumn("n", F.when(F.col("entry") == 0, F.col("n0")).otherwise(F.col("n1")))
-    blocks = blocks.select(
-        "file_path", "block", "entry",
-        F.coalesce(F.sum("n").over(chain), F.lit(0)).alias("started_before"),
-    )
-    marked = local.join(blocks, ["file_path", "block"]).select(
-        "file_path", "line_number", "line",
-        (F.col("started_before")
-         + F.when(F.col("entry") == 0, F.col("c0")).otherwise(F.col("c1"))).alias("ordinal"),
-        ((F.col("entry") + F.col("lp")) % 2 == 0).alias("starts"),
-        ((F.col("entry") + F.col("lp") + F.col("p")) % 2 == 1).alias("open_after"),
-    )
-    single = marked.where(F.col("starts") & ~F.col("open_after")).select(
-        "file_path", "ordinal", F.col("line").alias("text")
-    )
-    spanning = marked.where(~F.col("starts") | F.col("open_after")).groupBy("file_path", "ordinal").agg(
+    one = F.lit(1).cast("bigint")
+    whole = lines.groupBy("file_path").agg(F.max("line_number").alias("end")).select(
+        "file_path", one.alias("first"), one.alias("last"), "end")
+    ranges = spanning_ranges(clean, block_lines, max_record_lines).withColumn("end", F.lit(None).cast("bigint"))
+    in_file = Window.partitionBy("file_path").orderBy("first")
+    # A stretch is a range and the single lines after it.
+    stretches = whole.unionByName(ranges).groupBy("file_path", "first").agg(
+        F.max("last").alias("last"), F.max("end").alias("end")
+    ).select(
+        "file_path", "first", "last",
+        F.coalesce(F.lead("first").over(in_file) - 1, F.first("end").over(in_file)).alias("until"),
+        F.coalesce(F.sum(F.col("last") - F.col("first")).over(in_file.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("lag"))
+    looked_up = stretches.withColumn("part", F.explode(F.sequence(_part("first"), _part("until"))))
+    placed = clean.withColumn("part", _part("line_number")).join(looked_up, ["file_path", "part"]).where(
+        F.col("line_number").between(F.col("first"), F.col("until")))
+    spans = (F.col("line_number") <= F.col("last")) & (F.col("first") < F.col("last"))
+    single = placed.where(~spans).select(
+        "file_path", (F.col("line_number") - F.col("lag") - (F.col("last") - F.col("first"))).alias("ordinal"),
+        F.col("line").alias("text"))
+    joined = placed.where(spans).groupBy("file_path", (F.col("first") - F.col("lag")).alias("ordinal")).agg(
         F.array_sort(F.collect_list(F.struct("line_number", "line"))).alias("parts")
     ).select("file_path", "ordinal", F.array_join(F.col("parts.line"), "\n").alias("text"))
-    return single.unionByName(spanning)
+    return single.unionByName(joined)
+
+
+def split_fields(text: Column) -> Column:
+    """The fields of a record's text, without their quotes."""
+    opening = rf'\A,"({_INSIDE})"?+'
 
+    def value(field: Column) -> Column:
+        inside = F.replace(F.regexp_extract(field, opening, 1), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith(',"'), F.concat(inside, F.regexp_replace(field, opening, ""))).otherwise(
+            F.substr(field, F.lit(2)))
 
-def parse_fields(text: Column) -> list[Column]:
-    """The 22 source fields of a record's text, null tokens applied."""
-    parsed = F.from_csv(text, SOURCE_TEXT_SCHEMA.simpleString(), CSV_OPTIONS)
-    return [
-        F.when(~parsed[name].isin(NULL_TOKENS), parsed[name]).alias(name)
-        for name in SOURCE_NAMES
-    ]
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), F.lit(0))
+    return F.when(text.contains('"'), F.transform(quoted, value)).otherwise(F.split(text, ",", -1))
 
 
 def records_from_lines(
@@ -200,11 +240,12 @@ def records_from_lines(
     record_number, report_year and the 22 fields as text."""
     records = assemble_records(lines.select("file_path", "line_number", "line"), block_lines)
     data = records.where((F.col("ordinal") > 1) & (F.col("text") != ""))
-    return data.select(
+    fields = [F.get("fields", F.lit(i)) for i in range(len(SOURCE_NAMES))]
+    return data.withColumn("fields", split_fields(F.col("text"))).select(
         "file_path",
         (F.col("ordinal") - 1).cast("bigint").alias("record_number"),
         folder_year(F.col("file_path"), root).alias("report_year"),
-        *parse_fields(F.col("text")),
+        *[F.when(~f.isin(NULL_TOKENS), f).alias(n) for f, n in zip(fields, SOURCE_NAMES, strict=True)],
     )
 
 

@@ -52,3 +52,36 @@ def test_random_files_match_python_csv(spark, files, block_lines):
     files_df = spark.createDataFrame(listing, "path string, size_bytes bigint")
     got = [tuple(r) for r in landing.csv_dialect_scan(files_df, lines_df, block_lines=block_lines).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+# Made-up raw lines for the test, quotes anywhere.
+RAW_LINE = st.text(alphabet='a,"" ', max_size=9)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(files=st.lists(st.lists(RAW_LINE, max_size=14), min_size=8, max_size=8), block_lines=st.integers(1, 5))
+def test_stray_quotes_read_as_python_reads_them(spark, files, block_lines):
+    rows, expected = [], []
+    for n, body in enumerate(files):
+        path = f"landing/year=202{n}/part.csv"
+        lines = [",".join(SOURCE_NAMES), *body, "the,end"]
+        if list(csv.reader(io.StringIO("\n".join(lines), newline="")))[-1] != ["the", "end"]:
+            lines.append('"')  # closes the field left open
+        rows += [(path, i, line) for i, line in enumerate(lines, 1)]
+        expected += _expected(path, "\n".join(lines), 2020 + n)
+    lines_df = spark.createDataFrame(rows, "file_path string, line_number bigint, line string")
+    got = [tuple(r) for r in landing.records_from_lines(lines_df, block_lines=block_lines).collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_a_quote_that_never_closes_keeps_the_lines_after_it(spark):
+    # Made-up file: the third line opens a field that nothing closes.
+    text = [",".join(SOURCE_NAMES), '1,Tube 5" Clinic', '2,"North', "3,South", "4,West"]
+    lines = spark.createDataFrame([("landing/year=2024/a.csv", i, t) for i, t in enumerate(text, 1)],
+                                  "file_path string, line_number bigint, line string")
+    got = sorted((r[1], r[3], r[4]) for r in landing.records_from_lines(lines).collect())
+    assert got == [(1, "1", 'Tube 5" Clinic'), (2, "2", "North"), (3, "3", "South"), (4, "4", "West")]
+    closed = lines.unionAll(spark.createDataFrame([("landing/year=2024/a.csv", 6, '5,East"')], lines.schema))
+    assert landing.records_from_lines(closed).count() == 2
+    records = landing.assemble_records(closed, max_record_lines=3).collect()
+    assert sorted(r["ordinal"] for r in records) == [1, 2, 3, 4, 5, 6]
