@@ -32,7 +32,8 @@ from pyspark.sql import functions as F
 from rxlake.operators import quality, typed
 from rxlake.plans.warehouse import Warehouse
 from rxlake.schemas import SOURCE_NAMES
-from rxlake.sources import lake, landing
+from rxlake.session import new_run_folder
+from rxlake.sources import lake, landing, landing_folder
 
 REPORT_SCHEMA = (
     "year int, files bigint, rows_read bigint, rows_loaded bigint, rows_rejected bigint, "
@@ -76,6 +77,16 @@ def staged_records(wh: Warehouse) -> DataFrame:
     ).parquet(f"{wh.root}/staging/landing_records")
 
 
+def load_records(wh: Warehouse, records: DataFrame, year: int) -> int:
+    """Replace the year in the raw table with the records that type; how many."""
+    seen = Observation(f"loaded_{year}_{uuid.uuid4().hex}")
+    wh.replace_years(typed.typed_load(records).observe(seen, F.count(F.lit(1)).alias("rows")))
+    rows = int(seen.get.get("rows", 0))
+    if rows == 0:
+        wh.empty_year(year)
+    return rows
+
+
 def ingest_year(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int,
                 block_lines: int = landing.DEFAULT_BLOCK_LINES,
                 rows_before: int | None = None) -> DataFrame:
@@ -102,12 +113,7 @@ def ingest_year(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int,
         .drop("report_year").write.mode("overwrite")
         .parquet(f"{wh.quarantine_path('landing_rejects')}/report_year={year}")
     )
-    loaded_seen = Observation(f"loaded_{year}_{uuid.uuid4().hex}")
-    good = typed.typed_load(records).observe(loaded_seen, F.count(F.lit(1)).alias("rows"))
-    wh.replace_years(good)
-    rows_loaded = int(loaded_seen.get.get("rows", 0))
-    if rows_loaded == 0:
-        wh.empty_year(year)
+    rows_loaded = load_records(wh, records, year)
     return _report(wh, dict(
         year=year, files=len(usable), rows_read=rows_read, rows_loaded=rows_loaded,
         rows_rejected=int(rejected_seen.get.get("rows", 0)), rows_replaced=replaced,
@@ -115,6 +121,64 @@ def ingest_year(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int,
     ))
 
 
+STEPS = ["land", "register", "create_table", "load"]
+
+
+def run_steps(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int,
+              steps: list[str] = STEPS, run: int = 1) -> DataFrame:
+    """Run the chosen steps of a year's load, in their fixed order:
+
+    * ``land`` writes the year's landing records to the lake;
+    * ``register`` makes the lake folder readable through the lake table;
+    * ``create_table`` creates the raw table if absent;
+    * ``load`` replaces the year in the raw table by the lake's records and
+      quarantines those that fail typing.  It needs no landing files, and fails
+      before it changes anything if the year was never landed.
+
+    One row per step: what it did, the rows it handled and the raw table's rows
+    of the year after it."""
+    if unknown := set(steps) - set(STEPS):
+        raise ValueError(f"unknown steps: {sorted(unknown)}")
+    wh.create_namespaces()
+
+    def land() -> int:
+        if landing.csv_files(files, year=year).where("size_bytes > 0").isEmpty():
+            raise ValueError(f"no landing file with content for {year}")
+        return lake.land_year(landing.csv_year_scan(files, lines, year), lake_root(wh), year)
+
+    def register() -> int:
+        readable = lake.register_lake(wh.spark, lake_table(wh), lake_root(wh)).where(F.col("report_year") == year)
+        return sum(r["rows"] for r in readable.collect())
+
+    def load() -> int:
+        records = lake.read_year(wh.spark, lake_root(wh), year)
+        typed.with_types(records.where(typed.rejected(records))).where("size(failing_columns) > 0").drop(
+            "report_year").write.mode("overwrite").parquet(f"{wh.quarantine_path('lake_rejects')}/report_year={year}")
+        return load_records(wh, records, year)
+
+    actions = {"land": land, "register": register, "create_table": wh.create_raw_table, "load": load}
+    report = []
+    for step in STEPS:
+        rows = actions[step]() if step in steps else None
+        report.append((run, step, "done" if step in steps else "skipped", rows,
+                       wh.year_count(year) if wh.raw_exists() else 0))
+    return wh.spark.createDataFrame(
+        report, "run int, step string, status string, rows bigint, year_rows_after bigint")
+
+
+def load_csv_folder(wh: Warehouse, folder: str) -> DataFrame:
+    """Load the CSV files under ``<folder>/landing/year=YYYY/``, each year found
+    there replacing its year in the raw table; the report of each year.
+
+    The listing with each file's status and the check of the header lines are
+    written to the warehouse's ``runs`` folder first."""
+    files, lines = landing_folder.read_folder(wh.spark, folder, new_run_folder(wh.spark, "folder-lines"))
+    run = f"{wh.root}/runs/{listing_fingerprint(files)}"
+    landing.landing_inventory(files, landing_years(files)).write.mode("overwrite").parquet(f"{run}/inventory")
+    landing.header_validation(files, lines).write.mode("overwrite").parquet(f"{run}/headers")
+    return ingest_landing_zone(wh, files, lines)
+
+
 def landing_years(files: DataFrame) -> list[int]:
     """Years with at least one listed CSV file."""
     years = landing.csv_files(files).where(F.col("report_year").isNotNull()).select("report_year")

@@ -17,6 +17,7 @@ from rxlake.plans import ingest
 from rxlake.plans.warehouse import Warehouse
 from rxlake.session import new_run_folder, read_table, stage_parquet
 from rxlake.sources import hospital, lake, landing
+from rxlake.streaming import landing_stream
 
 PRESCRIBER_TABLE = "rx_prescriber_drug"
 LANDING_FILES_TABLE = "rx_landing_files"
@@ -391,6 +392,32 @@ def revision_diff(spark: SparkSession, data_dir: str, year: int = 2022) -> DataF
     return ingest.revision_diff(raw_input(spark, data_dir), new_rows, year)
 
 
+def streamed_landing(spark: SparkSession, data_dir: str) -> str:
+    """Load all landing lines there are as a stream; the folder of its results."""
+    run = new_run_folder(spark, "landing-stream")
+    # A file stream reads folders or patterns; the table may be a single file.
+    lines = landing_stream.read_landing_stream(spark, f"{data_dir.rstrip('/')}/{LANDING_LINES_TABLE}.parquet*")
+    landing_stream.start_landing_load(lines, lambda: landing_listing(spark, data_dir), f"{run}/out",
+                                      f"{run}/checkpoint", available_now=True).awaitTermination()
+    return f"{run}/out"
+
+
+def landing_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing_stream.loaded_records(spark, streamed_landing(spark, data_dir))
+
+
+def streaming_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing_stream.state_totals(spark, streamed_landing(spark, data_dir))
+
+
+def land_then_load(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Land a year's files in one run and load them into the warehouse in another."""
+    wh = seeded_warehouse(spark, data_dir, "steps")
+    zone = landing_listing(spark, data_dir), landing_lines(spark, data_dir)
+    landed = ingest.run_steps(wh, *zone, year, ["land", "register"], run=1)
+    return landed.unionByName(ingest.run_steps(wh, *zone, year, ["create_table", "load"], run=2))
+
+
 def ge65_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ge65_share_by_state(raw_input(spark, data_dir))
 

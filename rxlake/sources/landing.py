@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxlake.schemas import SOURCE_NAMES
+from rxlake.session import stage_parquet
 
 LANDING_ROOT = "landing"
 NULL_TOKENS = ["", "NULL", "null"]
@@ -207,7 +208,9 @@ def assemble_records(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES,
         F.coalesce(F.lead("first").over(in_file) - 1, F.first("end").over(in_file)).alias("until"),
         F.coalesce(F.sum(F.col("last") - F.col("first")).over(in_file.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("lag"))
-    looked_up = stretches.withColumn("part", F.explode(F.sequence(_part("first"), _part("until"))))
+    # Written once: both kinds of records below must see the same ranges, and Spark
+    # then knows their size when it chooses how to join them.
+    looked_up = stage_parquet(stretches, "record-ranges").withColumn("part", F.explode(F.sequence(_part("first"), _part("until"))))
     placed = clean.withColumn("part", _part("line_number")).join(looked_up, ["file_path", "part"]).where(
         F.col("line_number").between(F.col("first"), F.col("until")))
     spans = (F.col("line_number") <= F.col("last")) & (F.col("first") < F.col("last"))

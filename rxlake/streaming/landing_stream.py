@@ -1,9 +1,11 @@
 """Continuous loading of landing files, and running totals over what loads.
 
-Landing lines arrive as Parquet files in a drop folder, a whole source file
-at a time, in arrival order.  ``start_landing_load`` runs a Structured
-Streaming query over that folder; each micro-batch is parsed, typed and
-written by the same batch code as a yearly load (``foreachBatch``):
+Landing lines arrive as Parquet files in a drop folder.  ``start_landing_load``
+runs a Structured Streaming query over that folder; each micro-batch is parsed,
+typed and written by the same batch code as a yearly load (``foreachBatch``).
+One source file may be spread over several micro-batches: its lines wait in
+``<out>/waiting`` until they add up to the size that the landing listing gives
+for the file.  Only whole files are parsed:
 
 * accepted records go to ``<out>/table``, partitioned by report_year and by
   the micro-batch that loaded them;
@@ -14,11 +16,14 @@ written by the same batch code as a yearly load (``foreachBatch``):
   later is skipped;
 * the batch id is recorded in ``<out>/batches`` last.
 
-The streaming checkpoint fixes which input files belong to which batch id.
-A batch that was already recorded is skipped when Spark replays it after a
-restart; one that was not is redone, and since each of its writes replaces
-exactly that batch's partitions, a redo leaves no partial or doubled rows,
-in the table or in the running state.
+The streaming checkpoint fixes which input files belong to which batch.  A
+batch is known by its stream and its number, so that a stream with a new
+checkpoint, which counts from 0 again, is not taken for the earlier one; what
+the earlier one loaded is skipped by the log of files.  A batch that was
+already recorded is skipped when Spark replays it after a restart; one that was
+not is redone, and since each of its writes replaces exactly that batch's
+partitions, a redo leaves no partial or doubled rows, in the table or in the
+running state.
 
 ``state_totals`` folds the running state into totals per state and year:
 accepted rows, claims, exact spend and distinct prescribers (an NPI seen in
@@ -28,6 +33,8 @@ holds one row per (year, state, NPI) and batch, far fewer than the records.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,17 +48,18 @@ LINES_SCHEMA = "file_path string, line_number bigint, line string, received_at t
 STATE_KEYS = ["report_year", "prscrbr_state_abrvtn", "prscrbr_npi"]
 STATE_SCHEMA = (
     "report_year int, prscrbr_state_abrvtn string, prscrbr_npi string, rows bigint, "
-    "claims bigint, cents bigint, load_batch bigint"
+    "claims bigint, cents bigint, load_batch string"
 )
 QUARANTINE_SCHEMA = (
     "file_path string, record_number bigint, report_year int, failing_columns array<string>, "
-    "raw_tot_clms string, raw_tot_drug_cst string, load_batch bigint"
+    "raw_tot_clms string, raw_tot_drug_cst string, load_batch string"
 )
 LOADED_COLUMNS = ["file_path", "record_number", *RAW_NAMES]
+WAITING_SCHEMA = "file_path string, line_number bigint, line string, load_batch string"
 TABLE_SCHEMA = (
     "file_path string, record_number bigint, "
     + ", ".join(f"{n} {t}" for n, t in RAW_COLUMNS[1:])
-    + ", report_year int, load_batch bigint"
+    + ", report_year int, load_batch string"
 )
 
 
@@ -66,49 +74,75 @@ def read_landing_stream(spark: SparkSession, drop_folder: str, max_files_per_tri
 class LandingLoader:
     """The per-micro-batch work of the continuous landing load."""
 
-    def __init__(self, out_root: str, root: str = landing.LANDING_ROOT,
+    def __init__(self, out_root: str, listing: Callable[[], DataFrame], root: str = landing.LANDING_ROOT,
                  block_lines: int = landing.DEFAULT_BLOCK_LINES):
         self.out = out_root.rstrip("/")
+        self.listing = listing
         self.root = root
         self.block_lines = block_lines
 
     def prepare(self, spark: SparkSession) -> None:
         """Create the logs, the state and the quarantine so that they can be
         read before the first batch."""
-        for path, schema in ((f"{self.out}/batches", "load_batch bigint"),
-                             (f"{self.out}/files", "file_path string, load_batch bigint"),
+        for path, schema in ((f"{self.out}/batches", "load_batch string"),
+                             (f"{self.out}/files", "file_path string, load_batch string"),
                              (f"{self.out}/state", STATE_SCHEMA),
+                             (f"{self.out}/waiting", WAITING_SCHEMA),
                              (f"{self.out}/quarantine", QUARANTINE_SCHEMA)):
             spark.createDataFrame([], schema).write.mode("append").parquet(path)
 
-    def _done(self, spark: SparkSession, batch_id: int) -> bool:
-        log = spark.read.schema("load_batch bigint").parquet(f"{self.out}/batches")
-        return not log.where(F.col("load_batch") == batch_id).isEmpty()
+    def _done(self, spark: SparkSession, load: str) -> bool:
+        log = spark.read.schema("load_batch string").parquet(f"{self.out}/batches")
+        return not log.where(F.col("load_batch") == load).isEmpty()
+
+    def _whole_files(self, lines: DataFrame) -> DataFrame:
+        """Paths of the listed files whose lines are all there.  Every line counts
+        one byte for its line break, which the last line may lack."""
+        sizes = landing.csv_files(self.listing(), self.root).groupBy("file_path").agg(
+            F.max("size_bytes").alias("size_bytes"))
+        held = lines.groupBy("file_path").agg(F.sum(F.octet_length("line") + 1).alias("held_bytes"))
+        return held.join(sizes, "file_path").where("held_bytes >= size_bytes").select("file_path")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if self._done(spark, batch_id):
+        # The stream's id is kept in its checkpoint and outlives restarts.
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load, previous = f"{stream}-{batch_id}", f"{stream}-{batch_id - 1}"
+        if self._done(spark, load):
             return
-        csv_lines = batch.where(landing.is_csv_name(F.col("file_path"))).dropDuplicates(
-            ["file_path", "line_number"])
-        seen = spark.read.schema("file_path string, load_batch bigint").parquet(f"{self.out}/files")
-        fresh = csv_lines.join(
-            seen.where(F.col("load_batch") < batch_id).select("file_path"), "file_path", "left_anti"
+        load_batch = F.lit(load).alias("load_batch")
+        loaded = spark.read.schema("file_path string, load_batch string").parquet(f"{self.out}/files").where(
+            F.col("load_batch") != load)
+        waiting = spark.read.schema(WAITING_SCHEMA).parquet(f"{self.out}/waiting").where(
+            F.col("load_batch") == previous).drop("load_batch")
+        arrived_path = f"{self.out}/staging/arrived/{load}"
+        (
+            batch.where(landing.is_csv_name(F.col("file_path"))).select("file_path", "line_number", "line")
+            .unionByName(waiting).dropDuplicates(["file_path", "line_number"])
+            .join(loaded.select("file_path"), "file_path", "left_anti")
+            .write.mode("overwrite").parquet(arrived_path)
         )
+        arrived = spark.read.parquet(arrived_path)
+        whole = self._whole_files(arrived)
+        (
+            arrived.join(whole, "file_path", "left_anti").select("*", load_batch)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("load_batch").parquet(f"{self.out}/waiting")
+        )
+        fresh = arrived.join(whole, "file_path", "left_semi")
         records = landing.records_from_lines(fresh, self.root, self.block_lines)
         # Stage the parsed batch once; the writes below read it back.
-        staged_path = f"{self.out}/staging/load_batch={batch_id}"
+        staged_path = f"{self.out}/staging/records/{load}"
         records.write.mode("overwrite").parquet(staged_path)
         staged = spark.read.parquet(staged_path)
-        batch_col = F.lit(batch_id).cast("bigint").alias("load_batch")
         (
             typed.typed_load(staged, keep=("file_path", "record_number"))
-            .select("file_path", "record_number", *RAW_NAMES[1:], "report_year", batch_col)
+            .select("file_path", "record_number", *RAW_NAMES[1:], "report_year", load_batch)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("report_year", "load_batch").parquet(f"{self.out}/table")
         )
         (
-            typed.load_rejects(staged).select("*", batch_col)
+            typed.load_rejects(staged).select("*", load_batch)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_batch").parquet(f"{self.out}/quarantine")
         )
@@ -117,28 +151,30 @@ class LandingLoader:
                 F.count(F.lit(1)).alias("rows"),
                 F.sum("tot_clms").alias("claims"),
                 F.sum(to_minor_units("tot_drug_cst")).alias("cents"),
-            ).select("*", batch_col)
+            ).select("*", load_batch)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_batch").parquet(f"{self.out}/state")
         )
         (
-            fresh.select("file_path").distinct().withColumn("load_batch", F.lit(batch_id).cast("bigint"))
+            fresh.select("file_path").distinct().select("*", load_batch)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_batch").parquet(f"{self.out}/files")
         )
-        self.commit(spark, batch_id)
+        self.commit(spark, load)
 
-    def commit(self, spark: SparkSession, batch_id: int) -> None:
+    def commit(self, spark: SparkSession, load: str) -> None:
         """Record the batch as done; only now would a replay skip it."""
-        spark.createDataFrame([(batch_id,)], "load_batch bigint").write.mode("append").parquet(
+        spark.createDataFrame([(load,)], "load_batch string").write.mode("append").parquet(
             f"{self.out}/batches")
 
 
-def start_landing_load(lines_stream: DataFrame, out_root: str, checkpoint: str,
+def start_landing_load(lines_stream: DataFrame, listing: Callable[[], DataFrame], out_root: str, checkpoint: str,
                        available_now: bool = False, processing_time: str | None = None,
                        block_lines: int = landing.DEFAULT_BLOCK_LINES) -> StreamingQuery:
-    """Start the continuous landing load of ``lines_stream`` into ``out_root``."""
-    loader = LandingLoader(out_root, block_lines=block_lines)
+    """Start the continuous landing load of ``lines_stream`` into ``out_root``.
+
+    ``listing`` returns the landing listing as it is now (path, size_bytes)."""
+    loader = LandingLoader(out_root, listing, block_lines=block_lines)
     loader.prepare(lines_stream.sparkSession)
     writer = lines_stream.writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint)
     if available_now:

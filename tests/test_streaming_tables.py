@@ -1,19 +1,18 @@
-import os
+"""The landing lines loaded as a stream equal the same lines loaded at once."""
+
 from collections import defaultdict
 
-from _checks.streaming import arrivals
+from rxlake.plans import jobs
 from rxlake.schemas import RAW_NAMES
+from rxlake.streaming import landing_stream
 from tests.csv_brute_force import typed_records
 from tests.oracle import duck, normalise
 
 
-def test_stream_load_equals_batch_typing_once(spark, data_root):
-    from rxlake.streaming import landing_stream
-
-    folder = os.path.join(data_root, "odd")
-    out = arrivals.run_stream(spark, folder)
+def test_stream_load_equals_batch_typing_once(spark, odd):
+    out = jobs.streamed_landing(spark, odd)
     got = landing_stream.loaded_records(spark, out)
-    good, bad = typed_records(duck(folder))
+    good, bad = typed_records(duck(odd))
     assert got.columns == ["file_path", "record_number", *RAW_NAMES]
     assert normalise(tuple(r) for r in got.collect()) == normalise(good)
     rejected = [(r[0], r[1], r[2], tuple(r[3]), r[4], r[5])
@@ -21,10 +20,9 @@ def test_stream_load_equals_batch_typing_once(spark, data_root):
     assert normalise(rejected) == normalise(bad)
 
 
-def test_stream_totals_equal_batch_totals(spark, data_root):
-    folder = os.path.join(data_root, "sf0.001")
-    got = {(r[0], r[1]): tuple(r)[2:] for r in arrivals.streaming_state_totals(spark, folder).collect()}
-    good, _ = typed_records(duck(folder))
+def test_stream_totals_equal_batch_totals(spark, sf0001):
+    got = {(r[0], r[1]): tuple(r)[2:] for r in jobs.streaming_state_totals(spark, sf0001).collect()}
+    good, _ = typed_records(duck(sf0001))
     idx = {n: i + 2 for i, n in enumerate(RAW_NAMES)}
     acc = defaultdict(lambda: [0, None, None, set()])
     for g in good:
