@@ -2,7 +2,8 @@
 
 1. Benchmark items become TF-IDF vectors, with document frequencies counted
    over the whole corpus.  A randomised SVD, whose products are summed over the
-   items' partitions, gives the latent space that the items span.
+   items' partitions, gives the latent space that the items span.  It has as
+   many axes as items, so no item loses a part of its direction.
 2. Documents are read as overlapping passages.  A passage is a candidate for an
    item if their cosine in the latent space is high enough.  A passage can't
    reach more than the share of its weight that lies on words of the benchmark,
@@ -33,7 +34,6 @@ LEAST_ITEM_WORDS = 5
 LEAST_COSINE = 0.45
 #: The words of a block of items share at most so many coordinates.
 PLACES = 1 << 14
-RANK = 256
 
 
 @dataclass(frozen=True)
@@ -117,7 +117,7 @@ def _latent_axes(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray,
         parts = items.select("text").coalesce(4).mapInArrow(multiply, "sum binary").collect()
         return sum(np.frombuffer(p["sum"], np.float32) for p in parts).reshape(-1, right.shape[1]).astype(np.float64)
 
-    base = np.random.default_rng(0).standard_normal((places, rank))
+    base = np.random.default_rng(0).standard_normal((places, min(rank, places)))
     for _ in range(2):
         base = np.linalg.qr(summed(base, False))[0]
     values, vectors = np.linalg.eigh(summed(base, True))
@@ -141,7 +141,7 @@ def _prepared(items: DataFrame, docs: DataFrame) -> _Items | None:
     n_docs = docs.count()
     weights = np.log((2 + n_docs) / (1 + _frequencies(docs, vocabulary)))
     with_answer = items.select(F.concat_ws(" ", "text", answer).alias("text"))
-    axes = _latent_axes(with_answer, vocabulary, weights, min(RANK, len(ids)))
+    axes = _latent_axes(with_answer, vocabulary, weights, len(ids))
     directions = np.stack([_tf_idf(w, vocabulary, weights) for w in words]).astype(np.float32) @ axes
     return _Items(ids, words, answers, vocabulary, weights, math.log(2 + n_docs) * 0.8, axes, directions)
 

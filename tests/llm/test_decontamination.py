@@ -56,3 +56,23 @@ def test_odd_rows(spark):
     assert find_benchmark_passages(docs.limit(0), benchmark).count() == 0
     assert find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
     assert find_benchmark_passages(docs, benchmark.drop("answer")).where(F.col("doc_id").isin(3, 4)).count() == 2
+
+
+def made_up_text(rng, n_words):
+    """Words made up for the tests, the first ones far more common than the last."""
+    return " ".join(f"w{int(6000 ** rng.random())}" for _ in range(n_words))
+
+
+def lost_copies(spark, lengths, seed):
+    """The items, of these lengths in words, whose verbatim copy in a longer text is not found."""
+    rng = random.Random(seed)
+    items = [(i, made_up_text(rng, n)) for i, n in enumerate(lengths)]
+    docs = [(i, f"{made_up_text(rng, rng.randrange(40, 80))} {text} {made_up_text(rng, 60)}") for i, text in items]
+    found = find_benchmark_passages(spark.createDataFrame(docs, "doc_id bigint, text string").repartition(4),
+                                    spark.createDataFrame(items, "item_id bigint, text string"))
+    own = {r["item_id"] for r in found.where("doc_id = item_id and share = 1").collect()}
+    return [(i, lengths[i]) for i, _ in items if i not in own]
+
+
+def test_finds_every_item_of_a_large_benchmark(spark):
+    assert lost_copies(spark, [30] * 1100, seed=3) == []
