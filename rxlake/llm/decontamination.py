@@ -1,17 +1,18 @@
 """Find documents that hold passages of a benchmark, word for word or reworded.
 
-1. Benchmark items become TF-IDF vectors, with document frequencies counted
-   over the whole corpus.  A randomised SVD, whose products are summed over the
-   items' partitions, gives the latent space that the items span.  It has as
-   many axes as items, so no item loses a part of its direction.
-2. Documents are read as overlapping passages.  A passage is a candidate for an
-   item if their cosine in the latent space is high enough.  A passage can't
-   reach more than the share of its weight that lies on words of the benchmark,
-   so most passages are ruled out before they are projected.
+1. Benchmark items, long ones in pieces, become TF-IDF vectors, with document
+   frequencies counted over the whole corpus.  A randomised SVD, whose products
+   are summed over the items' partitions, gives the latent space that the pieces
+   span.  It has as many axes as pieces, so none loses a part of its direction.
+2. Documents are read as overlapping passages, about as long as the pieces they
+   are held against.  A passage is a candidate for an item if its cosine with a
+   piece is high enough in the latent space.  A passage can't reach more than
+   the share of its weight that lies on words of these pieces, so most passages
+   are ruled out before they are projected.
 3. A candidate is confirmed if the longest common subsequence of words covers
    enough of the item and also of its answer.
 
-The benchmark is handled in blocks of items, so what a task holds is bounded.
+The benchmark is handled in blocks of pieces, so what a task holds is bounded.
 """
 
 from __future__ import annotations
@@ -28,18 +29,34 @@ from pyspark.sql import functions as F
 from rxlake.llm.text_arrays import TextBlock, text_blocks
 from rxlake.session import stage_parquet
 
-PASSAGE_WORDS, PASSAGE_STEP = 32, 8
-ITEMS_PER_BLOCK = 1000
+#: Passages for pieces of at least so many words: their length and step.  Shorter
+#: pieces are held against every run of words of their own length.
+PASSAGES = {24: (32, 8), 16: (16, 4)}
+LONGEST_PIECE = 64
+PIECES_PER_BLOCK = 1000
 LEAST_ITEM_WORDS = 5
 LEAST_COSINE = 0.45
-#: The words of a block of items share at most so many coordinates.
+#: The words of a block share at most so many coordinates.
 PLACES = 1 << 14
 
 
+@dataclass(frozen=True)
+class _Search:
+    """Pieces that are held against passages of the same length: the item of each,
+    which words of the vocabulary they have, and what each word adds to the
+    product of a passage and a piece in the latent space."""
+
+    length: int
+    step: int
+    items: np.ndarray
+    has_word: np.ndarray
+    products: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Items:
     """The items of a block: ids, words, where the answer starts, the sorted
-    vocabulary with its weights, the latent axes and each item's direction."""
+    vocabulary with its weights, and the searches for their pieces."""
 
     ids: list[int]
     words: list[np.ndarray]
@@ -47,8 +64,17 @@ class _Items:
     vocabulary: np.ndarray
     weights: np.ndarray
     unseen: float
-    axes: np.ndarray
-    directions: np.ndarray
+    searches: list[_Search]
+
+
+def _pieces(words: np.ndarray) -> list[np.ndarray]:
+    """An item's words in pieces of about equal length; none if it is too short."""
+    return np.array_split(words, -(-len(words) // LONGEST_PIECE)) if len(words) >= LEAST_ITEM_WORDS else []
+
+
+def _passage(n_words: int) -> tuple[int, int]:
+    """Length and step of the passages for a piece of so many words."""
+    return next((passage for least, passage in PASSAGES.items() if n_words >= least), (n_words, 1))
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -96,20 +122,20 @@ def _tf_idf(words: np.ndarray, vocabulary: np.ndarray, weights: np.ndarray) -> n
 
 
 def _latent_axes(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, rank: int) -> np.ndarray:
-    """The leading right singular vectors of the items' TF-IDF matrix, by a
+    """The leading right singular vectors of the pieces' TF-IDF matrix, by a
     randomised range finder with one power iteration."""
 
     places = min(PLACES, len(vocabulary))
 
     def summed(right: np.ndarray, both: bool) -> np.ndarray:
-        """The sum of A' A right over all items (or of right' A' A right)."""
+        """The sum of A' A right over all pieces (or of right' A' A right)."""
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros((right.shape[1] if both else places, right.shape[1]))
             for batch in batches:
                 for _, block in text_blocks(batch.column(0), 1 << 16):
                     hashes, first = block.word_hashes(lower=True), block.first_word
-                    rows = np.stack([_tf_idf(hashes[a:b], vocabulary, weights) if b > a else np.zeros(places)
-                                     for a, b in zip(first[:-1], first[1:], strict=True)])
+                    rows = np.array([_tf_idf(piece, vocabulary, weights) for a, b in zip(first[:-1], first[1:], strict=True)
+                                     for piece in _pieces(hashes[a:b])]).reshape(-1, places)
                     found = rows @ right
                     total += (found if both else rows).T @ found
             yield pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], names=["sum"])
@@ -141,9 +167,15 @@ def _prepared(items: DataFrame, docs: DataFrame) -> _Items | None:
     n_docs = docs.count()
     weights = np.log((2 + n_docs) / (1 + _frequencies(docs, vocabulary)))
     with_answer = items.select(F.concat_ws(" ", "text", answer).alias("text"))
-    axes = _latent_axes(with_answer, vocabulary, weights, len(ids))
-    directions = np.stack([_tf_idf(w, vocabulary, weights) for w in words]).astype(np.float32) @ axes
-    return _Items(ids, words, answers, vocabulary, weights, math.log(2 + n_docs) * 0.8, axes, directions)
+    pieces = [(i, piece) for i, w in enumerate(words) for piece in _pieces(w)]
+    axes = _latent_axes(with_answer, vocabulary, weights, len(pieces))
+    searches = []
+    for length, step in sorted({_passage(len(piece)) for _, piece in pieces}):
+        own = [(i, piece) for i, piece in pieces if _passage(len(piece)) == (length, step)]
+        directions = np.stack([_tf_idf(piece, vocabulary, weights) for _, piece in own]).astype(np.float32) @ axes
+        has_word = np.isin(vocabulary, np.concatenate([piece for _, piece in own]))
+        searches.append(_Search(length, step, np.array([i for i, _ in own]), has_word, axes @ directions.T))
+    return _Items(ids, words, answers, vocabulary, weights, math.log(2 + n_docs) * 0.8, searches)
 
 
 def _rows_of_words(column: pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray]]:
@@ -152,37 +184,44 @@ def _rows_of_words(column: pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray]]:
         yield from ((at + i, hashes[first[i] : first[i + 1]]) for i in range(block.rows))
 
 
-def _candidates(block: TextBlock, words: np.ndarray, items: _Items) -> Iterator[tuple[int, int, int]]:
-    """(row, first word, item) of passages whose cosine with an item is high."""
+def _candidates(block: TextBlock, words: np.ndarray, items: _Items) -> Iterator[tuple[int, int, int, int]]:
+    """(row, first word, end, item) of passages whose cosine with a piece of an
+    item is high."""
     at, known = _look_up(items.vocabulary, words)
     weight = np.where(known, items.weights[at], items.unseen)
     mass = np.concatenate([[0], np.cumsum(weight * weight)])
-    on_items = np.concatenate([[0], np.cumsum(np.where(known, weight * weight, 0))])
     first = block.first_word
-    rows = np.repeat(np.arange(block.rows), -(-np.diff(first) // PASSAGE_STEP))
-    nth = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    lo = first[rows] + PASSAGE_STEP * nth
-    hi = np.minimum(lo + PASSAGE_WORDS, first[rows + 1])
-    total = np.maximum(mass[hi] - mass[lo], 1e-12)
-    likely = np.flatnonzero((on_items[hi] - on_items[lo] >= LEAST_COSINE**2 * total))
-    place = at % PLACES
-    for part in np.split(likely, range(512, len(likely), 512)):
-        latent = np.zeros((len(part), items.axes.shape[1]), np.float32)
-        for i, p in enumerate(part):
-            own = np.arange(lo[p], hi[p])[known[lo[p] : hi[p]]]
-            latent[i] = weight[own].astype(np.float32) @ items.axes[place[own]]
-        cosine = latent @ items.directions.T / np.sqrt(total[part])[:, None]
-        for i, item in zip(*np.nonzero(cosine >= LEAST_COSINE), strict=True):
-            yield int(rows[part[i]]), int(lo[part[i]]), int(item)
-
-
-def _coverage(words: np.ndarray, lo: int, hi: int, at: int, item: np.ndarray, answer: int,
+    for search in items.searches:
+        own = known & search.has_word[at]
+        on_items = np.concatenate([[0], np.cumsum(np.where(own, weight * weight, 0))])
+        rows = np.repeat(np.arange(block.rows), -(-np.diff(first) // search.step))
+        nth = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        lo = first[rows] + search.step * nth
+        hi = np.minimum(lo + search.length, first[rows + 1])
+        total = np.maximum(mass[hi] - mass[lo], 1e-12)
+        likely = np.flatnonzero(on_items[hi] - on_items[lo] >= LEAST_COSINE**2 * total)
+        rows, lo, hi, total = rows[likely], lo[likely], hi[likely], total[likely]
+        # Passages overlap, so the products are summed once along their words.
+        opened, closed = (np.bincount(edge, minlength=len(words) + 1) for edge in (lo, hi))
+        used = np.flatnonzero(own & (np.cumsum(opened - closed)[:-1] > 0))
+        begin, end = np.searchsorted(used, lo), np.searchsorted(used, hi)
+        for part in (slice(i, i + 128) for i in range(0, len(likely), 128)):
+            here = used[begin[part][0] : end[part][-1]]
+            sums = np.zeros((len(here) + 1, len(search.items)), np.float32)
+            np.cumsum(search.products[at[here] % PLACES] * weight[here, None].astype(np.float32), axis=0, out=sums[1:])
+            product = sums[end[part] - begin[part][0]] - sums[begin[part] - begin[part][0]]
+            for i, piece in zip(*np.nonzero(product >= LEAST_COSINE * np.sqrt(total[part])[:, None]), strict=True):
+                i += part.start
+                yield int(rows[i]), int(lo[i]), int(hi[i]), int(search.items[piece])
+
+
+def _coverage(words: np.ndarray, lo: int, hi: int, passage: tuple[int, int], item: np.ndarray, answer: int,
               least_share: float) -> tuple[float, float]:
     """The best share of an item, and there of its answer, that is found in one
-    stretch of about its length around word ``at`` of the document ``lo:hi``.
+    stretch of about its length around a passage of the document ``lo:hi``.
     Where too few of its words occur at all, both are 0."""
     span = len(item) * 5 // 4 + 1
-    begin, end = max(lo, at - len(item)), min(hi, at + PASSAGE_WORDS + len(item))
+    begin, end = max(lo, passage[0] - len(item)), min(hi, passage[1] + len(item))
     best = (0.0, 0.0)
     if np.isin(item, words[begin:end]).mean() < least_share:
         return best
@@ -207,7 +246,9 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_share:
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     columns = [c for c in ("item_id", "text", "answer") if c in benchmark.columns]
     benchmark = benchmark.where("item_id is not null and text is not null").select(*columns).dropDuplicates(["item_id"])
-    blocks = max(1, -(-benchmark.count() // ITEMS_PER_BLOCK))
+    text = F.concat_ws(" ", *(c for c in columns if c != "item_id"))
+    n_pieces = benchmark.agg(F.sum(F.ceil(F.size(F.split(text, r"[\x20\x09-\x0D]+")) / LONGEST_PIECE))).first()[0] or 0
+    blocks = max(1, -(-n_pieces // PIECES_PER_BLOCK))
     blocked = stage_parquet(benchmark.withColumn("_block", F.pmod(F.xxhash64("item_id"), F.lit(blocks))), "benchmark")
     found = docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, share double")
     for number in range(blocks):
@@ -226,11 +267,11 @@ def _found(docs: DataFrame, items: _Items, least_share: float, least_answer: flo
             ids, out = batch.column(0), {}
             for at, block in text_blocks(batch.column(1)):
                 words, first = block.word_hashes(lower=True), block.first_word
-                for row, start, item in _candidates(block, words, items):
+                for row, start, end, item in _candidates(block, words, items):
                     key = ids[at + row].as_py(), items.ids[item]
                     if out.get(key, 0) >= least_share:
                         continue
-                    share, answer = _coverage(words, first[row], first[row + 1], start, items.words[item],
+                    share, answer = _coverage(words, first[row], first[row + 1], (start, end), items.words[item],
                                               items.answers[item], least_share)
                     if share >= least_share and answer >= least_answer:
                         out[key] = share

@@ -76,3 +76,8 @@ def lost_copies(spark, lengths, seed):
 
 def test_finds_every_item_of_a_large_benchmark(spark):
     assert lost_copies(spark, [30] * 1100, seed=3) == []
+
+
+def test_finds_short_and_long_items(spark):
+    lengths = [5, 8, 10, 12, 15, 16, 23, 24, 64, 65, 200, 220, 300]
+    assert lost_copies(spark, lengths * 20, seed=5) == []
