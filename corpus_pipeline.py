@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlake.llm import decontamination, near_duplicates, packing, quality_classifier, repeated_passages
+from rxlake.llm import decontamination, insults, near_duplicates, packing, quality_classifier, repeated_passages
 from rxlake.session import read_table, stage_parquet
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality scorer rejects."""
-    return quality_classifier.good_documents(docs)
+    """Drop documents that the quality scorer rejects, and those that insult people."""
+    return insults.without_insulting_documents(quality_classifier.good_documents(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
