@@ -246,7 +246,20 @@ def _open_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
-    """``docs`` with one document, the smallest doc_id, of each group."""
+    """``docs`` with one document, the smallest doc_id, of each group.
+
+    Of rows that repeat a doc_id and its text, one is kept.  Rows without a
+    doc_id are all kept.
+    """
     dropped = near_duplicates(docs, shingle_words, similarity).where("not kept").select(
         F.col("doc_id").alias("_dropped_id"))
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped_id"), "left_anti")
+    kept = docs.join(dropped, docs["doc_id"] == F.col("_dropped_id"), "left_anti")
+    repeated = stage_parquet(
+        docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("_repeated_id")).agg(F.count(F.lit(1)).alias("n"))
+        .where("n > 1").select("_repeated_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    # Only rows with a repeated id are shuffled with their texts.
+    again = F.col("doc_id") == F.col("_repeated_id")
+    return kept.join(repeated, again, "left_anti").unionByName(
+        kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -72,3 +72,11 @@ def test_missing_ids_empty_tables_and_extra_columns(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
     kept = without_near_duplicates(docs)
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {None, 1}
+
+
+def test_keeps_one_of_repeated_rows(spark):
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "other words stand here"), (2, "a b c d e f"), (3, None), (3, None),
+            (4, "g h i j k l"), (None, "m n o p q r"), (None, "m n o p q r")]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [rows[0], rows[2], rows[4], rows[6], rows[7], rows[8]], key=str)
