@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxlake.llm import (decontamination, language_id, near_duplicates, packing, quality_classifier,
-                        quality_rules, repeated_passages, sharding, token_totals, tokens)
+from rxlake.llm import (decontamination, fill_in_middle, filter_audit, language_id, near_duplicates, packing,
+                        quality_classifier, quality_rules, repeated_passages, sharding, token_archive, token_totals,
+                        tokens)
 from rxlake.session import new_run_folder, read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -80,3 +81,28 @@ def token_count_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = token_totals.TokenTotals(spark, new_run_folder(spark, "token-totals"))
     totals.commit("documents", added=token_totals.token_counts(read_table(spark, data_dir, "documents"), versions))
     return totals.totals()
+
+
+def archived_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to a compressed archive and read it
+    back; per document where its ids lie, and their checksum."""
+    folder = new_run_folder(spark, "token-archive")
+    token_archive.write_archive(read_table(spark, data_dir, "documents"), folder)
+    return token_archive.read_archive(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange all documents for learning to fill in the middle; digests of the
+    results and of the texts restored from them."""
+    arranged = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    return arranged.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                           F.sha2("output", 256).alias("output_sha256"),
+                           F.sha2(fill_in_middle.original_text("output", "form"), 256).alias("restored_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply five filters to all documents in every order, and count what each
+    step removes."""
+    return filter_audit.filter_interactions(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
