@@ -37,20 +37,29 @@ _TEXT_BLOCK_BYTES = 1 << 23
 
 
 def tokenized(docs: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
-    """(doc_id, ids) per row of ``docs``: the text's token ids and ``end_id``, as
-    little-endian unsigned 32-bit integers."""
+    """(doc_id, low, high) per row of ``docs``: the lower and the upper 16 bits of
+    the text's token ids and ``end_id``.  Apart from each other they take half the
+    disk, as the upper ones are mostly zeros."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, block in text_blocks(batch["text"], _TEXT_BLOCK_BYTES):
                 ids, bounds = block_token_ids(block, vocabulary)
-                ids = np.insert(ids, bounds[1:], end_id).astype("<u4")
-                offsets = (4 * (bounds + np.arange(len(bounds)))).astype(np.int32)
-                column = pa.Array.from_buffers(pa.binary(), block.rows, [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, block.rows), column], ["doc_id", "ids"])
+                halves = np.insert(ids, bounds[1:], end_id).astype("<u4").view("<u2").reshape(-1, 2)
+                offsets = pa.py_buffer((2 * (bounds + np.arange(len(bounds)))).astype(np.int32))
+                columns = [pa.Array.from_buffers(pa.binary(), block.rows, [None, offsets, pa.py_buffer(half.copy())])
+                           for half in halves.T]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(at, block.rows), *columns], ["doc_id", "low", "high"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, low binary, high binary")
+
+
+def _joined_halves(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The ids of each row."""
+    for low, high in zip(batch["low"], batch["high"]):
+        ids = np.frombuffer(high.as_buffer(), "<u2").astype(np.uint32) << np.uint32(16)
+        yield ids | np.frombuffer(low.as_buffer(), "<u2")
 
 
 def id_counts(tokens: DataFrame) -> np.ndarray:
@@ -59,14 +68,14 @@ def id_counts(tokens: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch["ids"]:
-                here = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+            for ids in _joined_halves(batch):
+                here = np.bincount(ids, minlength=len(total))
                 here[: len(total)] += total
                 total = here
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
-    rows = tokens.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect()
+    rows = tokens.select("low", "high").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).collect()
     out = np.zeros(max((r["id"] for r in rows), default=-1) + 1, np.int64)
     out[[r["id"] for r in rows]] = [r["n"] for r in rows]
     return out
@@ -94,10 +103,10 @@ def _block_rows(tokens: DataFrame, lengths: np.ndarray) -> DataFrame:
                 ("file", pa.int32()), ("start", pa.int64()), ("n_ids", pa.int64()),
                 ("doc_ids", pa.list_(batch["doc_id"].type)), ("n_tokens", pa.list_(pa.int64())),
                 ("checkpoints", pa.binary()), ("bits", pa.binary())])
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _joined_halves(batch)):
                 doc_ids.append(doc_id)
-                pieces.append(np.frombuffer(ids.as_buffer(), "<u4"))
-                size += len(pieces[-1])
+                pieces.append(ids)
+                size += len(ids)
                 if size >= BLOCK_IDS:
                     yield block()
                     start, doc_ids, pieces, size = start + size, [], [], 0
@@ -118,8 +127,8 @@ def write_archive(docs: DataFrame, folder: str, vocabulary: str | None = None) -
 
     # The digest puts rows of one doc_id in a fixed order and lets them part.
     order = ["doc_id", "digest"]
-    ordered = tokens.withColumn("digest", F.xxhash64("ids")).repartitionByRange(*order).sortWithinPartitions(*order)
-    _block_rows(ordered.select("doc_id", "ids"), lengths).write.parquet(f"{folder}/blocks")
+    ordered = tokens.withColumn("digest", F.xxhash64("low", "high")).repartitionByRange(*order).sortWithinPartitions(*order)
+    _block_rows(ordered.drop("digest"), lengths).write.parquet(f"{folder}/blocks")
 
     before, files = 0, []
     totals = spark.read.parquet(f"{folder}/blocks").groupBy("file").agg(F.sum("n_ids").alias("n")).collect()
