@@ -24,6 +24,8 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxlake.session import stage_parquet
+
 FILTERS = "ABCDE"
 COPIES = "E"
 _WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -53,7 +55,8 @@ def later_copies(texts: DataFrame) -> DataFrame:
     """The rows of ``texts`` (doc_id, hash, text, ...) whose text a row with a
     smaller ``doc_id`` also has."""
     repeated = texts.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    candidates = texts.join(repeated, "hash", "left_semi")
+    # Written once, as both sides of the next join need these texts.
+    candidates = stage_parquet(texts.join(repeated, "hash", "left_semi"), "repeated-texts")
     first = candidates.groupBy("hash", "text").agg(F.min("doc_id").alias("first_id"))
     a, b = candidates.alias("a"), first.alias("b")
     return a.join(b, (F.col("a.hash") == F.col("b.hash")) & (F.col("a.text") == F.col("b.text"))
