@@ -20,13 +20,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     edges = stage_parquet(edges, "links")
-    before = None
+    before = _content(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = _to_smallest(both, "b > a")
         small = _to_smallest(large, "true")
         edges = stage_parquet(small, "links")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _content(edges)
         if now == before:
             break
         before = now
@@ -34,11 +34,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
+def _content(edges: DataFrame) -> tuple:
+    """The number of links and a sum of their hashes: equal for equal tables."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
 def _to_smallest(pairs: DataFrame, which: str) -> DataFrame:
     """Link the neighbours ``b`` of each ``a`` (those for which ``which``
     holds), and ``a`` itself, to the smallest of ``a`` and its neighbours."""
     lowest = pairs.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    joined = pairs.join(lowest, "a").where(which)
+    # Both sides are dealt by node already; a broadcast would pass through the driver.
+    joined = pairs.join(lowest.hint("shuffle_hash"), "a").where(which)
     moved = joined.select(F.col("b").alias("x"), F.col("m").alias("y"))
     own = lowest.select(F.col("a").alias("x"), F.col("m").alias("y"))
     return moved.unionByName(own).where("x != y").select(
