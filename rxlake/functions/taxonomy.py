@@ -141,3 +141,17 @@ def brand_generic(brand: str, generic: str) -> Column:
     """``Generic`` when both drug names are non-null and exactly equal, else ``Brand``."""
     b, g = F.col(brand), F.col(generic)
     return F.when(b.isNotNull() & g.isNotNull() & (b == g), F.lit("Generic")).otherwise(F.lit("Brand"))
+
+
+def sql_functions() -> dict[str, tuple[str, str]]:
+    """Parameters and body of the SQL functions that classify single values.
+
+    They never give NULL: a missing state code counts as an unlisted one, and a
+    missing specialty as ``Unknown``, which is what the fact says for it."""
+    other = _sql_text(OTHER_STATE)
+    return {
+        "state_name": ("code STRING", f"COALESCE({state_name_sql('code')}, {other})"),
+        "state_region": ("code STRING", f"COALESCE({region_sql('code')}, {other})"),
+        "specialty_group": ("specialty STRING", f"COALESCE({specialty_group_sql('specialty')}, 'Unknown')"),
+        "brand_generic": ("brand STRING, generic STRING", "CASE WHEN brand = generic THEN 'Generic' ELSE 'Brand' END"),
+    }

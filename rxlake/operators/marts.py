@@ -150,24 +150,8 @@ SELECT state_code, {taxonomy.state_name_sql('state_code')} AS state_name,
 FROM (SELECT DISTINCT prscrbr_state_abrvtn AS state_code FROM rx_prescriber_drug
       WHERE prscrbr_state_abrvtn IS NOT NULL)
 """
-SPEC_SQL = f"""
-SELECT specialty, {taxonomy.specialty_group_sql('specialty')} AS specialty_group
-FROM (SELECT DISTINCT COALESCE(prscrbr_type, 'Unknown') AS specialty FROM rx_prescriber_drug)
-"""
 _SPEND = money_sum_sql("f.total_drug_cost")
 
-MART_SPECIALTY_SUMMARY_SQL = f"""
-SELECT f.prscrbr_type AS specialty, s.specialty_group,
-       CAST(f.report_year AS INTEGER) AS report_year,
-       {_SPEND} AS total_drug_spend,
-       CAST(SUM(f.total_claims) AS BIGINT) AS total_claims,
-       CAST(SUM(f.total_beneficiaries) AS BIGINT) AS total_beneficiaries,
-       COUNT(DISTINCT f.prscrbr_npi) AS total_prescribers,
-       {_SPEND} / NULLIF(SUM(f.total_claims), 0) AS avg_cost_per_claim
-FROM ({FACT_SQL}) f LEFT JOIN ({SPEC_SQL}) s ON f.prscrbr_type = s.specialty
-GROUP BY f.prscrbr_type, s.specialty_group, f.report_year
-"""
-
 MART_BRAND_GENERIC_SUMMARY_SQL = f"""
 SELECT CAST(f.report_year AS INTEGER) AS report_year, f.brnd_name, f.gnrc_name,
        CASE WHEN f.brnd_name = f.gnrc_name THEN 'Generic' ELSE 'Brand' END AS brand_generic,

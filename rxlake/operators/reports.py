@@ -22,7 +22,6 @@ from rxlake.functions.ranking import positions
 from rxlake.operators.marts import (
     FACT_SQL,
     MART_BRAND_GENERIC_SUMMARY_SQL,
-    MART_SPECIALTY_SUMMARY_SQL,
 )
 
 ATTRIBUTES = ["prscrbr_last_org_name", "prscrbr_first_name", "prscrbr_city",
@@ -44,15 +43,13 @@ def dim_prescriber(fct: DataFrame) -> DataFrame:
     The latest year's attributes are picked with one ``min`` over a struct
     ordered (year descending, then each attribute ascending with nulls last),
     so this is a single partial-then-final aggregate with no sort per NPI."""
-    pick = F.struct(
-        (-F.col("report_year")).alias("neg_year"),
-        *[item for a in ATTRIBUTES for item in (F.col(a).isNull().alias(f"{a}_null"), F.col(a))],
-    )
+    pick = F.struct((-F.col("report_year")).alias("neg_year"), *_attribute_order())
     agg = fct.where(F.col("prscrbr_npi").isNotNull()).groupBy("prscrbr_npi").agg(
         F.min(pick).alias("latest"),
         F.min("report_year").alias("first_year"),
         F.max("report_year").alias("last_year"),
-        F.size(F.collect_set("report_year")).alias("years_present"),
+        # One bit per year, which tells years less than 64 apart from each other.
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, pmod(report_year, 64))"))).alias("years_present"),
     )
     return agg.select(
         "prscrbr_npi",
@@ -63,6 +60,47 @@ def dim_prescriber(fct: DataFrame) -> DataFrame:
     )
 
 
+def _attribute_order() -> list[Column]:
+    """The attributes, as fields that sort in ascending order with nulls last."""
+    return [item for a in ATTRIBUTES for item in (F.col(a).isNull().alias(f"{a}_null"), F.col(a))]
+
+
+def dim_prescriber_history(fct: DataFrame) -> DataFrame:
+    """One row per NPI and period of years in which its attributes stay the same.
+
+    A year's attributes are chosen as in ``dim_prescriber``.  A period ends where
+    the next begins, so years without rows belong to the period before them; the
+    last one is open.  Spend and claims are those of all the NPI's rows in it."""
+    yearly = fct.where(F.col("prscrbr_npi").isNotNull()).groupBy("prscrbr_npi", "report_year").agg(
+        F.min(F.struct(*_attribute_order())).alias("held"),
+        F.sum(to_minor_units("total_drug_cost")).alias("cents"), F.sum("total_claims").alias("claims"))
+    by_year = Window.partitionBy("prscrbr_npi").orderBy("report_year")
+    changed = F.when(F.col("held").eqNullSafe(F.lag("held").over(by_year)), 0).otherwise(1)
+    periods = (
+        yearly.withColumn("changed", changed).withColumn("period", F.sum("changed").over(by_year))
+        .groupBy("prscrbr_npi", "period").agg(
+            F.min("report_year").cast("int").alias("valid_from"), F.min("held").alias("held"),
+            from_minor_units(F.sum("cents")).alias("total_drug_spend"), F.sum("claims").cast("bigint").alias("total_claims"))
+    )
+    next_from = F.lead("valid_from").over(Window.partitionBy("prscrbr_npi").orderBy("period"))
+    return periods.select(
+        "prscrbr_npi", "valid_from", (next_from - 1).cast("int").alias("valid_to"),
+        *[F.col(f"held.{a}").alias(a) for a in ATTRIBUTES], "total_drug_spend", "total_claims")
+
+
+def with_attributes_held(fct: DataFrame, history: DataFrame) -> DataFrame:
+    """The fact with the attributes that each prescriber had in the row's own
+    year, in place of those written on the row; rows without an NPI keep theirs."""
+    held = history.select(F.col("prscrbr_npi").alias("held_npi"), "valid_from", "valid_to",
+                          *[F.col(a).alias(f"held_{a}") for a in ATTRIBUTES])
+    in_period = (F.col("prscrbr_npi") == F.col("held_npi")) & (F.col("report_year") >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (F.col("report_year") <= F.col("valid_to")))
+    joined = fct.join(held, in_period, "left")
+    return joined.select(*[
+        F.when(F.col("held_npi").isNotNull(), F.col(f"held_{c}")).otherwise(F.col(c)).alias(c) if c in ATTRIBUTES else c
+        for c in fct.columns])
+
+
 def dim_drug(fct: DataFrame) -> DataFrame:
     """Distinct brand and generic name pairs with their label and year span."""
     return fct.groupBy("brnd_name", "gnrc_name").agg(
@@ -545,11 +583,15 @@ FROM g
 """
 
 SPECIALTY_COMPARISON_SQL = f"""
-WITH m AS ({MART_SPECIALTY_SUMMARY_SQL}),
-y AS (SELECT *, SUM(total_drug_spend) OVER (PARTITION BY report_year)
+WITH spent AS (
+  SELECT COALESCE(prscrbr_type, 'Unknown') AS specialty, CAST(report_year AS INTEGER) AS report_year,
+         CAST(SUM(tot_clms) AS BIGINT) AS total_claims, {money_sum_sql('tot_drug_cst')} AS spend
+  FROM rx_prescriber_drug GROUP BY ALL),
+y AS (SELECT *, spend / NULLIF(total_claims, 0) AS avg_cost_per_claim,
+             SUM(spend) OVER (PARTITION BY report_year)
                 / NULLIF(SUM(total_claims) OVER (PARTITION BY report_year), 0) AS year_cost_per_claim
-      FROM m)
-SELECT report_year, specialty, specialty_group, total_claims,
+      FROM spent)
+SELECT report_year, specialty, {taxonomy.specialty_group_sql('specialty')} AS specialty_group, total_claims,
        CAST(RANK() OVER (PARTITION BY report_year ORDER BY total_claims DESC NULLS LAST) AS INTEGER) AS claims_rank,
        avg_cost_per_claim, year_cost_per_claim,
        avg_cost_per_claim / NULLIF(year_cost_per_claim, 0) AS cost_index

@@ -10,8 +10,8 @@ One year is loaded as:
 3. land the year-stamped text records as gzip CSV in the lake's year folder
    and register the lake's year folders with the catalog;
 4. quarantine records that fail typing, with the failing column names;
-5. replace the year in the raw table with the typed good records (dynamic
-   partition overwrite; an empty year is cleared explicitly);
+5. replace the year in the raw table with the typed good records, in one step
+   that can be undone;
 6. count the year and the table afterwards.
 
 Every step replaces what an earlier run of the same year wrote, so a rerun
@@ -25,14 +25,17 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rxlake.functions.measures import money_sum
 from rxlake.operators import quality, typed
+from rxlake.operators.marts import MART_NAMES
 from rxlake.plans.warehouse import Warehouse
 from rxlake.schemas import SOURCE_NAMES
-from rxlake.session import new_run_folder
+from rxlake.session import new_run_folder, stage_parquet
 from rxlake.sources import lake, landing, landing_folder
 
 REPORT_SCHEMA = (
@@ -54,6 +57,17 @@ def _report(wh: Warehouse, row: dict) -> DataFrame:
     return wh.spark.createDataFrame([row], REPORT_SCHEMA)
 
 
+def land_all_years(wh: Warehouse, files: DataFrame, lines: DataFrame) -> None:
+    """Write the lake folder of every landing year, all records in one job.  A year
+    whose files hold only a header gets a folder without records."""
+    records = stage_parquet(landing.csv_dialect_scan(files, lines), "landing-records")
+    lake.land_years(records, lake_root(wh))
+    filled = {r["report_year"] for r in records.select("report_year").distinct().collect()}
+    for year in landing_years(files.where("size_bytes > 0")):
+        if year not in filled:
+            lake.land_year(records.limit(0), lake_root(wh), year)
+
+
 def stage_year(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int,
                block_lines: int = landing.DEFAULT_BLOCK_LINES) -> DataFrame:
     """Parse one year's non-empty CSV files and stage the records as Parquet."""
@@ -263,6 +277,40 @@ def reload_year(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int,
     return wh.raw()
 
 
+def year_contents(rows: DataFrame) -> DataFrame:
+    """Rows, claims and spend per year."""
+    return rows.groupBy("report_year").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("tot_clms").cast("bigint").alias("total_claims"),
+        money_sum("tot_drug_cst").alias("total_drug_spend"))
+
+
+def undo_year_load(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int) -> DataFrame:
+    """Reload a year from its landing files and undo that; what the raw table holds
+    per year at the start and after each of the two."""
+    steps = {"start": lambda: None, "reload": lambda: reload_year(wh, files, lines, year), "undo": lambda: wh.undo_load(year)}
+    seen = []
+    for step, action in steps.items():
+        action()
+        seen.append(stage_parquet(year_contents(wh.raw()), "year-contents").select(F.lit(step).alias("step"), "*"))
+    return seen[0].unionByName(seen[1]).unionByName(seen[2])
+
+
+def refresh_changed_years(wh: Warehouse, files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Load every landing year and bring the stored marts up to date by rebuilding
+    only what changed; per mart and year its rows and sums, and whether it was
+    rebuilt."""
+    ingest_landing_zone(wh, files, lines)
+    rebuilt = wh.refresh_marts()
+    parts = [
+        wh.model(name).groupBy("report_year").agg(
+            F.count(F.lit(1)).alias("rows"), money_sum("total_drug_spend").alias("total_drug_spend"),
+            F.sum("total_claims").cast("bigint").alias("total_claims"),
+        ).select(F.lit(name).alias("model"), "*", F.col("report_year").isin(rebuilt).alias("rebuilt"))
+        for name in MART_NAMES
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def delete_year(wh: Warehouse, year: int) -> DataFrame:
     """Remove one year; report the rows it held and the rows that remain."""
     wh.create_raw_table()

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rxlake.operators import approx, clusters, marts, models, profiles, quality, reports, typed
-from rxlake.plans import ingest
+from rxlake.plans import ingest, prescriber_counts
 from rxlake.plans.warehouse import Warehouse
 from rxlake.session import new_run_folder, read_table, stage_parquet
 from rxlake.sources import hospital, lake, landing
@@ -144,6 +144,30 @@ def dim_prescriber(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dim_prescriber(fact_input(spark, data_dir))
 
 
+def dim_prescriber_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.dim_prescriber_history(fact_input(spark, data_dir))
+
+
+def prescriber_counts_by_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct prescribers for every span of years, from a stored summary."""
+    wh = attached_warehouse(spark, data_dir, "spans")
+    return prescriber_counts.prescriber_counts_by_span(prescriber_counts.refresh_summary(wh))
+
+
+def sql_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the classification functions and call each, in plain SQL, for every
+    value in the fact."""
+    wh = attached_warehouse(spark, data_dir, "functions")
+    arguments = {"state_name": ["prscrbr_state_abrvtn"], "state_region": ["prscrbr_state_abrvtn"],
+                 "specialty_group": ["prscrbr_type"], "brand_generic": ["brnd_name", "gnrc_name"]}
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{name}' AS function_name, {columns[0]} AS argument, "
+        f"{columns[1] if len(columns) > 1 else 'CAST(NULL AS STRING)'} AS second_argument, "
+        f"{function}({', '.join(columns)}) AS result "
+        f"FROM (SELECT DISTINCT {', '.join(columns)} FROM {wh.model_name('fct_prescriptions')})"
+        for name, function in wh.create_functions().items() for columns in [arguments[name]]))
+
+
 def dim_drug(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.dim_drug(fact_input(spark, data_dir))
 
@@ -336,8 +360,7 @@ def partition_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     register the lake's year folders with the catalog; rows readable per year."""
     wh = new_warehouse(spark, "recovery")
     wh.create_namespaces()
-    files, lines = landing_listing(spark, data_dir), landing_lines(spark, data_dir)
-    lake.land_years(landing.csv_dialect_scan(files, lines), ingest.lake_root(wh))
+    ingest.land_all_years(wh, landing_listing(spark, data_dir), landing_lines(spark, data_dir))
     return lake.register_lake(spark, ingest.lake_table(wh), ingest.lake_root(wh))
 
 
@@ -371,6 +394,19 @@ def delete_year(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFra
     return ingest.delete_year(wh, year)
 
 
+def undo_year_load(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
+    """Reload a year from its re-issued files, and take the load back."""
+    wh = seeded_warehouse(spark, data_dir, "undo")
+    return ingest.undo_year_load(wh, landing_listing(spark, data_dir), landing_lines(spark, data_dir), year)
+
+
+def refresh_changed_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, load the landing zone and rebuild only the loaded years."""
+    wh = seeded_warehouse(spark, data_dir, "changed")
+    wh.materialize_marts()
+    return ingest.refresh_changed_years(wh, landing_listing(spark, data_dir), landing_lines(spark, data_dir))
+
+
 def lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.lake_reconciliation(landing_listing(spark, data_dir), landing_lines(spark, data_dir),
                                       raw_input(spark, data_dir))

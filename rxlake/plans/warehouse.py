@@ -3,25 +3,23 @@
 Layout under one root folder (a path every executor can reach)::
 
     root/db/<prefix>_<layer>/          namespace folders
-    root/tables/rx_prescriber_drug/    raw table, report_year=YYYY/ partitions
-    root/tables/<mart>/                stored marts
+    root/tables/rx_prescriber_drug/    raw table, load=<id>/report_year=YYYY/
+    root/tables/<mart>/                stored marts, by report_year
     root/quarantine/<name>/            rejected input records
 
 Namespaces, one per layer: ``<prefix>_raw``, ``<prefix>_staging``,
 ``<prefix>_analytics`` and ``<prefix>_marts``.  Staging, fact and dimensions
 are persistent SQL views, so they always reflect the raw table at read time;
-marts are Parquet tables fully replaced on each build.
-
-Replacing a year writes with dynamic partition overwrite straight to the
-table's folder: Spark writes into a staging folder and only swaps the touched
-partitions in at commit, so a failed job leaves the old rows of the year in
-place and other years are never touched.  An empty replacement (a header-only
-file) would leave the old year in place under dynamic overwrite, so it is
-done as a static overwrite of that one partition from an empty selection.
+marts are Parquet tables, built anew in full or only for the years that changed.
+
+Replacing a year writes its rows to a new folder and then points the year's
+partition there (see ``year_versions``).  A failed job leaves the table as it was,
+other years are never touched, and a load can be undone.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +28,7 @@ from pyspark.sql import functions as F
 from rxlake.functions import taxonomy
 from rxlake.operators import marts as mart_ops
 from rxlake.operators import models
+from rxlake.plans.year_versions import YearVersions, show_years, written_years
 from rxlake.schemas import RAW_COLUMNS, RAW_COMMENTS, RAW_NAMES
 
 RAW_TABLE = "rx_prescriber_drug"
@@ -88,6 +87,8 @@ class Warehouse:
         """Create the namespaces and the 23-column raw table, partitioned by
         report_year, if absent.  An existing table is left as it is."""
         self.create_namespaces()
+        if self.raw_exists():
+            return
         columns = ", ".join(
             f"{n} {t.upper()} COMMENT '{RAW_COMMENTS[n]}'" for n, t in RAW_COLUMNS
         )
@@ -95,6 +96,13 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {self.raw_table} ({columns}) "
             f"USING parquet PARTITIONED BY (report_year) LOCATION '{self.raw_path}'"
         )
+        self.versions.create_log()
+        self.versions.restore()
+
+    @property
+    def versions(self) -> YearVersions:
+        """The stored versions of the raw table's years."""
+        return YearVersions(self.spark, self.raw_table, f"{self.db('raw')}.year_changes", f"{self.root}/runs/year_changes")
 
     def attach_raw(self, path: str) -> None:
         """Expose existing Parquet data at ``path`` as the raw table, read only.
@@ -121,44 +129,33 @@ class Warehouse:
             rows, "position int, column_name string, data_type string, nullable boolean, is_partition boolean"
         ).orderBy("position")
 
-    def refresh_raw(self) -> None:
-        """Register year folders written under the table path and refresh the
-        cached file listing.  Years are only ever removed by ``empty_year``,
-        which drops the partition from the catalog itself."""
-        self.spark.sql(f"ALTER TABLE {self.raw_table} RECOVER PARTITIONS")
-        self.spark.sql(f"REFRESH TABLE {self.raw_table}")
-
     def year_count(self, year: int) -> int:
         return self.raw().where(F.col("report_year") == F.lit(year)).count()
 
     def replace_years(self, rows: DataFrame) -> None:
         """Replace the years present in ``rows`` (23 raw columns) and leave all
-        other years untouched.  Atomic per job: on failure no year changes.
+        other years untouched.  On failure no year changes.
 
         Each task sorts its rows by year, state and NPI before writing (no
         shuffle), so Parquet min/max statistics let state and prescriber
         filters skip row groups."""
+        folder = f"{self.raw_path}/load={uuid.uuid4().hex}"
         (
             rows.select(*RAW_NAMES)
             .sortWithinPartitions("report_year", "prscrbr_state_abrvtn", "prscrbr_npi")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("report_year")
-            .parquet(self.raw_path)
+            .write.partitionBy("report_year").parquet(folder)
         )
-        self.refresh_raw()
+        if years := written_years(self.spark, folder):
+            self.versions.replace(years)
 
     def empty_year(self, year: int) -> None:
         """Remove every row of ``year`` and the partition itself."""
-        nothing = ", ".join(f"CAST(NULL AS {t.upper()}) AS {n}" for n, t in RAW_COLUMNS[1:])
-        self.spark.sql(
-            f"INSERT OVERWRITE TABLE {self.raw_table} PARTITION (report_year={int(year)}) "
-            f"SELECT {nothing} WHERE false"
-        )
-        self.spark.sql(
-            f"ALTER TABLE {self.raw_table} DROP IF EXISTS PARTITION (report_year={int(year)})"
-        )
-        self.spark.sql(f"REFRESH TABLE {self.raw_table}")
+        self.versions.replace({int(year): None})
+
+    def undo_load(self, year: int) -> bool:
+        """Give ``year`` the rows it held before it was last loaded or emptied;
+        whether there was such a change."""
+        return self.versions.undo(int(year))
 
     def load_raw(self, rows: DataFrame) -> None:
         """Create the raw table if needed and replace the years in ``rows``."""
@@ -223,17 +220,67 @@ class Warehouse:
         )
         return self.spark.table(qualified)
 
-    def materialize_marts(self, names: list[str] | None = None) -> dict[str, DataFrame]:
-        """Rebuild the marts from the fact as tables, replacing old versions."""
+    def store_by_year(self, rows: DataFrame, name: str, years: list[int] | None = None) -> None:
+        """Write ``rows`` as the table ``<prefix>_marts.name``, partitioned by
+        report_year.  With ``years``, replace only these in the table there is:
+        files of other years stay, and a year without rows goes."""
+        self.create_namespaces()
+        table = f"{self.db('marts')}.{name}"
+        if years is None:
+            (rows.write.mode("overwrite").format("parquet").partitionBy("report_year")
+             .option("path", self.table_path(name)).saveAsTable(table))
+            return
+        folder = f"{self.table_path(name)}/refresh={uuid.uuid4().hex}"
+        rows.write.partitionBy("report_year").parquet(folder)
+        show_years(self.spark, table, dict.fromkeys(years) | written_years(self.spark, folder))
+
+    def create_functions(self) -> dict[str, str]:
+        """Create the classification rules as SQL functions; their full names."""
+        self.create_namespaces()
+        names = {}
+        for name, (parameters, body) in taxonomy.sql_functions().items():
+            names[name] = f"{self.db('analytics')}.{name}"
+            self.spark.sql(f"CREATE OR REPLACE FUNCTION {names[name]}({parameters}) RETURNS STRING RETURN {body}")
+        return names
+
+    def refresh_marts(self) -> list[int]:
+        """Rebuild the marts' rows of the years that were loaded, emptied or
+        undone since the marts were last built; these years.  A refresh that was
+        stopped is done again from its start."""
+        log = f"{self.db('marts')}.mart_refreshes"
+        built = self.spark.table(log).agg(F.max("change")).first()[0] if self.spark.catalog.tableExists(log) else None
+        if built is None:
+            raise ValueError("the marts were never built in full")
+        years = sorted({r["report_year"] for r in self.versions.changes() if r["change"] > built})
+        if years:
+            self.materialize_marts(years=years)
+        return years
+
+    def _note_marts_built(self, change: int) -> None:
+        log = f"{self.db('marts')}.mart_refreshes"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {log} (change BIGINT) USING parquet "
+                       f"LOCATION '{self.root}/runs/mart_refreshes'")
+        self.spark.createDataFrame([(change,)], "change bigint").coalesce(1).write.insertInto(log)
+
+    def materialize_marts(self, names: list[str] | None = None, years: list[int] | None = None) -> dict[str, DataFrame]:
+        """Rebuild the marts from the fact as tables: all of them, or only the
+        rows of ``years``."""
+        # An attached raw table has no log of changes.
+        logged = names is None and self.spark.catalog.tableExists(self.versions.log)
+        seen = max((r["change"] for r in self.versions.changes()), default=0) if logged else None
         fct = self.fact()
-        return {
-            name: self.store_table(mart_ops.build_mart(name, fct), name)
-            for name in (names or mart_ops.MART_NAMES)
-        }
+        if years is not None:
+            fct = fct.where(F.col("report_year").isin(years))
+        for name in names or mart_ops.MART_NAMES:
+            self.store_by_year(mart_ops.build_mart(name, fct), name, years)
+        if logged:
+            self._note_marts_built(seen)
+        return {name: self.model(name) for name in names or mart_ops.MART_NAMES}
 
     def model(self, name: str) -> DataFrame:
-        """A built model, read through the catalog."""
-        return self.spark.table(self.model_name(name))
+        """A built model, read through the catalog, with its columns in order."""
+        stored = self.spark.table(self.model_name(name))
+        return stored.select(*mart_ops.build_mart(name, self.fact()).columns) if name in mart_ops.MART_NAMES else stored
 
 
 # Plain SQL of the same result, used by the tests: the raw table's schema as created.

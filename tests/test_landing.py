@@ -80,7 +80,8 @@ def test_partition_recovery_lists_written_years(spark, sf0001):
     files, lines = _inputs(spark, sf0001)
     got = {r["report_year"]: r["rows"] for r in jobs.partition_recovery(spark, sf0001).collect()}
     counts = Counter(r[2] for r in parsed_records(duck(sf0001)))
-    assert got == {y: n for y, n in counts.items()}
+    # The files of 2020 hold a header alone.
+    assert got == {2020: 0, **counts}
 
 
 def test_raw_table_create_is_idempotent(spark, sf0001):

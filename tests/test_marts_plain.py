@@ -59,6 +59,23 @@ def test_prescriber_mart(spark, request, scale):
             None if cents is None else cents / 100, claims, people)
 
 
+@pytest.mark.parametrize("scale", ["sf0001", "odd"])
+def test_specialty_mart(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    want = summed(folder, lambda r: (r["prscrbr_type"] or "Unknown", r["report_year"]))
+    rows = jobs.mart_specialty_summary(spark, folder).collect()
+    assert len(rows) == len(want)
+    for r in rows:
+        cents, claims, people, prescribers = want[r["specialty"], r["report_year"]]
+        spend = None if cents is None else cents / 100
+        assert (r["total_drug_spend"], r["total_claims"], r["total_beneficiaries"], r["total_prescribers"]) == (
+            spend, claims, people, len(prescribers))
+        assert r["avg_cost_per_claim"] == (None if share(spend, claims) is None else pytest.approx(share(spend, claims)))
+    groups = {r["specialty"]: r["specialty_group"] for r in rows}
+    known = {"Family Practice": "Primary Care", "Nurse Practitioner": "Advanced Practice", "Dentist": "Other", "Unknown": "Unknown"}
+    assert {k: groups[k] for k in known if k in groups} == {k: v for k, v in known.items() if k in groups}
+
+
 def test_model_counts_and_checks(spark, odd):
     for r in jobs.build_models(spark, odd).collect():
         assert r["rows"] == getattr(jobs, r["model"])(spark, odd).count()

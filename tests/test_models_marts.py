@@ -10,7 +10,6 @@ CASES = [
     (jobs.fct_with_day_supply, models.FCT_WITH_DAY_SUPPLY_SQL),
     (jobs.dim_geography, models.DIM_GEOGRAPHY_SQL),
     (jobs.dim_specialty, models.DIM_SPECIALTY_SQL),
-    (jobs.mart_specialty_summary, marts.MART_SPECIALTY_SUMMARY_SQL),
     (jobs.mart_brand_generic_summary, marts.MART_BRAND_GENERIC_SUMMARY_SQL),
 ]
 
