@@ -1,20 +1,20 @@
 """Loading landing years into the warehouse, and the jobs built on it.
 
-One year is loaded as:
+Years are loaded together, each step one job over all of them:
 
-1. check the year's listed CSV files exist and are not all empty; otherwise
-   nothing is written and the year is reported ``missing``;
-2. parse its lines into records once and stage them as Parquet in the
+1. check that each year's listed CSV files exist and are not all empty; otherwise
+   nothing is written for the year and it is reported ``missing``;
+2. parse the lines into records once and stage them as Parquet in the
    warehouse's staging folder, which cuts the lineage: the three writes
    below read the staged records instead of parsing the lines again;
-3. land the year-stamped text records as gzip CSV in the lake's year folder
-   and register the lake's year folders with the catalog;
+3. land the year-stamped text records as gzip CSV in the lake's year folders
+   and register these with the catalog;
 4. quarantine records that fail typing, with the failing column names;
-5. replace the year in the raw table with the typed good records, in one step
-   that can be undone;
-6. count the year and the table afterwards.
+5. replace the years in the raw table with the typed good records, in one step
+   that can be undone year by year;
+6. count the years and the table afterwards.
 
-Every step replaces what an earlier run of the same year wrote, so a rerun
+Every step replaces what an earlier run of the same years wrote, so a rerun
 gives the same table.  Loading the whole landing zone keeps a small run
 manifest (row counts before the run, one report row per finished year)
 under the warehouse folder, so a stopped run resumes where it stopped and
@@ -53,34 +53,27 @@ def lake_table(wh: Warehouse) -> str:
     return f"{wh.db('raw')}.{LAKE_TABLE}"
 
 
-def _report(wh: Warehouse, row: dict) -> DataFrame:
-    return wh.spark.createDataFrame([row], REPORT_SCHEMA)
+def write_by_year(rows: DataFrame, folder: str, years: list[int]) -> None:
+    """Write ``rows`` as Parquet under ``folder``, replacing the folders of
+    ``years``; a year without rows gets an empty one."""
+    seen = Observation(f"years_{uuid.uuid4().hex}")
+    counts = [F.count_if(F.col("report_year") == year).alias(f"y{year}") for year in years]
+    rows.observe(seen, *counts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "report_year").parquet(folder)
+    for year in years:
+        if not seen.get.get(f"y{year}"):
+            nothing = rows.sparkSession.createDataFrame([], rows.drop("report_year").schema)
+            nothing.write.mode("overwrite").parquet(f"{folder}/report_year={year}")
 
 
-def land_all_years(wh: Warehouse, files: DataFrame, lines: DataFrame) -> None:
-    """Write the lake folder of every landing year, all records in one job.  A year
-    whose files hold only a header gets a folder without records."""
-    records = stage_parquet(landing.csv_dialect_scan(files, lines), "landing-records")
-    lake.land_years(records, lake_root(wh))
-    filled = {r["report_year"] for r in records.select("report_year").distinct().collect()}
-    for year in landing_years(files.where("size_bytes > 0")):
-        if year not in filled:
-            lake.land_year(records.limit(0), lake_root(wh), year)
-
-
-def stage_year(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int,
-               block_lines: int = landing.DEFAULT_BLOCK_LINES) -> DataFrame:
-    """Parse one year's non-empty CSV files and stage the records as Parquet."""
-    usable = landing.csv_files(files, year=year).where(F.col("size_bytes") > 0)
+def stage_years(wh: Warehouse, files: DataFrame, lines: DataFrame, years: list[int],
+                block_lines: int = landing.DEFAULT_BLOCK_LINES) -> DataFrame:
+    """Parse the non-empty CSV files of ``years`` and stage the records as Parquet."""
+    usable = landing.csv_files(files).where((F.col("size_bytes") > 0) & F.col("report_year").isin(years))
     records = landing.csv_dialect_scan(
-        files.join(usable.select(F.col("file_path").alias("path")), "path", "left_semi"),
-        lines, year, block_lines=block_lines,
-    )
-    path = f"{wh.root}/staging/landing_records/report_year={int(year)}"
-    records.drop("report_year").write.mode("overwrite").parquet(path)
-    return wh.spark.read.parquet(path).select(
-        "file_path", "record_number", F.lit(int(year)).cast("int").alias("report_year"), *SOURCE_NAMES
-    )
+        files.join(usable.select(F.col("file_path").alias("path")), "path", "left_semi"), lines, block_lines=block_lines)
+    write_by_year(records, f"{wh.root}/staging/landing_records", years)
+    return staged_records(wh).where(F.col("report_year").isin(years))
 
 
 def staged_records(wh: Warehouse) -> DataFrame:
@@ -91,48 +84,53 @@ def staged_records(wh: Warehouse) -> DataFrame:
     ).parquet(f"{wh.root}/staging/landing_records")
 
 
-def load_records(wh: Warehouse, records: DataFrame, year: int) -> int:
-    """Replace the year in the raw table with the records that type; how many."""
-    seen = Observation(f"loaded_{year}_{uuid.uuid4().hex}")
-    wh.replace_years(typed.typed_load(records).observe(seen, F.count(F.lit(1)).alias("rows")))
-    rows = int(seen.get.get("rows", 0))
-    if rows == 0:
-        wh.empty_year(year)
-    return rows
+def _counts_by_year(rows: DataFrame) -> dict[int, int]:
+    return {r["report_year"]: r["n"] for r in rows.groupBy("report_year").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def load_years(wh: Warehouse, files: DataFrame, lines: DataFrame, years: list[int],
+               block_lines: int = landing.DEFAULT_BLOCK_LINES, rows_before: dict[int, int] | None = None) -> DataFrame:
+    """Load landing years into the raw table, each replacing its year; one report
+    row per year.  ``rows_before`` tells how many rows the years had, if not as
+    many as now."""
+    wh.create_raw_table()
+    usable = _counts_by_year(landing.csv_files(files).where("size_bytes > 0"))
+    before = _counts_by_year(wh.raw()) if rows_before is None else rows_before
+    present = [year for year in years if usable.get(year)]
+    read, rejected = {}, {}
+    if present:
+        records = stage_years(wh, files, lines, present, block_lines)
+        lake.land_years(records, lake_root(wh), present)
+        lake.register_lake(wh.spark, lake_table(wh), lake_root(wh))
+        write_by_year(typed.load_rejects(records), wh.quarantine_path("landing_rejects"), present)
+        wh.replace_years(typed.typed_load(records), present)
+        read = _counts_by_year(records)
+        rejected = _counts_by_year(landing_rejects(wh))
+    after = _counts_by_year(wh.raw())
+    report = []
+    for year in years:
+        loaded = year in present
+        report.append((
+            year, usable[year] if loaded else 0, read.get(year, 0), after.get(year, 0) if loaded else 0,
+            rejected.get(year, 0) if loaded else 0, before.get(year, 0), after.get(year, 0), sum(after.values()),
+            "loaded" if loaded else "missing"))
+        if loaded and read.get(year, 0) != after.get(year, 0) + rejected.get(year, 0):
+            raise RuntimeError(f"year {year}: {read.get(year, 0)} records read, but {after.get(year, 0)} rows loaded "
+                               f"and {rejected.get(year, 0)} rejected")
+    return wh.spark.createDataFrame(report, REPORT_SCHEMA)
+
+
+def landing_rejects(wh: Warehouse) -> DataFrame:
+    """The records that the loads have set aside and not loaded since."""
+    return wh.spark.read.schema(
+        "file_path string, record_number bigint, failing_columns array<string>, raw_tot_clms string, "
+        "raw_tot_drug_cst string, report_year int").parquet(wh.quarantine_path("landing_rejects"))
 
 
 def ingest_year(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int,
-                block_lines: int = landing.DEFAULT_BLOCK_LINES,
-                rows_before: int | None = None) -> DataFrame:
+                block_lines: int = landing.DEFAULT_BLOCK_LINES) -> DataFrame:
     """Load one landing year into the raw table, replacing the year."""
-    year = int(year)
-    wh.create_raw_table()
-    listed = landing.csv_files(files, year=year).select("file_path", "size_bytes").collect()
-    usable = [r for r in listed if r["size_bytes"] and r["size_bytes"] > 0]
-    replaced = wh.year_count(year) if rows_before is None else rows_before
-    if not usable:
-        return _report(wh, dict(
-            year=year, files=0, rows_read=0, rows_loaded=0, rows_rejected=0, rows_replaced=replaced,
-            year_rows_after=wh.year_count(year), table_rows_after=wh.raw().count(), status="missing",
-        ))
-    records = stage_year(wh, files, lines, year, block_lines)
-
-    rows_read = lake.land_year(records.select(*SOURCE_NAMES), lake_root(wh), year)
-    lake.register_lake(wh.spark, lake_table(wh), lake_root(wh))
-
-    rejected_seen = Observation(f"rejected_{year}_{uuid.uuid4().hex}")
-    (
-        typed.load_rejects(records)
-        .observe(rejected_seen, F.count(F.lit(1)).alias("rows"))
-        .drop("report_year").write.mode("overwrite")
-        .parquet(f"{wh.quarantine_path('landing_rejects')}/report_year={year}")
-    )
-    rows_loaded = load_records(wh, records, year)
-    return _report(wh, dict(
-        year=year, files=len(usable), rows_read=rows_read, rows_loaded=rows_loaded,
-        rows_rejected=int(rejected_seen.get.get("rows", 0)), rows_replaced=replaced,
-        year_rows_after=wh.year_count(year), table_rows_after=wh.raw().count(), status="loaded",
-    ))
+    return load_years(wh, files, lines, [int(year)], block_lines)
 
 
 STEPS = ["land", "register", "create_table", "load"]
@@ -168,7 +166,8 @@ def run_steps(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int,
         records = lake.read_year(wh.spark, lake_root(wh), year)
         typed.with_types(records.where(typed.rejected(records))).where("size(failing_columns) > 0").drop(
             "report_year").write.mode("overwrite").parquet(f"{wh.quarantine_path('lake_rejects')}/report_year={year}")
-        return load_records(wh, records, year)
+        wh.replace_years(typed.typed_load(records), [year])
+        return wh.year_count(year)
 
     actions = {"land": land, "register": register, "create_table": wh.create_raw_table, "load": load}
     report = []
@@ -236,9 +235,10 @@ def ingest_landing_zone(wh: Warehouse, files: DataFrame, lines: DataFrame, run_i
                         block_lines: int = landing.DEFAULT_BLOCK_LINES) -> DataFrame:
     """Load every landing year, each replacing its year.
 
-    A run that was stopped is taken up where it ended, by its run id (by default
-    a digest of the landing listing).  Once a run has loaded all years it is
-    complete, and the next call starts a new one."""
+    A run that was stopped is taken up where it ended.  It is known by a digest of
+    the landing listing; once it has loaded all years it is complete, and the next
+    call starts a new one.  With a ``run_id``, a call for a complete run returns
+    the report it had."""
     wh.create_raw_table()
     before_table, done_table = _ledger(wh)
     spark = wh.spark
@@ -246,7 +246,7 @@ def ingest_landing_zone(wh: Warehouse, files: DataFrame, lines: DataFrame, run_i
     runs = spark.table(done_table).where(F.col("run_id").startswith(f"{base}#")).groupBy("run_id").agg(
         F.collect_set("year").alias("years")).collect()
     complete = [r for r in runs if years <= set(r["years"])]
-    run = f"{base}#{len(complete)}"
+    run = f"{base}#{0 if run_id else len(complete)}"
     if spark.table(before_table).where(F.col("run_id") == run).isEmpty():
         counts = wh.raw().groupBy("report_year").agg(F.count(F.lit(1)).alias("rows"))
         # A row without a year tells a run that began on an empty table.
@@ -257,11 +257,10 @@ def ingest_landing_zone(wh: Warehouse, files: DataFrame, lines: DataFrame, run_i
               for r in spark.table(before_table).where(F.col("run_id") == run).collect()}
     finished = {r["year"] for r in spark.table(done_table).where(F.col("run_id") == run)
                 .select("year").collect()}
-    for year in landing_years(files):
-        if year in finished:
-            continue
-        report = ingest_year(wh, files, lines, year, block_lines, rows_before=before.get(year, 0))
-        report.select(F.lit(run).alias("run_id"), "*").write.insertInto(done_table)
+    pending = [year for year in landing_years(files) if year not in finished]
+    if pending:
+        report = load_years(wh, files, lines, pending, block_lines, rows_before=before)
+        report.select(F.lit(run).alias("run_id"), "*").coalesce(1).write.insertInto(done_table)
     spark.sql(f"REFRESH TABLE {done_table}")
     total = wh.raw().count()
     return spark.table(done_table).where(F.col("run_id") == run).select(
@@ -374,8 +373,7 @@ def refresh_end_to_end(wh: Warehouse, files: DataFrame, lines: DataFrame, run_id
                        block_lines: int = landing.DEFAULT_BLOCK_LINES) -> DataFrame:
     """Check, load every landing year, rebuild the models, run the null
     checks and reconcile lake and table; rows and null failures per model."""
-    run_id = run_id or listing_fingerprint(files)
-    run = f"{wh.root}/runs/{run_id}"
+    run = f"{wh.root}/runs/{run_id or listing_fingerprint(files)}"
     landing.landing_inventory(
         files, years=sorted({*landing.EXPECTED_YEARS, *landing_years(files)})).write.mode("overwrite").parquet(f"{run}/inventory")
     landing.header_validation(files, lines).write.mode("overwrite").parquet(f"{run}/headers")

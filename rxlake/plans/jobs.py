@@ -360,7 +360,10 @@ def partition_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     register the lake's year folders with the catalog; rows readable per year."""
     wh = new_warehouse(spark, "recovery")
     wh.create_namespaces()
-    ingest.land_all_years(wh, landing_listing(spark, data_dir), landing_lines(spark, data_dir))
+    files, lines = landing_listing(spark, data_dir), landing_lines(spark, data_dir)
+    years = ingest.landing_years(files.where("size_bytes > 0"))
+    if years:
+        lake.land_years(landing.csv_dialect_scan(files, lines), ingest.lake_root(wh), years)
     return lake.register_lake(spark, ingest.lake_table(wh), ingest.lake_root(wh))
 
 

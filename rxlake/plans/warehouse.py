@@ -132,9 +132,9 @@ class Warehouse:
     def year_count(self, year: int) -> int:
         return self.raw().where(F.col("report_year") == F.lit(year)).count()
 
-    def replace_years(self, rows: DataFrame) -> None:
-        """Replace the years present in ``rows`` (23 raw columns) and leave all
-        other years untouched.  On failure no year changes.
+    def replace_years(self, rows: DataFrame, years: list[int] | None = None) -> None:
+        """Replace the years present in ``rows`` (23 raw columns), and those of
+        ``years``, and leave all others untouched.  On failure no year changes.
 
         Each task sorts its rows by year, state and NPI before writing (no
         shuffle), so Parquet min/max statistics let state and prescriber
@@ -145,8 +145,8 @@ class Warehouse:
             .sortWithinPartitions("report_year", "prscrbr_state_abrvtn", "prscrbr_npi")
             .write.partitionBy("report_year").parquet(folder)
         )
-        if years := written_years(self.spark, folder):
-            self.versions.replace(years)
+        if places := dict.fromkeys(years or []) | written_years(self.spark, folder):
+            self.versions.replace(places)
 
     def empty_year(self, year: int) -> None:
         """Remove every row of ``year`` and the partition itself."""

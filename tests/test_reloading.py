@@ -2,6 +2,8 @@
 
 import datetime
 
+import pytest
+
 from rxlake.operators import typed
 from rxlake.plans import ingest
 from rxlake.plans.warehouse import Warehouse
@@ -46,19 +48,22 @@ def test_a_year_goes_from_rejects_to_none_to_nothing(spark):
 def test_a_stopped_run_resumes_and_a_complete_one_starts_again(spark, monkeypatch):
     wh = warehouse(spark, "resuming")
     zone = landing_zone(spark, {2023: ["1", "2"], 2024: ["3"]})
-    load = ingest.ingest_year
+    load = ingest.load_years
+
+    # The run stops once with the table loaded and once with half of its report.
+    def stops(wh, files, lines, years, *args, **kwargs):
+        load(wh, files, lines, years, *args, **kwargs)
+        raise RuntimeError("stopped")
 
-    def stops(wh, files, lines, year, *args, **kwargs):
-        if year == 2024:
-            raise RuntimeError("stopped")
-        return load(wh, files, lines, year, *args, **kwargs)
+    def first_year_only(wh, files, lines, years, *args, **kwargs):
+        return load(wh, files, lines, years[:1], *args, **kwargs)
 
-    monkeypatch.setattr(ingest, "ingest_year", stops)
-    try:
+    monkeypatch.setattr(ingest, "load_years", stops)
+    with pytest.raises(RuntimeError):
         ingest.ingest_landing_zone(wh, *zone)
-    except RuntimeError:
-        pass
-    monkeypatch.setattr(ingest, "ingest_year", load)
+    monkeypatch.setattr(ingest, "load_years", first_year_only)
+    ingest.ingest_landing_zone(wh, *zone)
+    monkeypatch.setattr(ingest, "load_years", load)
 
     def reports():
         return sorted((r["year"], r["rows_loaded"], r["rows_replaced"]) for r in ingest.ingest_landing_zone(wh, *zone).collect())
@@ -67,6 +72,8 @@ def test_a_stopped_run_resumes_and_a_complete_one_starts_again(spark, monkeypatc
     ingest.delete_year(wh, 2024)
     assert reports() == [(2023, 2, 2), (2024, 1, 0)]
     assert wh.year_count(2024) == 1
+    named = [sorted(map(tuple, ingest.ingest_landing_zone(wh, *zone, run_id="named").collect())) for _ in range(2)]
+    assert named[0] == named[1]
 
 
 def test_numerals_end_with_the_text(spark):
