@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from rxlake.llm.huffman import HuffmanCode, code_lengths
 from rxlake.llm.text_arrays import binary_column, text_blocks
 from rxlake.llm.tokens import BYTE_BPE, block_token_ids, tokenizer_file
-from rxlake.session import stage_parquet
+from rxlake.session import new_run_folder
 
 END_ID = 0
 #: A block is closed once it holds so many ids.
@@ -120,7 +120,9 @@ def _block_rows(tokens: DataFrame, lengths: np.ndarray) -> DataFrame:
 def write_archive(docs: DataFrame, folder: str, vocabulary: str | None = None) -> None:
     """Write the token ids of all rows of ``docs`` (doc_id, text) as a new archive."""
     spark = docs.sparkSession
-    tokens = stage_parquet(tokenized(docs, vocabulary or tokenizer_file(BYTE_BPE)), "token-ids")
+    staged = new_run_folder(spark, "token-ids")
+    tokenized(docs, vocabulary or tokenizer_file(BYTE_BPE)).write.option("compression", "zstd").parquet(staged)
+    tokens = spark.read.parquet(staged)
     lengths = code_lengths(id_counts(tokens), MAX_CODE_BITS)
     spark.createDataFrame(
         [(i, int(n)) for i, n in enumerate(lengths) if n], "id int, code_bits int").coalesce(1).write.parquet(f"{folder}/code")
