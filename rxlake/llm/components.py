@@ -23,9 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     before = _content(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_smallest(both, "b > a")
-        small = _to_smallest(large, "true")
-        edges = stage_parquet(small, "links")
+        # Each half is written, as the next one reads it several times.
+        large = stage_parquet(_to_smallest(both, "b > a"), "links")
+        edges = stage_parquet(_to_smallest(large, "true"), "links")
         now = _content(edges)
         if now == before:
             break
