@@ -186,6 +186,8 @@ def load_csv_folder(wh: Warehouse, folder: str) -> DataFrame:
     The listing with each file's status and the check of the header lines are
     written to the warehouse's ``runs`` folder first."""
     files, lines = landing_folder.read_folder(wh.spark, folder, new_run_folder(wh.spark, "folder-lines"))
+    if not landing_years(files) and not landing.csv_files(files).isEmpty():
+        raise ValueError(f"no CSV file under {folder} lies in a folder landing/year=YYYY")
     run = f"{wh.root}/runs/{listing_fingerprint(files)}"
     landing.landing_inventory(files, landing_years(files)).write.mode("overwrite").parquet(f"{run}/inventory")
     landing.header_validation(files, lines).write.mode("overwrite").parquet(f"{run}/headers")

@@ -32,6 +32,21 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
         (p, i, line) for p, text in texts.items() for i, line in enumerate(text.splitlines(), 1))
 
 
+def test_names_may_hold_spaces_and_signs(spark, tmp_path):
+    texts = {"landing/year=2024/a b+c%20é.csv": "x\n", "landing/year=2024/empty one.csv": ""}
+    write_files(tmp_path / "my data é+1", texts)
+    files, lines = landing_folder.read_folder(spark, f"{tmp_path}/my data é+1", new_run_folder(spark, "lines"))
+    assert {r["path"]: r["size_bytes"] for r in files.collect()} == {path: len(text) for path, text in texts.items()}
+    assert [r["file_path"] for r in lines.collect()] == ["landing/year=2024/a b+c%20é.csv"]
+    assert ingest.landing_years(files) == [2024]
+
+
+def test_files_outside_year_folders_are_an_error(spark, tmp_path):
+    write_files(tmp_path, {"landing/2024/a.csv": ",".join(SOURCE_NAMES) + "\n"})
+    with pytest.raises(ValueError):
+        ingest.load_csv_folder(warehouse(spark, "yearless"), str(tmp_path))
+
+
 def test_a_folder_replaces_the_years_found_in_it(spark, tmp_path):
     # Made-up files: a byte-order mark, carriage returns, a name with a line
     # break, a rejected record, a header alone, an empty file and other files.
