@@ -2,12 +2,12 @@
 
 1. Benchmark items, long ones in pieces, become TF-IDF vectors, with document
    frequencies counted over the whole corpus.  A randomised SVD, whose products
-   are summed over the items' partitions, gives the latent space that the pieces
-   span.  It has as many axes as pieces, so none loses a part of its direction.
+   are summed over the items' partitions, gives the leading axes of the pieces,
+   half as many as there are pieces: words that occur together share an axis.
 2. Documents are read as overlapping passages, about as long as the pieces they
    are held against.  A passage is a candidate for an item if its cosine with a
-   piece is high enough in the latent space.  A passage can't reach more than
-   the share of its weight that lies on words of these pieces, so most passages
+   piece is high enough in the latent space, where both have the length that is
+   left of them there.  Passages with too little weight on words of the pieces
    are ruled out before they are projected.
 3. A candidate is confirmed if the longest common subsequence of words covers
    enough of the item and also of its answer.
@@ -23,7 +23,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.llm.text_arrays import TextBlock, text_blocks
@@ -36,6 +37,8 @@ LONGEST_PIECE = 64
 PIECES_PER_BLOCK = 1000
 LEAST_ITEM_WORDS = 5
 LEAST_COSINE = 0.45
+#: Latent axes for each piece.
+AXES_SHARE = 0.5
 #: The words of a block share at most so many coordinates.
 PLACES = 1 << 14
 
@@ -43,20 +46,21 @@ PLACES = 1 << 14
 @dataclass(frozen=True)
 class _Search:
     """Pieces that are held against passages of the same length: the item of each,
-    which words of the vocabulary they have, and what each word adds to the
-    product of a passage and a piece in the latent space."""
+    which words of the vocabulary they have, their directions in the latent space
+    and how much of their length is left there."""
 
     length: int
     step: int
     items: np.ndarray
     has_word: np.ndarray
-    products: np.ndarray
+    directions: np.ndarray
+    lengths: np.ndarray
 
 
 @dataclass(frozen=True)
 class _Items:
     """The items of a block: ids, words, where the answer starts, the sorted
-    vocabulary with its weights, and the searches for their pieces."""
+    vocabulary with its weights, its latent axes, and the searches for their pieces."""
 
     ids: list[int]
     words: list[np.ndarray]
@@ -64,6 +68,7 @@ class _Items:
     vocabulary: np.ndarray
     weights: np.ndarray
     unseen: float
+    axes: np.ndarray
     searches: list[_Search]
 
 
@@ -150,7 +155,7 @@ def _latent_axes(items: DataFrame, vocabulary: np.ndarray, weights: np.ndarray,
     return (base @ vectors[:, values > 1e-6 * values[-1]]).astype(np.float32)
 
 
-def _prepared(items: DataFrame, docs: DataFrame) -> _Items | None:
+def _prepared(items: DataFrame, docs: DataFrame, n_docs: int) -> _Items | None:
     answer = F.col("answer") if "answer" in items.columns else F.lit(None).cast("string")
     ids, words, answers = [], [], []
     rows = items.select("item_id", "text", answer.alias("answer")).toArrow()
@@ -164,18 +169,18 @@ def _prepared(items: DataFrame, docs: DataFrame) -> _Items | None:
         return None
     ids, words, answers = ([x[i] for i in some] for x in (ids, words, answers))
     vocabulary = np.unique(np.concatenate(words))
-    n_docs = docs.count()
     weights = np.log((2 + n_docs) / (1 + _frequencies(docs, vocabulary)))
     with_answer = items.select(F.concat_ws(" ", "text", answer).alias("text"))
     pieces = [(i, piece) for i, w in enumerate(words) for piece in _pieces(w)]
-    axes = _latent_axes(with_answer, vocabulary, weights, len(pieces))
+    axes = _latent_axes(with_answer, vocabulary, weights, math.ceil(AXES_SHARE * len(pieces)))
     searches = []
     for length, step in sorted({_passage(len(piece)) for _, piece in pieces}):
         own = [(i, piece) for i, piece in pieces if _passage(len(piece)) == (length, step)]
         directions = np.stack([_tf_idf(piece, vocabulary, weights) for _, piece in own]).astype(np.float32) @ axes
         has_word = np.isin(vocabulary, np.concatenate([piece for _, piece in own]))
-        searches.append(_Search(length, step, np.array([i for i, _ in own]), has_word, axes @ directions.T))
-    return _Items(ids, words, answers, vocabulary, weights, math.log(2 + n_docs) * 0.8, searches)
+        lengths = np.maximum(np.linalg.norm(directions, axis=1), 1e-6)
+        searches.append(_Search(length, step, np.array([i for i, _ in own]), has_word, directions / lengths[:, None], lengths))
+    return _Items(ids, words, answers, vocabulary, weights, math.log(2 + n_docs) * 0.8, axes, searches)
 
 
 def _rows_of_words(column: pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray]]:
@@ -201,16 +206,19 @@ def _candidates(block: TextBlock, words: np.ndarray, items: _Items) -> Iterator[
         total = np.maximum(mass[hi] - mass[lo], 1e-12)
         likely = np.flatnonzero(on_items[hi] - on_items[lo] >= LEAST_COSINE**2 * total)
         rows, lo, hi, total = rows[likely], lo[likely], hi[likely], total[likely]
-        # Passages overlap, so the products are summed once along their words.
+        # Passages overlap, so the projections are summed once along their words.
         opened, closed = (np.bincount(edge, minlength=len(words) + 1) for edge in (lo, hi))
         used = np.flatnonzero(own & (np.cumsum(opened - closed)[:-1] > 0))
         begin, end = np.searchsorted(used, lo), np.searchsorted(used, hi)
         for part in (slice(i, i + 128) for i in range(0, len(likely), 128)):
             here = used[begin[part][0] : end[part][-1]]
-            sums = np.zeros((len(here) + 1, len(search.items)), np.float32)
-            np.cumsum(search.products[at[here] % PLACES] * weight[here, None].astype(np.float32), axis=0, out=sums[1:])
-            product = sums[end[part] - begin[part][0]] - sums[begin[part] - begin[part][0]]
-            for i, piece in zip(*np.nonzero(product >= LEAST_COSINE * np.sqrt(total[part])[:, None]), strict=True):
+            sums = np.zeros((len(here) + 1, items.axes.shape[1]), np.float32)
+            np.cumsum(items.axes[at[here] % PLACES] * weight[here, None].astype(np.float32), axis=0, out=sums[1:])
+            latent = sums[end[part] - begin[part][0]] - sums[begin[part] - begin[part][0]]
+            # A passage that mostly says other things has little length left, so a
+            # piece must also weigh as much in the whole passage as in itself.
+            least = np.maximum(np.linalg.norm(latent, axis=1)[:, None], np.sqrt(total[part])[:, None] * search.lengths)
+            for i, piece in zip(*np.nonzero(latent @ search.directions.T >= LEAST_COSINE * least), strict=True):
                 i += part.start
                 yield int(rows[i]), int(lo[i]), int(hi[i]), int(search.items[piece])
 
@@ -233,56 +241,80 @@ def _coverage(words: np.ndarray, lo: int, hi: int, passage: tuple[int, int], ite
     return best
 
 
+def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The items to search for, in blocks of bounded size."""
+    docs = docs.where("text is not null").select("text")
+    columns = [c for c in ("item_id", "text", "answer") if c in benchmark.columns]
+    benchmark = benchmark.where("item_id is not null and text is not null").select(*columns).dropDuplicates(["item_id"])
+    n_pieces = benchmark.agg(F.sum(F.ceil(F.size(F.split("text", r"[\x20\x09-\x0D]+")) / LONGEST_PIECE))).first()[0] or 0
+    blocks = max(1, -(-n_pieces // PIECES_PER_BLOCK))
+    blocked = stage_parquet(benchmark.withColumn("_block", F.pmod(F.xxhash64("item_id"), F.lit(blocks))), "benchmark")
+    n_docs = docs.count()
+    for number in range(blocks):
+        items = _prepared(blocked.where(F.col("_block") == number).drop("_block"), docs, n_docs)
+        if items:
+            yield docs.sparkSession.sparkContext.broadcast(items)
+
+
+def _matches(texts: pa.Array, items: _Items, least_share: float, least_answer: float) -> dict[tuple[int, int], float]:
+    """(row, item) of the items found in each text, with the best share."""
+    out: dict[tuple[int, int], float] = {}
+    for at, block in text_blocks(texts):
+        words, first = block.word_hashes(lower=True), block.first_word
+        for row, start, end, item in _candidates(block, words, items):
+            before = out.get((at + row, item), 0)
+            if before == 1:
+                continue
+            share, answer = _coverage(words, first[row], first[row + 1], (start, end), items.words[item],
+                                      items.answers[item], least_share)
+            if share >= max(least_share, before) and answer >= least_answer:
+                out[at + row, item] = share
+    return out
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.7,
                             least_answer: float = 0.5) -> DataFrame:
     """Pairs (doc_id, item_id, share) of documents (doc_id, text) and benchmark
     items (item_id, text and, if there is one, answer) found in them; share is
-    how much of the item's words the document has in order.
+    how much of the item's words the document has in order, where it has most.
 
     Null and empty texts hold nothing, items of fewer than five words are too
     short to tell, and rows without an id are left out.  Repeated rows count
     once; other columns are ignored.  Empty tables give an empty result.
     """
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    columns = [c for c in ("item_id", "text", "answer") if c in benchmark.columns]
-    benchmark = benchmark.where("item_id is not null and text is not null").select(*columns).dropDuplicates(["item_id"])
-    text = F.concat_ws(" ", *(c for c in columns if c != "item_id"))
-    n_pieces = benchmark.agg(F.sum(F.ceil(F.size(F.split(text, r"[\x20\x09-\x0D]+")) / LONGEST_PIECE))).first()[0] or 0
-    blocks = max(1, -(-n_pieces // PIECES_PER_BLOCK))
-    blocked = stage_parquet(benchmark.withColumn("_block", F.pmod(F.xxhash64("item_id"), F.lit(blocks))), "benchmark")
     found = docs.sparkSession.createDataFrame([], "doc_id bigint, item_id bigint, share double")
-    for number in range(blocks):
-        items = _prepared(blocked.where(F.col("_block") == number).drop("_block"), docs)
-        if items:
-            found = found.unionByName(_found(docs, items, least_share, least_answer))
+    for items in _blocks(docs, benchmark):
+        found = found.unionByName(_found(docs, items, least_share, least_answer))
     return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))
 
 
-def _found(docs: DataFrame, items: _Items, least_share: float, least_answer: float) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-
+def _found(docs: DataFrame, shared: Broadcast, least_share: float, least_answer: float) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = shared.value
         for batch in batches:
-            ids, out = batch.column(0), {}
-            for at, block in text_blocks(batch.column(1)):
-                words, first = block.word_hashes(lower=True), block.first_word
-                for row, start, end, item in _candidates(block, words, items):
-                    key = ids[at + row].as_py(), items.ids[item]
-                    if out.get(key, 0) >= least_share:
-                        continue
-                    share, answer = _coverage(words, first[row], first[row + 1], (start, end), items.words[item],
-                                              items.answers[item], least_share)
-                    if share >= least_share and answer >= least_answer:
-                        out[key] = share
+            found = _matches(batch.column(1), shared.value, least_share, least_answer)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in out], pa.int64()), pa.array([k[1] for k in out], pa.int64()),
-                 pa.array(list(out.values()), pa.float64())], names=["doc_id", "item_id", "share"])
+                [batch.column(0).take(pa.array([row for row, _ in found], pa.int64())),
+                 pa.array([shared.value.ids[item] for _, item in found], pa.int64()),
+                 pa.array(list(found.values()), pa.float64())], names=["doc_id", "item_id", "share"])
 
     return docs.mapInArrow(search, "doc_id bigint, item_id bigint, share double")
 
 
-def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark passage."""
-    hit = find_benchmark_passages(docs, benchmark).select(F.col("doc_id").alias("_hit_id")).distinct()
-    return docs.join(hit, docs["doc_id"] == F.col("_hit_id"), "left_anti")
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.7,
+                               least_answer: float = 0.5) -> DataFrame:
+    """``docs`` without the rows whose text holds a benchmark passage, be they
+    with or without a doc_id."""
+    def holds(shared: Broadcast) -> Column:
+        @F.arrow_udf("boolean")
+        def search(texts: pa.Array) -> pa.Array:
+            hit = np.zeros(len(texts), bool)
+            hit[[row for row, _ in _matches(texts, shared.value, least_share, least_answer)]] = True
+            return pa.array(hit)
+
+        return search("text")
+
+    kept = docs
+    for items in _blocks(docs, benchmark):
+        kept = kept.where(~holds(items))
+    return kept

@@ -9,8 +9,11 @@ bad on each class, that explain best how the votes occur together.  From them
 follow the accuracy of each rule and the probability that a row is good.  A rule
 that abstains says nothing about a row.
 
-A rule may accuse few good rows at most (``MOST_FALSE_ALARMS``), which tells the
-good class from the others; rules have to be written with limits that clear.
+Votes alone can't tell a rule that finds its own kind of bad rows from one that
+accuses rows at random, except by the rows that are bad in another way: the first
+leaves them alone, the second accuses them as often as any.  So a rule is taken to
+accuse good rows as often as those that the rule it has least in common with finds
+bad, and a rule that does so often is outvoted by the others.
 """
 
 from __future__ import annotations
@@ -24,10 +27,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
+#: How often a rule that nothing speaks against may accuse good rows.
 MOST_FALSE_ALARMS = 0.01
 _ROUNDS = 200
 #: Weight of the starting rates against what is seen, as a share of all rows.
 _PRIOR_SHARE = 0.002
+#: Weight, in rows, of how often a rule accuses rows alone in its false alarms.
+_PRIOR_ROWS = 20
 
 
 @dataclass(frozen=True)
@@ -55,6 +61,19 @@ class LabelModel:
         return 1 / (1 + reduce(add, against))
 
 
+def false_alarms(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often each rule accuses rows that are not bad in the way it looks for."""
+    bad = (patterns == BAD).astype(float)
+    voted = (patterns != ABSTAIN).astype(float)
+    alone = (bad.sum(axis=1, keepdims=True) - bad) == 0
+    by_itself = counts @ (bad * alone) / np.maximum(counts @ (voted * alone), 1)
+    # Row s, column r: the share of the rows accused by s that r accuses too.
+    both, either = (bad * counts[:, None]).T @ bad, (bad * counts[:, None]).T @ voted
+    shared = (both + _PRIOR_ROWS * by_itself) / (either + _PRIOR_ROWS)
+    np.fill_diagonal(shared, np.inf)
+    return np.minimum(shared.min(axis=0, initial=np.inf), by_itself)
+
+
 def fit_label_model(votes: DataFrame, rules: list[str]) -> LabelModel:
     """Fit the model to all rows of ``votes``, whose columns ``rules`` hold
     ``BAD``, ``GOOD`` or ``ABSTAIN``.
@@ -70,7 +89,9 @@ def fit_label_model(votes: DataFrame, rules: list[str]) -> LabelModel:
     total = max(counts.sum(), 1.0)
 
     trust = np.full((1 + len(rules), len(rules), 2), [0.25, 0.75])
-    trust[0] = [MOST_FALSE_ALARMS / 2, 1 - MOST_FALSE_ALARMS / 2]
+    least = np.maximum(false_alarms(patterns, counts), MOST_FALSE_ALARMS / 10)
+    most = np.maximum(least, MOST_FALSE_ALARMS)
+    trust[0] = np.stack([most / 2 + least / 2, 1 - most / 2 - least / 2], axis=1)
     trust[1 + np.arange(len(rules)), np.arange(len(rules))] = [0.95, 0.05]
     shares = np.array([0.8, *np.full(len(rules), 0.2 / len(rules))])
     rates = trust
@@ -83,7 +104,8 @@ def fit_label_model(votes: DataFrame, rules: list[str]) -> LabelModel:
         weight *= (counts / weight.sum(axis=1))[:, None]
         sums = np.einsum("pc,prv->crv", weight, seen) + _PRIOR_SHARE * total * trust
         rates = sums / sums.sum(axis=2)[:, :, None]
-        rates[0, :, BAD] = np.minimum(rates[0, :, BAD], MOST_FALSE_ALARMS)
+        rates[0, :, BAD] = np.clip(rates[0, :, BAD], least, most)
+        rates[0, :, GOOD] = 1 - rates[0, :, BAD]
         shares = (weight.sum(axis=0) + _PRIOR_SHARE * total) / (total * (1 + _PRIOR_SHARE * len(shares)))
         if abs(likelihood - before) < 1e-7 * total:
             break

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxlake.llm.label_model import fit_label_model
@@ -83,14 +83,11 @@ def fit_scorer(x: np.ndarray, good: np.ndarray) -> np.ndarray:
     return weights
 
 
-def score_quality(docs: DataFrame, least_quality: float = 0.5, training_rows: int = TRAINING_ROWS) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, quality from 0 to 1, and kept,
-    whether it reaches ``least_quality``.
+def fit_quality_scorer(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> np.ndarray:
+    """The weights of a scorer for texts like those of ``docs`` (doc_id, text).
 
     The rules and their accuracies cover all documents; only the scorer is
-    trained on a sample, of ``training_rows`` at most.  A text without words has
-    quality 0.  Rows without a doc_id are scored like any other; other columns
-    are ignored, and an empty table gives an empty result.
+    trained on a sample, of ``training_rows`` at most.
     """
     votes = quality_votes()
     voted = stage_parquet(text_profile(docs).where("n_words > 0").select(
@@ -111,22 +108,36 @@ def score_quality(docs: DataFrame, least_quality: float = 0.5, training_rows: in
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     training = texts.select("text", "good").mapInArrow(described, "x binary, good double").toArrow()
     x = np.frombuffer(b"".join(training["x"].to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
-    weights = fit_scorer(x, training["good"].to_numpy())
+    return fit_scorer(x, training["good"].to_numpy())
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [np.where(np.diff(block.first_word) > 0, 1 / (1 + np.exp(-(features(block) @ weights))), 0.0)
-                     for _, block in text_blocks(batch.column(1))]
-            if parts:
-                quality = np.concatenate(parts).astype(np.float64)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(quality), pa.array(quality >= least_quality)],
-                    names=["doc_id", "quality", "kept"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, quality double, kept boolean")
+def quality(text: str, weights: np.ndarray) -> Column:
+    """The quality, from 0 to 1, of the texts in the column ``text``; 0 for one
+    without words."""
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [np.where(np.diff(block.first_word) > 0, 1 / (1 + np.exp(-(features(block) @ weights))), 0.0)
+                 for _, block in text_blocks(texts)]
+        return pa.array(np.concatenate([np.empty(0), *parts]).astype(np.float64))
+
+    return score(text)
+
+
+def score_quality(docs: DataFrame, least_quality: float = 0.5, training_rows: int = TRAINING_ROWS) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, quality from 0 to 1, and kept,
+    whether it reaches ``least_quality``.
+
+    A text without words has quality 0.  Rows without a doc_id are scored like
+    any other; other columns are ignored, and an empty table gives an empty
+    result.
+    """
+    weights = fit_quality_scorer(docs, training_rows)
+    scored = docs.select("doc_id", quality("text", weights).alias("quality"))
+    return scored.withColumn("kept", F.col("quality") >= least_quality)
 
 
 def good_documents(docs: DataFrame, least_quality: float = 0.5) -> DataFrame:
-    """``docs`` without the documents that the scorer rejects."""
-    rejected = score_quality(docs, least_quality).where("not kept").select(F.col("doc_id").alias("_rejected_id"))
-    return docs.join(rejected, docs["doc_id"] == F.col("_rejected_id"), "left_anti")
+    """``docs`` without the rows whose text the scorer rejects, be they with or
+    without a doc_id."""
+    return docs.where(quality("text", fit_quality_scorer(docs)) >= least_quality)

@@ -53,6 +53,8 @@ def test_odd_rows(spark):
     assert [(r["doc_id"], r["item_id"]) for r in find_benchmark_passages(docs, benchmark).collect()] == [(3, 1)]
     left = without_benchmark_passages(docs, benchmark)
     assert left.columns == docs.columns and left.count() == 5
+    nameless = spark.createDataFrame([(None, item + " blue", 0)], docs.schema)
+    assert without_benchmark_passages(docs.unionByName(nameless), benchmark).count() == 5
     assert find_benchmark_passages(docs.limit(0), benchmark).count() == 0
     assert find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
     assert find_benchmark_passages(docs, benchmark.drop("answer")).where(F.col("doc_id").isin(3, 4)).count() == 2

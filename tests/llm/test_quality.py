@@ -54,6 +54,21 @@ def test_label_model_finds_out_which_rules_to_trust(spark):
     assert right > 0.97 * len(rows)
 
 
+def test_a_rule_that_accuses_at_random_is_outvoted(spark):
+    rng = random.Random(5)
+    rows = []
+    for _ in range(8000):
+        kind = rng.choices(["good", "a", "b", "c"], [82, 6, 6, 6])[0]  # c is known to one rule alone
+        votes = [BAD if rule[0] == kind and rng.random() < 0.95 else GOOD for rule in ("a1", "a2", "b1", "b2", "c1")]
+        rows.append((int(kind == "good"), *votes, BAD if rng.random() < 0.1 else GOOD))
+    votes = spark.createDataFrame(rows, "good int, a1 int, a2 int, b1 int, b2 int, c1 int, random int")
+    model = fit_label_model(votes, votes.columns[1:])
+    kept = votes.groupBy("good").agg(F.avg((model.probability() >= 0.5).cast("int"))).collect()
+    kept = dict(map(tuple, kept))
+    assert kept[1] > 0.99 and kept[0] < 0.05
+    assert model.accuracies()["random"] < min(model.accuracies()[rule] for rule in ("a1", "b1", "c1"))
+
+
 def agreement(spark, folder, decided):
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     rows = decided.join(labels, "doc_id").groupBy("label").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()
@@ -79,5 +94,9 @@ def test_odd_rows(spark, odd):
     assert filter_by_rules(docs.where("text is null")).where("kept or not base_failed").count() == 0
     assert score_quality(docs.where("text is null")).where("kept or quality > 0").count() == 0
     assert filter_by_rules(docs.limit(0)).count() == 0 and score_quality(docs.limit(0)).count() == 0
+    shouts = "BUY NOW!!! $$$ ### BUY NOW!!! $$$ ### " * 30  # made up for the test
+    nameless = spark.createDataFrame([(None, shouts), (None, None)], "doc_id bigint, text string")
+    more = docs.select("doc_id", "text").unionByName(nameless)
+    assert good_documents(more).where(F.col("text").isNull() | (F.col("text") == shouts)).count() == 0
     good = good_documents(docs)
     assert good.columns == docs.columns and 0 < good.count() < n
