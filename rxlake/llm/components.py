@@ -15,28 +15,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every round links each node's larger neighbours to its smallest neighbour
     and then each node's smaller neighbours to it, which keeps what is
     connected connected and ends in stars, after a number of rounds that grows
-    with the logarithm of a component's width.  Each round is written to the
+    with the logarithm of a component's width.  Links that are stars already take
+    no round.  Each round is written to the
     shared folder, so a lost executor repeats one round at most.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     edges = stage_parquet(edges, "links")
-    before = _content(edges)
-    while True:
+    while not _are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         # Each half is written, as the next one reads it several times.
         large = stage_parquet(_to_smallest(both, "b > a"), "links")
         edges = stage_parquet(_to_smallest(large, "true"), "links")
-        now = _content(edges)
-        if now == before:
-            break
-        before = now
     roots = edges.select("b").distinct().select(F.col("b").alias("node"), F.col("b").alias("component"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
-def _content(edges: DataFrame) -> tuple:
-    """The number of links and a sum of their hashes: equal for equal tables."""
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node either has links to larger nodes only, or one link, to
+    a smaller node."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where(
+        "up > 0 and up + down > 1").count() == 0
 
 
 def _to_smallest(pairs: DataFrame, which: str) -> DataFrame:
