@@ -30,6 +30,8 @@ LANDMARKS = 256
 TRAINING_ROWS = 4000
 UNKNOWN = "und"
 _PENALTY = 1e-3
+#: Texts described at once; each takes ``PLACES`` numbers, however short it is.
+_BLOCK_ROWS = 512
 
 
 def _plain_bytes() -> np.ndarray:
@@ -110,14 +112,20 @@ def fit_language_model(labelled: DataFrame, training_rows: int = TRAINING_ROWS)
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [np.packbits(row).tobytes() for _, block in text_blocks(batch.column(0)) for row in gram_sets(block)]
+            rows = [np.packbits(row).tobytes() for _, block in text_blocks(batch.column(0), max_rows=_BLOCK_ROWS) for row in gram_sets(block)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1)], names=["grams", "lang"])
 
-    by_hash = Window.partitionBy("lang").orderBy("hash")
     keyed = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("hash"))
+    hashes = keyed.select("lang", "hash").distinct()
+    counts = hashes.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    # Hashes are spread evenly, so about twice the rows needed lie below this limit
+    # and no more than these are ranked, however many texts a language has.
+    below = F.lit(2.0**64) * 2 * training_rows / F.col("n") - 2.0**63
+    by_hash = Window.partitionBy("lang").orderBy("hash")
     chosen = (
-        keyed.select("lang", "hash").withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= training_rows)
-        .orderBy("nth", "hash", "lang").limit(training_rows).select("lang", "hash").distinct()
+        hashes.join(counts, "lang").where((F.col("n") <= 2 * training_rows) | (F.col("hash") < below))
+        .withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= training_rows)
+        .orderBy("nth", "hash", "lang").limit(training_rows).select("lang", "hash")
     )
     texts = keyed.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"]).select("text", "lang")
     rows = texts.mapInArrow(described, "grams binary, lang string").toArrow()
@@ -140,7 +148,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             best, scores = [], []
-            for _, block in text_blocks(batch.column(1)):
+            for _, block in text_blocks(batch.column(1), max_rows=_BLOCK_ROWS):
                 found = np.full((block.rows, len(names)), -1.0, np.float32)
                 found[:, :-1] = _scaled(gram_sets(block)) @ model.weights[:-1] + model.weights[-1]
                 winner = found[:, :-1].argmax(axis=1) if model.languages else np.full(block.rows, 0)

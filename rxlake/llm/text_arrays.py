@@ -130,7 +130,7 @@ def window_hashes(words: np.ndarray, size: int, base: int = WINDOW_BASES[0]) ->
     return mix64(done)
 
 
-def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, TextBlock]]:
+def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int = 1 << 30) -> Iterator[tuple[int, TextBlock]]:
     """The rows of a string column in blocks, each with the index of its first
     row.  A longer text makes a block of its own."""
     if isinstance(column, pa.ChunkedArray):
@@ -147,6 +147,7 @@ def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tupl
     at = 0
     while at < len(column):
         upto = max(at + 1, int(np.searchsorted(bounds, bounds[at] + max_bytes, "right")) - 1)
+        upto = min(upto, at + max_rows)
         yield at, TextBlock(raw[bounds[at] : bounds[upto]], bounds[at : upto + 1] - bounds[at])
         at = upto
 

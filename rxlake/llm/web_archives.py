@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 
 from rxlake.session import stage_parquet
 
-_HEADER_LINE = re.compile(rb"[^\s]+ [^\n]*\d{14} [^\n]*\d+\r?\n")
+#: Address, IP and date, then further fields up to the length that ends the line.
+_HEADER_LINE = re.compile(rb"^(?=[^\n]* \d+\r?\n)(\S+) (\S+) (\d{14}) ([^\n]*)\n", re.MULTILINE)
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORDS = uuid.uuid5(uuid.NAMESPACE_URL, "arc-record")
 
@@ -50,14 +51,19 @@ class ArcRecord:
     cut_short: bool
 
     def http_parts(self) -> tuple[bytes, memoryview]:
-        """The HTTP header, with its blank line, and the payload.  Content that
-        isn't an HTTP response is all payload."""
-        if self.uri[:4].lower() == "http" and bytes(self.content[:5]) == b"HTTP/":
-            head = bytes(self.content[:65536])
-            ends = [at + len(gap) for gap in (b"\r\n\r\n", b"\n\n") if (at := head.find(gap)) >= 0]
-            if ends:
-                return head[: min(ends)], self.content[min(ends) :]
-        return b"", self.content
+        """The HTTP header and the payload.  Content that isn't an HTTP response
+        is all payload."""
+        return http_parts(self.content) if self.uri[:4].lower() == "http" else (b"", self.content)
+
+
+def http_parts(content: memoryview) -> tuple[bytes, memoryview]:
+    """The HTTP header, with its blank line, and what follows it."""
+    if bytes(content[:5]) == b"HTTP/":
+        head = bytes(content[:65536])
+        ends = [at + len(gap) for gap in (b"\r\n\r\n", b"\n\n") if (at := head.find(gap)) >= 0]
+        if ends:
+            return head[: min(ends)], content[min(ends) :]
+    return b"", content
 
 
 def _unpacked(data: bytes) -> bytes:
@@ -214,7 +220,8 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
     """The captures in the WARC files of a folder: record_id, record_type, uri,
     captured_at, payload_digest (base32 SHA-1), payload_bytes, refers_to (a
     record_id), the HTTP header and, unless left out, the payload, which is null
-    for revisits."""
+    for revisits.  Digest and size are worked out from the payload that was read;
+    only revisits, which have none, state those of the record they refer to."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -223,13 +230,17 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
                 for fields, block in read_warc(content.as_py()):
                     if fields["WARC-Type"] == "warcinfo":
                         continue
-                    size = int(fields["Payload-Length"])
                     revisit = fields["WARC-Type"] == "revisit"
-                    head = block if revisit else block[: len(block) - size]
+                    whole = memoryview(block)
+                    head, payload = http_parts(whole) if fields["WARC-Type"] == "response" else (b"", whole)
+                    digest, size = payload_digest(payload), len(payload)
+                    if revisit:
+                        head, size = block, int(fields["Payload-Length"])
+                        digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
                     rows.append((
                         fields["WARC-Record-ID"], fields["WARC-Type"], fields.get("WARC-Target-URI"), fields["WARC-Date"],
-                        fields["WARC-Payload-Digest"].removeprefix("sha1:"), size, fields.get("WARC-Refers-To"),
-                        head.decode("utf-8", "replace"), block[len(block) - size :] if with_payload and not revisit else None))
+                        digest, size, fields.get("WARC-Refers-To"),
+                        head.decode("utf-8", "replace"), bytes(payload) if with_payload and not revisit else None))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(column, kind) for column, kind in zip(
                         zip(*rows, strict=True) if rows else [[]] * len(kinds), kinds, strict=True)], names=names)

@@ -23,6 +23,13 @@ def test_folded_weights_equal_the_kernel_expansion():
     model = fit_kernel_ridge(sets, langs, landmarks=len(langs))
     scaled = sets / np.sqrt(sets.sum(axis=1, keepdims=True))
     scores = scaled @ model.weights[:PLACES] + model.weights[PLACES]
+    # With all texts as landmarks this is kernel ridge regression on the kernel matrix itself.
+    kernel = scaled @ scaled.T
+    target = np.where(np.array(langs)[:, None] == np.array(model.languages), 1.0, -1.0)
+    each = np.array([langs.count(lang) for lang in langs], float)  # every language weighs the same
+    n, ones = len(langs), np.ones((len(langs), 1))
+    dual = np.linalg.solve(kernel + ones @ ones.T + 1e-3 * np.diag(each), target)
+    assert np.allclose((kernel + np.ones((n, n))) @ dual, scores, atol=1e-3)
     assert [model.languages[i] for i in scores.argmax(axis=1)] == langs
     small, capital = (gram_sets(next(text_blocks(pa.array([t])))[1]) for t in ("été à la mer", "ÉTÉ À LA MER"))
     assert (small == capital).all()

@@ -42,6 +42,15 @@ def test_both_versions_are_read_by_their_declared_lengths():
     assert list(read_arc(b"")) == [] and list(read_arc(b"no archive\n")) == []
 
 
+def test_wrong_lengths_and_long_lines_do_not_stop_the_reader():
+    # Made-up damage: a length that is too short, before a line of digits without an end.
+    short = version_1(OLD).replace(b"text/html %d\n" % len(OLD[0][2]), b"text/html 3\n", 1)
+    found = [r.uri for r in read_arc(short)]
+    assert found[:2] == [r.uri for r in read_arc(version_1(OLD))][:2] and found[-1] == "dns:a"
+    line = b"http://x 1.1.1.1 " + b"20200101000000 " * 200_000
+    assert list(read_arc(line + b"x\n")) == [] and list(read_arc(b"7" * 3_000_000)) == []
+
+
 def test_conversion_round_trip(spark, tmp_path):
     archives = spark.createDataFrame(
         [("x/old.arc", bytearray(version_1(OLD)), 1), ("x/new.arc", bytearray(version_2(NEW)), 2), ("x/none.arc", None, 3)],
