@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxlake.llm import (decontamination, fill_in_middle, filter_audit, language_id, near_duplicates, packing,
-                        quality_classifier, quality_rules, repeated_passages, sharding, token_archive, token_totals,
-                        tokens)
+                        quality_classifier, quality_rules, repeated_passages, sharding, token_archive)
 from rxlake.session import new_run_folder, read_table
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -73,16 +72,6 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
-def token_count_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all documents into new running totals, as one batch: documents and
-    tokens by source, language and tokenizer version."""
-    versions = {name.partition(".")[0]: tokens.tokenizer_file(name)
-                for name in (tokens.BYTE_BPE, tokens.BYTE_BPE_MULTILINGUAL)}
-    totals = token_totals.TokenTotals(spark, new_run_folder(spark, "token-totals"))
-    totals.commit("documents", added=token_totals.token_counts(read_table(spark, data_dir, "documents"), versions))
-    return totals.totals()
-
-
 def archived_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents to a compressed archive and read it
     back; per document where its ids lie, and their checksum."""
