@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rxlake.operators import approx, clusters, marts, models, profiles, quality, reports, typed
+from rxlake.operators import approx, clusters, marts, models, profiles, quality, reports, spellings, spending, typed
 from rxlake.plans import ingest, prescriber_counts
 from rxlake.plans.warehouse import Warehouse
 from rxlake.session import new_run_folder, read_table, stage_parquet
@@ -240,6 +240,27 @@ def drug_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.drug_cost_trend(fact_input(spark, data_dir))
 
 
+def prescriber_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spending.prescriber_cost_index(fact_input(spark, data_dir))
+
+
+def spend_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spending.spend_change_drivers(mart_brand_generic_summary(spark, data_dir))
+
+
+def drugs_prescribed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spending.drugs_prescribed_together(fact_input(spark, data_dir))
+
+
+def standardize_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging rows with one spelling for each state, specialty and drug; the
+    replaced spellings are kept as a table."""
+    wh = attached_warehouse(spark, data_dir, "names")
+    stg = wh.model("stg_prescribers")
+    return spellings.standardize_names(
+        stg, wh.store_table(spellings.replaced_spellings(stg), "replaced_spellings", layer="staging"))
+
+
 def approx_distinct_prescribers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_distinct_prescribers_by_state(fact_input(spark, data_dir))
 

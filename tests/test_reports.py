@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from rxlake.operators import profiles, reports
+from rxlake.operators import profiles, reports, spellings, spending
 from rxlake.plans import jobs
 from rxlake.sources import hospital
 from tests.oracle import assert_same, duck, duck_rows, normalise, spark_rows
@@ -33,6 +33,8 @@ CASES = [
     (jobs.generic_adoption_trend, reports.GENERIC_ADOPTION_TREND_SQL),
     (jobs.generic_savings, reports.GENERIC_SAVINGS_SQL),
     (jobs.drug_cost_trend, reports.DRUG_COST_TREND_SQL),
+    (jobs.drugs_prescribed_together, spending.DRUGS_PRESCRIBED_TOGETHER_SQL),
+    (jobs.standardize_names, spellings.STANDARDIZE_NAMES_SQL),
     (jobs.hospital_load, hospital.HOSPITAL_LOAD_SQL),
     (jobs.hospital_row_count, hospital.HOSPITAL_ROW_COUNT_SQL),
     (jobs.hospital_profile, hospital.HOSPITAL_PROFILE_SQL),
