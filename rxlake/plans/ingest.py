@@ -42,6 +42,7 @@ REPORT_SCHEMA = (
     "year int, files bigint, rows_read bigint, rows_loaded bigint, rows_rejected bigint, "
     "rows_replaced bigint, year_rows_after bigint, table_rows_after bigint, status string"
 )
+RETRY_SCHEMA = "file_path string, record_number bigint, report_year int, status string, failing_columns array<string>"
 LAKE_TABLE = "rx_prescriber_drug_lake"
 
 
@@ -103,7 +104,7 @@ def load_years(wh: Warehouse, files: DataFrame, lines: DataFrame, years: list[in
         lake.land_years(records, lake_root(wh), present)
         lake.register_lake(wh.spark, lake_table(wh), lake_root(wh))
         write_by_year(typed.load_rejects(records), wh.quarantine_path("landing_rejects"), present)
-        wh.replace_years(typed.typed_load(records), present)
+        wh.replace_years(typed.typed_load(records), present, origin="landing")
         read = _counts_by_year(records)
         rejected = _counts_by_year(landing_rejects(wh))
     after = _counts_by_year(wh.raw())
@@ -127,6 +128,37 @@ def landing_rejects(wh: Warehouse) -> DataFrame:
         "raw_tot_drug_cst string, report_year int").parquet(wh.quarantine_path("landing_rejects"))
 
 
+def retry_rejects(wh: Warehouse) -> DataFrame:
+    """Load the records that were set aside for numbers with commas between
+    groups of digits; one row per record set aside, with what became of it.
+
+    Years that gain records are typed again from their staged records with such
+    numbers repaired, and replaced in one step.  So each record is loaded once,
+    however often this runs or is stopped.  Loaded records leave the quarantine; the
+    others stay, with the columns that still fail.  Years that were emptied, undone
+    or loaded from elsewhere since are left alone.  A stopped load must be finished
+    first."""
+    years = wh.years_from("landing")
+    if not years:
+        return wh.spark.createDataFrame([], RETRY_SCHEMA)
+    staged = staged_records(wh).where(F.col("report_year").isin(years))
+    aside = staged.where(typed.rejected(staged))
+    originals = F.struct("tot_clms", "tot_drug_cst").alias("originals")
+    tried = stage_parquet(typed.with_types(typed.without_grouping(aside.select("*", originals))).select(
+        "file_path", "record_number", "report_year", "failing_columns", "originals"), "retried-records")
+    loaded = F.size("failing_columns") == 0
+    waiting = landing_rejects(wh).join(tried.where(loaded), ["report_year", "file_path", "record_number"], "left_semi")
+    gaining = sorted(r["report_year"] for r in waiting.select("report_year").distinct().collect())
+    if gaining:
+        repaired = typed.without_grouping(staged.where(F.col("report_year").isin(gaining)))
+        wh.replace_years(typed.typed_load(stage_parquet(repaired, "repaired-records")), gaining, origin="landing")
+    write_by_year(tried.where(~loaded).select(
+        "file_path", "record_number", "failing_columns", F.col("originals.tot_clms").alias("raw_tot_clms"),
+        F.col("originals.tot_drug_cst").alias("raw_tot_drug_cst"), "report_year"), wh.quarantine_path("landing_rejects"), years)
+    return tried.select("file_path", "record_number", "report_year",
+                        F.when(loaded, "loaded").otherwise("rejected").alias("status"), "failing_columns")
+
+
 def ingest_year(wh: Warehouse, files: DataFrame, lines: DataFrame, year: int,
                 block_lines: int = landing.DEFAULT_BLOCK_LINES) -> DataFrame:
     """Load one landing year into the raw table, replacing the year."""

@@ -132,9 +132,10 @@ class Warehouse:
     def year_count(self, year: int) -> int:
         return self.raw().where(F.col("report_year") == F.lit(year)).count()
 
-    def replace_years(self, rows: DataFrame, years: list[int] | None = None) -> None:
+    def replace_years(self, rows: DataFrame, years: list[int] | None = None, origin: str = "load") -> None:
         """Replace the years present in ``rows`` (23 raw columns), and those of
         ``years``, and leave all others untouched.  On failure no year changes.
+        ``origin`` says where the rows come from, for ``years_from``.
 
         Each task sorts its rows by year, state and NPI before writing (no
         shuffle), so Parquet min/max statistics let state and prescriber
@@ -146,11 +147,16 @@ class Warehouse:
             .write.partitionBy("report_year").parquet(folder)
         )
         if places := dict.fromkeys(years or []) | written_years(self.spark, folder):
-            self.versions.replace(places)
+            self.versions.replace(places, origin)
+
+    def years_from(self, origin: str) -> list[int]:
+        """The years whose last change was a load with rows of this origin."""
+        last = {r["report_year"]: r["kind"] for r in self.versions.changes()}
+        return sorted(year for year, kind in last.items() if kind == origin)
 
     def empty_year(self, year: int) -> None:
         """Remove every row of ``year`` and the partition itself."""
-        self.versions.replace({int(year): None})
+        self.versions.replace({int(year): None}, "empty")
 
     def undo_load(self, year: int) -> bool:
         """Give ``year`` the rows it held before it was last loaded or emptied;

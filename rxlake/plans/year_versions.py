@@ -47,20 +47,21 @@ class YearVersions:
         # The partition's own place comes first, then the table's.
         return next(r["data_type"] for r in about if r["col_name"] == "Location")
 
-    def replace(self, versions: dict[int, str | None]) -> None:
-        """Show each year's rows at the given place, or none of them."""
-        last = {r["report_year"]: r for r in self.changes() if r["kind"] == "load"}
+    def replace(self, versions: dict[int, str | None], kind: str = "load") -> None:
+        """Show each year's rows at the given place, or none of them.  ``kind`` is
+        noted in the log; any but ``undo`` can be undone."""
+        last = {r["report_year"]: r for r in self.changes() if r["kind"] != "undo"}
         replaced = {
             year: last[year]["replaced"] if year in last and not last[year]["finished"] else self.location(year)
             for year in versions
         }
-        self._change("load", [(year, place, replaced[year]) for year, place in versions.items()])
+        self._change(kind, [(year, place, replaced[year]) for year, place in versions.items()])
 
     def undo(self, year: int) -> bool:
         """Show the rows that the year had before its last load; whether there
         was a load to undo.  Undoing twice is undoing once."""
         own = [r for r in self.changes() if r["report_year"] == year]
-        loads = [r for r in own if r["kind"] == "load"]
+        loads = [r for r in own if r["kind"] != "undo"]
         if not loads or (own[-1]["kind"] == "undo" and own[-1]["finished"]):
             return False
         self._change("undo", [(year, loads[-1]["replaced"], loads[-1]["location"])])
