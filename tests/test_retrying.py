@@ -53,6 +53,15 @@ def test_repaired_records_join_their_year_once(spark, monkeypatch):
     assert state(wh)[0] == [r for r in table if r[0] != 2023]
 
 
+def test_good_records_are_not_typed_again(spark, monkeypatch):
+    wh = warehouse(spark, "typed_once")
+    # Made-up claims; 2023 has no good record.
+    ingest.ingest_landing_zone(wh, *landing_zone(spark, {2023: ['"1,000"'], 2024: ["1", '"2,000"', "x"]}))
+    monkeypatch.setattr(typed, "typed_load", lambda *_: pytest.fail("typed again"))
+    ingest.retry_rejects(wh)
+    assert state(wh) == ([(2023, "0", 1000), (2024, "0", 1), (2024, "1", 2000)], [(2024, 3, "x")])
+
+
 def wh_without_loads(spark):
     wh = warehouse(spark, "unloaded")
     wh.create_raw_table()
