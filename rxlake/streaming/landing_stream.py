streaming_state_totals: decide once per batch which landing files are whole

Symptom: each micro-batch read the lines that had arrived some nine times and moved their text through the network twice to parse them.
Evidence: which files are whole was worked out anew, from all lines, in every step that needed it; Spark could not know how few files there are and sorted and shuffled the text for each join. Over 1.16 million lines streaming_state_totals read 17,412,921 rows and shuffled 359 MB.
Fix: write the answer, one row per file, once per batch and join with that. The log of loaded files is written from it, and lines that wait are only looked for if a file is not whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1211 -> 852 s, shuffle 3.87 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 4.82 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 940 -> 369 MB; at 6 GB of input CPU 4578 -> 3222 s, shuffle 25.51 -> 7.17 GB, spill 6.93 -> 6.69 GB, read 52.00 -> 32.78 GB, longest task 66 -> 33 s, peak JVM execution memory of a task 1644 -> 1409 MB; with hot keys, at 1 GB of input CPU 969 -> 889 s, shuffle 3.87 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 7.67 -> 4.82 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 940 -> 369 MB.

@@ -96,12 +96,14 @@ class LandingLoader:
         return not log.where(F.col("load_batch") == load).isEmpty()
 
     def _whole_files(self, lines: DataFrame) -> DataFrame:
-        """Paths of the listed files whose lines are all there.  Every line counts
-        one byte for its line break, which the last line may lack."""
+        """The path of each file in ``lines`` and whether it is ``whole``: listed, and
+        with all its lines there.  Every line counts one byte for its line break, which
+        the last line may lack."""
         sizes = landing.csv_files(self.listing(), self.root).groupBy("file_path").agg(
             F.max("size_bytes").alias("size_bytes"))
         held = lines.groupBy("file_path").agg(F.sum(F.octet_length("line") + 1).alias("held_bytes"))
-        return held.join(sizes, "file_path").where("held_bytes >= size_bytes").select("file_path")
+        return held.join(sizes, "file_path", "left").select(
+            "file_path", F.coalesce(F.col("held_bytes") >= F.col("size_bytes"), F.lit(False)).alias("whole"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -123,9 +125,14 @@ class LandingLoader:
             .write.mode("overwrite").parquet(arrived_path)
         )
         arrived = spark.read.parquet(arrived_path)
-        whole = self._whole_files(arrived)
+        # Written once: one small row per file, so that the joins below need not count
+        # the lines again, nor move them.
+        files_path = f"{self.out}/staging/whole/{load}"
+        self._whole_files(arrived).write.mode("overwrite").parquet(files_path)
+        files = spark.read.parquet(files_path)
+        whole = files.where("whole").select("file_path")
         (
-            arrived.join(whole, "file_path", "left_anti").select("*", load_batch)
+            arrived.join(files.where("NOT whole"), "file_path", "left_semi").select("*", load_batch)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_batch").parquet(f"{self.out}/waiting")
         )
@@ -156,7 +163,7 @@ class LandingLoader:
             .partitionBy("load_batch").parquet(f"{self.out}/state")
         )
         (
-            fresh.select("file_path").distinct().select("*", load_batch)
+            whole.select("*", load_batch)
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("load_batch").parquet(f"{self.out}/files")
         )

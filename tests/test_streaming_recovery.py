@@ -90,3 +90,28 @@ def test_redone_batch_is_written_once(spark, tmp_path):
     assert totals[2024]["total_claims"] == sum(i + 10 for i in range(5))
     assert totals[2024]["total_prescribers"] == 5
     assert landing_stream.quarantined_records(spark, out).count() == 0
+
+
+def test_unlisted_file_waits_and_each_batch_reads_the_listing_once(spark, tmp_path):
+    drop, out, ck = str(tmp_path / "drop"), str(tmp_path / "out"), str(tmp_path / "ck")
+    a, b = _lines("landing/year=2024/a.csv", 3), _lines("landing/year=2023/b.csv", 2)
+    # A line without text adds nothing to its file, which never gets whole.
+    c = [*_lines("landing/year=2023/c.csv", 2), ("landing/year=2023/c.csv", 4, None)]
+    read = spark.sparkContext.accumulator(0)
+
+    def listing_of(*files):
+        sizes = [(f[0][0], sum(len(line or "1,2") + 1 for _, _, line in f)) for f in files]
+
+        def counted(row):
+            read.add(1)
+            return row
+        return lambda: spark.createDataFrame(spark.sparkContext.parallelize(sizes, 1).map(counted), "path string, size_bytes bigint")
+
+    _deliver(spark, drop, a + c)
+    assert _load(spark, drop, listing_of(b, c), out, ck) == []
+    assert read.value == 2
+    _deliver(spark, drop, b)
+    assert _load(spark, drop, listing_of(a, b, c), out, ck) == [(2023, 1), (2023, 2), (2024, 1), (2024, 2), (2024, 3)]
+    assert read.value == 5
+    logged = spark.read.parquet(f"{out}/files").select("file_path").collect()
+    assert sorted(r["file_path"] for r in logged) == [b[0][0], a[0][0]]
