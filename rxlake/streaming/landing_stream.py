@@ -137,8 +137,9 @@ class LandingLoader:
             .partitionBy("load_batch").parquet(f"{self.out}/waiting")
         )
         fresh = arrived.join(whole, "file_path", "left_semi")
-        records = landing.records_from_lines(fresh, self.root, self.block_lines)
-        # Stage the parsed batch once; the writes below read it back.
+        records = typed.with_verdict(landing.records_from_lines(fresh, self.root, self.block_lines))
+        # Stage the parsed batch once, with whether each record is rejected; the writes
+        # below read it back and convert only the values that they store.
         staged_path = f"{self.out}/staging/records/{load}"
         records.write.mode("overwrite").parquet(staged_path)
         staged = spark.read.parquet(staged_path)

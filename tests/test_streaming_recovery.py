@@ -6,6 +6,7 @@ import datetime
 
 import pytest
 
+from rxlake.operators import typed
 from rxlake.schemas import SOURCE_NAMES
 from rxlake.streaming import landing_stream
 
@@ -115,3 +116,19 @@ def test_unlisted_file_waits_and_each_batch_reads_the_listing_once(spark, tmp_pa
     assert read.value == 5
     logged = spark.read.parquet(f"{out}/files").select("file_path").collect()
     assert sorted(r["file_path"] for r in logged) == [b[0][0], a[0][0]]
+
+
+def test_stored_batch_knows_its_rejected_records(spark, tmp_path):
+    drop, out = str(tmp_path / "drop"), str(tmp_path / "out")
+    lines = _lines("landing/year=2024/a.csv", 4)
+    # Made up: a count that is no number, and one that is missing.
+    lines[2] = (*lines[2][:2], lines[2][2].replace(",11,", ",eleven,"))
+    lines[3] = (*lines[3][:2], lines[3][2].replace(",12,", ",,"))
+    _deliver(spark, drop, lines)
+    assert _load(spark, drop, _listing(spark, lines), out, str(tmp_path / "ck")) == [(2024, 1), (2024, 3), (2024, 4)]
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{out}/staging/records")
+    assert {r["record_number"]: r[typed.REJECTED] for r in stored.collect()} == {1: False, 2: True, 3: False, 4: False}
+    aside = landing_stream.quarantined_records(spark, out).collect()
+    assert [(r["record_number"], r["failing_columns"], r["raw_tot_clms"]) for r in aside] == [(2, ["tot_clms"], "eleven")]
+    total, = landing_stream.state_totals(spark, out).collect()
+    assert (total["rows"], total["total_claims"]) == (3, 10 + 13)
