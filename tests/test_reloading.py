@@ -76,6 +76,26 @@ def test_a_stopped_run_resumes_and_a_complete_one_starts_again(spark, monkeypatc
     assert named[0] == named[1]
 
 
+def test_a_loaded_table_is_not_counted_again(spark, monkeypatch):
+    wh = warehouse(spark, "counting")
+    zone = landing_zone(spark, {2023: ["1", "2"], 2024: ["3", "x"]})
+    seen, raw, load = [], Warehouse.raw, ingest.load_years
+    monkeypatch.setattr(Warehouse, "raw", lambda self: seen.append("read") or raw(self))
+
+    def loading(*args, **kwargs):
+        report = load(*args, **kwargs)
+        seen.append("loaded")
+        return report
+
+    monkeypatch.setattr(ingest, "load_years", loading)
+    report = ingest.ingest_landing_zone(wh, *zone, run_id="named").collect()
+    assert {r["table_rows_after"] for r in report} == {3} and seen[-1] == "loaded"
+    # A run that has nothing left to load tells what the table holds now.
+    wh.empty_year(2023)
+    report = ingest.ingest_landing_zone(wh, *zone, run_id="named").collect()
+    assert {r["table_rows_after"] for r in report} == {1} and seen[-1] == "read"
+
+
 def test_numerals_end_with_the_text(spark):
     rows = spark.createDataFrame([("11\n",), ("11",), ("1.5e1",)], "v string")
     assert [r[0] for r in rows.select(rows["v"].rlike(typed.COUNT_PATTERN)).collect()] == [False, True, False]
